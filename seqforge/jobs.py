@@ -344,3 +344,75 @@ def padding_waste(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_run(root: str) -> str:
     return runs.latest_committed_run(root)
+
+
+# ---------------------------------------------------------------- record files
+
+def _record_features():
+    from seqforge.functions.example_codec import BYTES, FLOAT, INT64, Feature
+    return [Feature("id", BYTES), Feature("date", INT64), Feature("latitude", FLOAT),
+            Feature("longitude", FLOAT), Feature("duration", FLOAT, True),
+            Feature("temperature", FLOAT, True)]
+
+
+def _export(spark: SparkSession, folder: str, mode: str = "training", shards: int = 4) -> str:
+    from seqforge.sources import tfrecord
+    rows = _project_schema(prep.mode_rows(_examples(spark, folder), mode), WEATHER_SCHEMA)
+    placed = ordering.shuffle_rows(rows, shards, SEED)
+    sharded = (placed.repartitionById(shards, F.col("shard")).sortWithinPartitions("position")
+               .drop("shard", "position"))
+    path = workspace(spark, "records")
+    tfrecord.write_records(sharded, path)
+    return path
+
+
+def _decoded(spark: SparkSession, path: str) -> DataFrame:
+    from seqforge.sources import tfrecord
+    raw = tfrecord.read_records(spark, path, _record_features())
+    return raw.select("shard", "position", F.col("id").cast("string").alias("id"),
+                      F.date_from_unix_date(F.col("date").cast("int")).alias("date"),
+                      "latitude", "longitude", "duration", "temperature")
+
+
+def export_tfrecord(spark: SparkSession, folder: str) -> DataFrame:
+    """Write training examples as TFRecord shards and return them read back."""
+    return _decoded(spark, _export(spark, folder)).drop("shard", "position")
+
+
+def import_tfrecord(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode a folder of Example records by the declared schema."""
+    return _decoded(spark, _export(spark, folder))
+
+
+# ---------------------------------------------------------------- neighbours and models
+
+def nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
+    from seqforge.operators import spatial
+    return spatial.nearest_stations(tables.stations(spark, folder))
+
+
+def station_neighbor_components(spark: SparkSession, folder: str) -> DataFrame:
+    from seqforge.operators import spatial
+    return spatial.station_neighbor_components(tables.stations(spark, folder))
+
+
+def neighbor_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    from seqforge.operators import spatial
+    stations = tables.stations(spark, folder)
+    return spatial.neighbor_gap_fill(_good(spark, folder, ["TMAX"]),
+                                     spatial.nearest_stations(stations))
+
+
+def kmeans_station_climate(spark: SparkSession, folder: str) -> DataFrame:
+    from seqforge.operators import learning
+    return learning.kmeans(learning.monthly_profiles(_good(spark, folder, ["TMAX"])), k=8)
+
+
+def predict_next_tmax(spark: SparkSession, folder: str) -> DataFrame:
+    from seqforge.operators import learning
+    return learning.predict_next_tmax(_examples(spark, folder))
+
+
+def qflag_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from seqforge.operators import learning
+    return learning.qflag_classifier(cleaning.merge_sources(tables.readings(spark, folder)))

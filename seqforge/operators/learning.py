@@ -9,7 +9,7 @@ number of features and clusters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,3 +34,146 @@ def persistence_baseline(examples: DataFrame) -> DataFrame:
     return per_mode.select("mode", "pairs",
                            F.when(has, F.sqrt(F.col("_sq") / F.col("pairs"))).alias("rmse"),
                            F.when(has, F.col("_abs") / F.col("pairs")).alias("mae"))
+
+
+# ---------------------------------------------------------------- k-means
+
+def monthly_profiles(good_tmax: DataFrame) -> DataFrame:
+    """Per station, the 12 monthly means of TMAX (degC); stations missing a month drop."""
+    per = (good_tmax.groupBy("id", F.month("date").alias("month"))
+           .agg(F.avg(F.col("value") / F.lit(10)).alias("_m")))
+    profile = (per.groupBy("id")
+               .agg(F.count(F.lit(1)).alias("_months"),
+                    F.array_sort(F.collect_list(F.struct("month", "_m"))).alias("_s")))
+    return profile.where(F.col("_months") == 12).select(
+        "id", F.transform("_s", lambda s: s["_m"]).alias("vector"))
+
+
+def _nearest(vector: Column, centres: list[list[float]]) -> tuple[Column, Column]:
+    """Index of the nearest centre (ties to the lower index) and its distance."""
+    dists = [F.sqrt(F.aggregate(F.zip_with(vector, F.array(*[F.lit(float(v)) for v in c]),
+                                           lambda a, b: (a - b) * (a - b)),
+                                F.lit(0.0), lambda acc, x: acc + x)) for c in centres]
+    best = F.struct(dists[0].alias("d"), F.lit(0).alias("c"))
+    for i, d in enumerate(dists[1:], start=1):
+        cand = F.struct(d.alias("d"), F.lit(i).alias("c"))
+        best = F.when(cand["d"] < best["d"], cand).otherwise(best)
+    return best["c"], best["d"]
+
+
+def kmeans(vectors: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
+    """Lloyd's k-means seeded with the vectors of the ``k`` smallest ids.
+
+    Centres are kept as literals in the plan (``k`` rows, bounded by the
+    parameter), so assigning points is a projection, not a join.  Each round
+    is one aggregation that also counts points whose assignment changed.
+    """
+    points = vectors.checkpoint()
+    seeds = points.orderBy("id").limit(k).collect()
+    centres = [list(r["vector"]) for r in seeds]
+    if not centres:
+        return points.select("id", F.lit(None).cast("int").alias("cluster"),
+                             F.lit(None).cast("double").alias("distance"))
+    dim = len(centres[0])
+    previous = None
+    for _ in range(max_rounds):
+        cluster, _dist = _nearest(F.col("vector"), centres)
+        changed = (cluster != _nearest(F.col("vector"), previous)[0]) if previous else F.lit(True)
+        stats = (points.select(cluster.alias("c"), "vector", changed.alias("_chg"))
+                 .groupBy("c")
+                 .agg(*[F.avg(F.col("vector")[j]).alias(f"m{j}") for j in range(dim)],
+                      F.sum(F.col("_chg").cast("int")).alias("_changed"))
+                 .collect())
+        moved = sum(r["_changed"] for r in stats)
+        new_centres = [list(c) for c in centres]
+        for r in stats:
+            new_centres[r["c"]] = [r[f"m{j}"] for j in range(dim)]
+        previous, centres = centres, new_centres
+        if moved == 0:
+            break
+    cluster, dist = _nearest(F.col("vector"), previous)
+    final = points.select("id", cluster.alias("cluster"), F.col("vector"))
+    # Distance to the centre recomputed from the final assignment.
+    dists = [F.sqrt(F.aggregate(F.zip_with(F.col("vector"), F.array(*[F.lit(float(v)) for v in c]),
+                                           lambda a, b: (a - b) * (a - b)),
+                                F.lit(0.0), lambda acc, x: acc + x)) for c in centres]
+    chosen = F.element_at(F.array(*dists), F.col("cluster") + 1)
+    return final.select("id", F.col("cluster").cast("int"), chosen.alias("distance"))
+
+
+# ---------------------------------------------------------------- next reading model
+
+def next_reading_rows(examples: DataFrame, lags: int = 3) -> DataFrame:
+    """One row per example position ``i >= lags``: previous readings, gap, place, target."""
+    t, d = F.col("temperature"), F.col("duration")
+    positions = F.sequence(F.lit(lags), F.size(t) - 1)
+    rows = examples.where(F.size(t) > lags).select(
+        "id", "date", "latitude", "longitude", "temperature", "duration",
+        F.explode(positions).alias("position"))
+    lagged = [F.get(t, F.col("position") - j).alias(f"lag{j}") for j in range(1, lags + 1)]
+    return rows.select("id", "date", "position", "latitude", "longitude", *lagged,
+                       F.get(d, F.col("position")).cast("double").alias("gap"),
+                       F.get(t, F.col("position")).alias("actual"))
+
+
+def predict_next_tmax(examples: DataFrame, train_label: str = "training",
+                      predict_label: str = "validation") -> DataFrame:
+    """Linear model of the next summer TMAX from the last three readings, gap and place.
+
+    Fitted with MLlib on training examples only; predictions for every
+    position ``i >= 3`` of the validation examples.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from seqforge.operators.scaling import has_label
+
+    inputs = ["lag1", "lag2", "lag3", "gap", "latitude", "longitude"]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    train = assembler.transform(next_reading_rows(
+        examples.where(has_label(F.col("mode"), train_label))))
+    model = LinearRegression(featuresCol="features", labelCol="actual", regParam=1e-3,
+                             elasticNetParam=0.0).fit(train)
+    target = assembler.transform(next_reading_rows(
+        examples.where(has_label(F.col("mode"), predict_label))))
+    return model.transform(target).select("id", "date", F.col("position").cast("int"),
+                                          "actual", F.col("prediction").alias("predicted"))
+
+
+# ---------------------------------------------------------------- quality flags
+
+def qflag_classifier(merged: DataFrame, split_year: int = 2019) -> DataFrame:
+    """Score how likely quality control flags each TMAX/TMIN reading.
+
+    Station-month norms (mean and spread of unflagged readings) come from the
+    training years only; the features are the reading's distance from its
+    norm in standard deviations, the raw value and the element.  A logistic
+    regression fitted on readings before ``split_year`` scores the later ones.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = merged.where(F.col("element").isin("TMAX", "TMIN")).select(
+        "id", "date", "element", "value", F.col("qflag").isNotNull().alias("label"),
+        F.month("date").alias("month"))
+    train_rows = rows.where(F.year("date") < split_year)
+    norms = (train_rows.where(~F.col("label"))
+             .groupBy("id", "month", "element")
+             .agg(F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_std")))
+    feats = rows.join(norms, ["id", "month", "element"], "left")
+    z = F.when(F.col("_std") > 0, F.abs(F.col("value") - F.col("_mean")) / F.col("_std"))
+    feats = feats.select(
+        "id", "date", "element", "label",
+        F.coalesce(z, F.lit(0.0)).alias("z"),
+        F.col("_mean").isNull().cast("double").alias("no_norm"),
+        (F.col("value") / F.lit(10.0)).alias("x"),
+        (F.col("element") == "TMIN").cast("double").alias("is_tmin"))
+    assembler = VectorAssembler(inputCols=["z", "no_norm", "x", "is_tmin"], outputCol="features")
+    data = assembler.transform(feats).withColumn("y", F.col("label").cast("double"))
+    train = data.where(F.year("date") < split_year)
+    model = LogisticRegression(featuresCol="features", labelCol="y", maxIter=50,
+                               regParam=1e-3).fit(train)
+    from pyspark.ml.functions import vector_to_array
+    scored = model.transform(data.where(F.year("date") >= split_year))
+    return scored.select("id", "date", "element", "label",
+                         vector_to_array("probability")[1].alias("score"))

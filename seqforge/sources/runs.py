@@ -23,7 +23,7 @@ RUN_NAME_FORMAT = "%Y-%m-%d-%H-%M-%S"
 RUN_NAME_PATTERN = re.compile(r"^\d{4}-\d{2}-\d{2}-\d{2}-\d{2}-\d{2}$")
 
 
-def _split(uri: str) -> tuple[pafs.FileSystem, str]:
+def split_uri(uri: str) -> tuple[pafs.FileSystem, str]:
     if uri.startswith("file:"):
         path = uri[len("file:"):]
         while path.startswith("//"):
@@ -35,30 +35,30 @@ def _split(uri: str) -> tuple[pafs.FileSystem, str]:
 
 
 def exists(uri: str) -> bool:
-    fs, path = _split(uri)
+    fs, path = split_uri(uri)
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
 def make_dirs(uri: str) -> None:
-    fs, path = _split(uri)
+    fs, path = split_uri(uri)
     fs.create_dir(path, recursive=True)
 
 
 def write_text(uri: str, text: str) -> None:
-    fs, path = _split(uri)
+    fs, path = split_uri(uri)
     with fs.open_output_stream(path) as out:
         out.write(text.encode("utf-8"))
 
 
 def read_text(uri: str) -> str:
-    fs, path = _split(uri)
+    fs, path = split_uri(uri)
     with fs.open_input_stream(path) as src:
         return src.read().decode("utf-8")
 
 
 def list_dirs(uri: str) -> list[str]:
     """Names of the immediate sub-folders of ``uri`` (empty when it is missing)."""
-    fs, path = _split(uri)
+    fs, path = split_uri(uri)
     if fs.get_file_info(path).type == pafs.FileType.NotFound:
         return []
     infos = fs.get_file_info(pafs.FileSelector(path, recursive=False))
@@ -67,7 +67,7 @@ def list_dirs(uri: str) -> list[str]:
 
 def list_files(uri: str) -> list[str]:
     """Full paths of the files directly inside ``uri``, sorted by name."""
-    fs, path = _split(uri)
+    fs, path = split_uri(uri)
     if fs.get_file_info(path).type == pafs.FileType.NotFound:
         return []
     infos = fs.get_file_info(pafs.FileSelector(path, recursive=False))
