@@ -416,3 +416,14 @@ def predict_next_tmax(spark: SparkSession, folder: str) -> DataFrame:
 def qflag_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from seqforge.operators import learning
     return learning.qflag_classifier(cleaning.merge_sources(tables.readings(spark, folder)))
+
+
+# ---------------------------------------------------------------- publishing
+
+def publish_yearly_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish corrected readings by year (only changed years rewritten) and read them back."""
+    from seqforge.plans import publish
+    content = apply_corrections(spark, folder).withColumn("year", F.year("date"))
+    root = workspace(spark, "published")
+    publish.publish_by_year(spark, content, root)
+    return publish.read_published(spark, root, content.schema)
