@@ -332,7 +332,8 @@ def repeat_epochs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def padded_batches(spark: SparkSession, folder: str) -> DataFrame:
-    training = prep.mode_rows(_examples(spark, folder), "training").drop("mode")
+    training = (prep.mode_rows(_examples(spark, folder), "training").drop("mode")
+                .withColumn("duration", F.col("duration").cast("array<double>")))
     batched = ordering.batch_examples(training, BATCH_SIZE)
     return batched.select("batch_id", "slot", "id", "date", "latitude", "longitude", "duration",
                           "temperature", "duration_length", "temperature_length")
