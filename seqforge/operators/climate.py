@@ -48,8 +48,9 @@ def with_units(good: DataFrame, element_codes: DataFrame) -> DataFrame:
 def station_year_coverage(good: DataFrame) -> DataFrame:
     """Days with a good reading per station, year and element, and the share of the year."""
     year = F.year("date")
+    # Good readings hold one row per (id, date, element), so rows are distinct days.
     per = (good.groupBy("id", year.alias("year"), "element")
-           .agg(F.count_distinct("date").alias("days"),
+           .agg(F.count(F.lit(1)).alias("days"),
                 F.min("date").alias("first_date"),
                 F.max("date").alias("last_date")))
     days_in_year = F.dayofyear(F.make_date(F.col("year"), F.lit(12), F.lit(31)))

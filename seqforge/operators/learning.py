@@ -49,16 +49,17 @@ def monthly_profiles(good_tmax: DataFrame) -> DataFrame:
         "id", F.transform("_s", lambda s: s["_m"]).alias("vector"))
 
 
-def _nearest(vector: Column, centres: list[list[float]]) -> tuple[Column, Column]:
-    """Index of the nearest centre (ties to the lower index) and its distance."""
-    dists = [F.sqrt(F.aggregate(F.zip_with(vector, F.array(*[F.lit(float(v)) for v in c]),
-                                           lambda a, b: (a - b) * (a - b)),
-                                F.lit(0.0), lambda acc, x: acc + x)) for c in centres]
-    best = F.struct(dists[0].alias("d"), F.lit(0).alias("c"))
-    for i, d in enumerate(dists[1:], start=1):
-        cand = F.struct(d.alias("d"), F.lit(i).alias("c"))
-        best = F.when(cand["d"] < best["d"], cand).otherwise(best)
-    return best["c"], best["d"]
+def _distances(vector: Column, centres: list[list[float]]) -> Column:
+    """Array of Euclidean distances from ``vector`` to every centre."""
+    return F.array(*[F.sqrt(F.aggregate(F.zip_with(vector, F.array(*[F.lit(float(v)) for v in c]),
+                                                   lambda a, b: (a - b) * (a - b)),
+                                        F.lit(0.0), lambda acc, x: acc + x)) for c in centres])
+
+
+def _nearest(vector: Column, centres: list[list[float]]) -> Column:
+    """Index of the nearest centre; ties go to the lower index (first minimum)."""
+    dists = _distances(vector, centres)
+    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
 def kmeans(vectors: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
@@ -77,8 +78,8 @@ def kmeans(vectors: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
     dim = len(centres[0])
     previous = None
     for _ in range(max_rounds):
-        cluster, _dist = _nearest(F.col("vector"), centres)
-        changed = (cluster != _nearest(F.col("vector"), previous)[0]) if previous else F.lit(True)
+        cluster = _nearest(F.col("vector"), centres)
+        changed = (cluster != _nearest(F.col("vector"), previous)) if previous else F.lit(True)
         stats = (points.select(cluster.alias("c"), "vector", changed.alias("_chg"))
                  .groupBy("c")
                  .agg(*[F.avg(F.col("vector")[j]).alias(f"m{j}") for j in range(dim)],
@@ -91,14 +92,10 @@ def kmeans(vectors: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
         previous, centres = centres, new_centres
         if moved == 0:
             break
-    cluster, dist = _nearest(F.col("vector"), previous)
-    final = points.select("id", cluster.alias("cluster"), F.col("vector"))
-    # Distance to the centre recomputed from the final assignment.
-    dists = [F.sqrt(F.aggregate(F.zip_with(F.col("vector"), F.array(*[F.lit(float(v)) for v in c]),
-                                           lambda a, b: (a - b) * (a - b)),
-                                F.lit(0.0), lambda acc, x: acc + x)) for c in centres]
-    chosen = F.element_at(F.array(*dists), F.col("cluster") + 1)
-    return final.select("id", F.col("cluster").cast("int"), chosen.alias("distance"))
+    # The final assignment, and the distance to its centre recomputed from it.
+    final = points.select("id", _nearest(F.col("vector"), previous).alias("cluster"), "vector")
+    chosen = F.element_at(_distances(F.col("vector"), centres), F.col("cluster") + 1)
+    return final.select("id", "cluster", chosen.alias("distance"))
 
 
 # ---------------------------------------------------------------- next reading model
