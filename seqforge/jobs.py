@@ -48,6 +48,19 @@ def build_examples(spark: SparkSession, folder: str) -> DataFrame:
     return _examples(spark, folder)
 
 
+def scan_sql_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The example builder as a user's Spark SQL file over the registered tables."""
+    from seqforge.sources import sql_source
+    _setup(spark)
+    views = {"readings": tables.readings(spark, folder), "stations": tables.stations(spark, folder)}
+    return sql_source.run_sql(spark, sql_source.recipe_text("summer_tmax_examples"), views)
+
+
+def window_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Selected summer readings with the previous selected date and the gap."""
+    return ex.window_lag(tables.readings(spark, folder), tables.stations(spark, folder))
+
+
 def assign_splits(spark: SparkSession, folder: str) -> DataFrame:
     _setup(spark)
     return ex.assign_splits(tables.readings(spark, folder))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqforge.context import join_dimension
@@ -179,3 +179,20 @@ def build_event_sequences(events: DataFrame, recipe: EventRecipe = EventRecipe()
     bucket = hash_bucket(fingerprint64(F.col("user_id").cast("string")), recipe.buckets)
     return out.withColumn("mode", split_mode(F.col("day") < F.lit(recipe.cutoff_day), bucket,
                                              recipe.validation_buckets))
+
+
+def window_lag(readings: DataFrame, stations: DataFrame,
+               recipe: ExampleRecipe = DEFAULT_RECIPE) -> DataFrame:
+    """Each selected reading with the previous selected date of its station-year.
+
+    The per-reading form of the gaps: ``date_last`` is null on the first
+    reading and ``gap`` counts days since it (0 first and on ties).  The
+    window is partitioned by station and year, so no partition outgrows one
+    station's summer.
+    """
+    selected = select_season_readings(readings, recipe)
+    known = join_dimension(selected, stations.select("id"), "id", "left_semi")
+    w = Window.partitionBy("id", F.year("date")).orderBy("date", "value")
+    last = F.lag("date").over(w)
+    return known.select("id", "date", "value", last.alias("date_last"),
+                        F.datediff(F.col("date"), F.coalesce(last, F.col("date"))).cast("bigint").alias("gap"))

@@ -17,7 +17,8 @@ def reference_sql() -> dict[str, str]:
     found: dict[str, str] = {}
     for folder, _dirs, files in os.walk(_ROOT):
         for name in sorted(files):
-            if name.endswith(".sql"):
+            # Spark-dialect recipes are job inputs, not reference SQL.
+            if name.endswith(".sql") and not name.endswith(".spark.sql"):
                 with open(os.path.join(folder, name), encoding="utf-8") as fh:
                     found[name[:-4]] = fh.read()
     return found
