@@ -51,6 +51,18 @@ def workspace(spark: SparkSession, purpose: str) -> str:
     return f"{root}/seqforge/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh workspace folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` (and survives the loss of an
+    executor, because the folder is shared), but computes the input only once
+    and keeps it columnar, so later scans prune columns and push filters.
+    """
+    path = workspace(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open a local path."""
     if path.startswith("file://"):

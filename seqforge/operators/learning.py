@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqforge.context import materialize
+
 
 def persistence_baseline(examples: DataFrame) -> DataFrame:
     """Error of predicting each reading by the previous one, per mode string.
@@ -69,7 +71,7 @@ def kmeans(vectors: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
     parameter), so assigning points is a projection, not a join.  Each round
     is one aggregation that also counts points whose assignment changed.
     """
-    points = vectors.checkpoint()
+    points = materialize(vectors, "kmeans-points")
     seeds = points.orderBy("id").limit(k).collect()
     centres = [list(r["vector"]) for r in seeds]
     if not centres:

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqforge.context import materialize
+
 EARTH_RADIUS_KM = 6371.0088
 # Cube sides (km) tried in turn for nearest-neighbour search; the last one
 # exceeds the sphere's diameter, so the search always completes.
@@ -71,7 +73,7 @@ def candidate_pairs(targets: DataFrame, points: DataFrame, side: float) -> DataF
 def nearest_stations(stations: DataFrame, k: int = 5,
                      levels: Sequence[float] = SEARCH_LEVELS_KM) -> DataFrame:
     """Each station's ``k`` nearest other stations (ties by neighbour id), exact."""
-    points = _with_position(stations).checkpoint()
+    points = materialize(_with_position(stations), "station-points")
     pending = points
     found: list[DataFrame] = []
     for i, side in enumerate(levels):
@@ -87,11 +89,12 @@ def nearest_stations(stations: DataFrame, k: int = 5,
                         .select("id"))
             ranked = ranked.join(done_ids, "id", "left_semi")
         result = ranked.select("id", F.col("rank").cast("int"), "neighbor_id", "distance_km")
-        result = result.checkpoint()
+        result = materialize(result, "nearest-found")
         found.append(result)
         if last:
             break
-        pending = pending.join(result.select("id").distinct(), "id", "left_anti").checkpoint()
+        pending = materialize(pending.join(result.select("id").distinct(), "id", "left_anti"),
+                              "nearest-pending")
         if pending.limit(1).count() == 0:
             break
     out = found[0]
@@ -113,12 +116,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 
     Each round lowers every node's label to the smallest label among its
     neighbours and then to the label of its label (pointer jumping), so long
-    chains collapse in logarithmically many rounds.  Labels are checkpointed
-    every round to keep the plan short.
+    chains collapse in logarithmically many rounds.  Labels are written to the
+    shared workspace every round to keep the plan short.
     """
     both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = materialize(both, "component-edges")
+    labels = materialize(nodes.select("id", F.col("id").alias("label")), "component-labels")
     for _ in range(max_rounds):
         incoming = (both.join(labels.withColumnRenamed("id", "src"), "src", "inner")
                     .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("_in")))
@@ -128,7 +132,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             lowered.select(F.col("id").alias("_lid"), F.col("label").alias("_ll")),
             F.col("a.label") == F.col("_lid"), "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
+        jumped = materialize(jumped, "component-labels")
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id") \
             .where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped

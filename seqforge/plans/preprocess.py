@@ -1,7 +1,7 @@
 """Preprocessing run: fit scaling statistics and write every output mode.
 
-From one configuration: validate it, build the examples once (checkpointed to
-the shared checkpoint folder so every mode reads the same rows and a lost
+From one configuration: validate it, build the examples once (written to the
+shared checkpoint folder so every mode reads the same rows and a lost
 executor never recomputes the source query), fit all analysis modes in one
 aggregation, then per output mode filter, scale, cast to the declared schema,
 optionally shuffle into seeded shards and write.  The commit marker is
@@ -13,11 +13,12 @@ from __future__ import annotations
 import datetime
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqforge.context import materialize
 from seqforge.operators.ordering import shuffle_rows
 from seqforge.operators.scaling import (IDENTITY, apply_zscore, fit_zscore, has_label,
                                         require_fitted)
@@ -55,7 +56,6 @@ class RunConfig:
     seed: int = 0
     keys: tuple[str, ...] = KEYS
     substring_match: bool = False
-    extra: dict = field(default_factory=dict)
 
     @property
     def analysis_modes(self) -> list[str]:
@@ -112,6 +112,28 @@ def write_statistics(stats: DataFrame, path: str, scaled_schema: dict) -> None:
     runs.write_text(f"{path}/schema.json", json.dumps(scaled_schema))
 
 
+def write_statistics_rows(rows: list, path: str, scaled_schema: dict) -> None:
+    """Write collected statistics rows (one per mode and field) as a Parquet table.
+
+    The rows are bounded by the configuration, so they are written directly
+    instead of through a Spark job.
+    """
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = pa.table({
+        "transform": pa.array([r["transform"] for r in rows], pa.string()),
+        "field": pa.array([r["field"] for r in rows], pa.string()),
+        "count": pa.array([r["count"] for r in rows], pa.int64()),
+        "mean": pa.array([r["mean"] for r in rows], pa.float64()),
+        "variance": pa.array([r["variance"] for r in rows], pa.float64()),
+    })
+    fs, folder = runs.split_uri(f"{path}/statistics")
+    fs.create_dir(folder, recursive=True)
+    pq.write_table(table, f"{folder}/part-00000.parquet", filesystem=fs)
+    runs.write_text(f"{path}/schema.json", json.dumps(scaled_schema))
+
+
 def read_statistics(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/statistics")
 
@@ -130,7 +152,7 @@ def preprocess_run(spark: SparkSession, examples: DataFrame, config: RunConfig,
     """Fit, transform and write one new run; returns the committed run path."""
     config.validate()
     run = runs.new_run(config.output_root, clock)
-    source = examples.checkpoint(eager=True)
+    source = materialize(examples, "run-source")
 
     fitted_table = fit_transforms(source, config).collect()
     scalars, sequences = _z_fields(config.schema)
@@ -138,10 +160,8 @@ def preprocess_run(spark: SparkSession, examples: DataFrame, config: RunConfig,
 
     scaled_schema = config.schema.struct().jsonValue()
     for mode in config.analysis_modes:
-        table = spark.createDataFrame(
-            [r for r in fitted_table if r["transform"] == mode],
-            "transform string, field string, count bigint, mean double, variance double")
-        write_statistics(table, runs.mode_transform(run, mode), scaled_schema)
+        write_statistics_rows([r for r in fitted_table if r["transform"] == mode],
+                              runs.mode_transform(run, mode), scaled_schema)
 
     for mode in config.output_modes:
         rows = mode_rows(source, mode.name, config.substring_match)

@@ -24,6 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqforge.context import materialize
 from seqforge.sources import runs
 
 MANIFEST_DIR = "_manifest"
@@ -71,7 +72,7 @@ def year_checksums(df: DataFrame, year_col: str = "year") -> dict[int, dict]:
 
 def publish_by_year(spark: SparkSession, df: DataFrame, root: str, year_col: str = "year") -> dict:
     """Publish ``df`` (which holds ``year_col``) under ``root``; returns the manifest."""
-    content = df.checkpoint(eager=True)
+    content = materialize(df, "publish-content")
     sums = year_checksums(content, year_col)
     manifest = current_manifest(root)
     old = {int(y): v for y, v in manifest["years"].items()}
