@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqforge.context import join_dimension
+from seqforge.context import join_dimension, materialize
 from seqforge.operators.examples import DEFAULT_RECIPE, ExampleRecipe, build_examples, select_season_readings
 from seqforge.sources import runs
 
@@ -91,8 +91,8 @@ def update(spark: SparkSession, store: str, readings: DataFrame, stations: DataF
         return record["snapshot"]
     delivered = readings.where(_before(cutoff))
     fresh = delivered.where(~_before(previous))
-    touched = (select_season_readings(fresh, recipe)
-               .select("id", F.year("date").alias("year")).distinct())
+    touched = materialize(select_season_readings(fresh, recipe)
+                          .select("id", F.year("date").alias("year")).distinct(), "touched-station-years")
     affected = join_dimension(
         delivered.withColumn("_year", F.year("date")),
         touched.withColumnRenamed("year", "_year"), ["id", "_year"], "left_semi").drop("_year")

@@ -187,6 +187,10 @@ def _collect_season(key, frames, state):
         yield pd.DataFrame({"id": [station], "year": [int(year)], "latitude": [lat],
                             "longitude": [lon], "days": [list(days)], "values": [list(values)]})
         return
+    close = _close_millis(int(year))
+    if close <= state.getCurrentWatermarkMs():
+        # The season already closed in event time: these readings are too late.
+        return
     if state.exists:
         lat, lon, days, values = state.get
         days, values = list(days), list(values)
@@ -199,9 +203,7 @@ def _collect_season(key, frames, state):
         days.extend(int(d) for d in frame["day"])
         values.extend(int(v) for v in frame["value"])
     state.update((lat, lon, days, values))
-    state.setTimeoutTimestamp(_close_millis(int(year)))
-    return
-    yield
+    state.setTimeoutTimestamp(close)
 
 
 def season_examples(spark: SparkSession, feed: DataFrame, stations: DataFrame, output: str,
