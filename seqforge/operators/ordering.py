@@ -6,8 +6,9 @@ be computed by a distributed job, reproduced from the seed alone and checked.
 
 Global positions never use a window without a partition key, which would move
 every row into one task.  ``global_positions`` range-partitions by the order
-key, numbers rows inside each sorted partition and adds the counts of all
-earlier partitions, taken from a small per-partition count table.
+key once, numbers rows inside each sorted partition, writes the result to the
+shared workspace and adds the counts of all earlier partitions, taken from a
+small per-partition count table.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqforge.context import BROADCAST_MAX_ROWS, join_dimension
+from seqforge.context import BROADCAST_MAX_ROWS, join_dimension, materialize
 from seqforge.functions.seeded import seeded_hash, seeded_uniform
 from seqforge.functions.sequences import pad_to
 
@@ -48,8 +49,11 @@ def global_positions(df: DataFrame, order: Sequence, groups: Sequence[str] = (),
     ranged = (df.repartitionByRange(partitions, *keys) if partitions
               else df.repartitionByRange(*keys)).sortWithinPartitions(*keys)
     mono = F.monotonically_increasing_id()
-    local = ranged.withColumn("_pid", F.spark_partition_id()) \
+    numbered = ranged.withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_local", mono.bitwiseAND(F.lit((1 << LOCAL_BITS) - 1)))
+    # Written once, so the range shuffle runs once and both reads below see
+    # the same partition numbers and local row numbers.
+    local = materialize(numbered, "positions")
     counts = (local.groupBy("_pid", *groups)
               .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first")))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
@@ -122,18 +126,20 @@ def padded_batches(ordered: DataFrame, batch_size: int, position: str = "positio
     pos = F.col(position)
     df = ordered.withColumn("batch_id", F.floor(pos / batch_size).cast("bigint")) \
         .withColumn("slot", (pos % batch_size).cast("int"))
-    w = Window.partitionBy(*groups, "batch_id")
     for field in sequence_fields:
         df = df.withColumn(f"{field}_length", F.size(field))
-        df = df.withColumn(f"_max_{field}", F.max(f"{field}_length").over(w))
+    # One row per batch: longest length of each field and the row count.  The
+    # small table is joined back, so the rows themselves are not reshuffled.
+    per_batch = df.groupBy(*groups, "batch_id").agg(
+        *[F.max(f"{field}_length").alias(f"_max_{field}") for field in sequence_fields],
+        F.count(F.lit(1)).alias("_batch_rows"))
+    df = join_dimension(df, per_batch, [*groups, "batch_id"], "inner")
     if drop_remainder:
-        df = df.withColumn("_batch_rows", F.count(F.lit(1)).over(w)) \
-            .where(F.col("_batch_rows") == batch_size).drop("_batch_rows")
+        df = df.where(F.col("_batch_rows") == batch_size)
     for field in sequence_fields:
         df = df.withColumn(field, pad_to(F.col(field), F.col(f"_max_{field}"), pad)
                            .cast(ordered.schema[field].dataType))
-        df = df.drop(f"_max_{field}")
-    return df
+    return df.drop("_batch_rows", *[f"_max_{field}" for field in sequence_fields])
 
 
 def batch_examples(examples: DataFrame, batch_size: int = 128,

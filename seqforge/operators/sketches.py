@@ -8,7 +8,7 @@ bounded collection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Groups up to this size get exact answers from a bounded value list.
@@ -28,14 +28,13 @@ def approx_station_percentiles(good_tmax: DataFrame,
 
     Group sizes are counted first; groups of at most ``EXACT_GROUP_ROWS`` rows
     collect their values (a bounded list) and pick the lower value at position
-    ``q * (n - 1)``, larger groups use ``percentile_approx``.  The count join is
-    on the same key as the aggregation, so it adds no extra exchange of the
-    readings.
+    ``q * (n - 1)``, larger groups use ``percentile_approx``.
     """
     t = (F.col("value") / F.lit(10)).alias("t")
     rows = good_tmax.select("id", F.month("date").alias("month"), t)
-    sizes = rows.groupBy("id", "month").agg(F.count(F.lit(1)).alias("n"))
-    tagged = rows.join(sizes, ["id", "month"], "inner")
+    # A station-month holds at most one good reading per day, so the window
+    # that counts it is small; the aggregation below reuses its partitioning.
+    tagged = rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("id", "month")))
     small = F.col("n") <= EXACT_GROUP_ROWS
     qs = F.array(*[F.lit(q) for q in quantiles])
     per = (tagged.groupBy("id", "month", "n")
