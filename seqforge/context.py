@@ -87,10 +87,13 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     arc = os.path.relpath(full, os.path.dirname(pkg_dir))
                     zf.write(full, arc)
-    staging = tempfile.mkdtemp(prefix="seqforge-pyfiles-")
-    target = os.path.join(staging, "seqforge.zip")
-    with open(target, "wb") as fh:
-        fh.write(buf.getvalue())
+    # Staged in the shared workspace, from where Spark copies it to executors.
+    from seqforge.sources import runs
+    target = f"{workspace(spark, 'pyfiles')}/seqforge.zip"
+    runs.make_dirs(target.rsplit("/", 1)[0])
+    fs, path = runs.split_uri(target)
+    with fs.open_output_stream(path) as out:
+        out.write(buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(key)
 

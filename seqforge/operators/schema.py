@@ -107,6 +107,23 @@ def project_schema(df: DataFrame, schema: Schema, keys: Sequence[str] = ("id", "
     return df.select(*cols)
 
 
+def split_scope(df: DataFrame, schema: Schema, keys: Sequence[str] = ("id", "date")) -> DataFrame:
+    """Keys plus two structs: ``context`` (scalar fields) and ``sequence`` (sequence fields).
+
+    Fields keep schema order inside each struct.
+    """
+    context = F.struct(*[F.col(f.name) for f in schema.scalars()]) if schema.scalars() else F.lit(None)
+    sequence = F.struct(*[F.col(f.name) for f in schema.sequences()]) if schema.sequences() else F.lit(None)
+    return df.select(*keys, context.alias("context"), sequence.alias("sequence"))
+
+
+def merge_scope(df: DataFrame, schema: Schema, keys: Sequence[str] = ("id", "date")) -> DataFrame:
+    """Inverse of ``split_scope``: the fields back as columns in schema order."""
+    cols = [F.col(f"context.{f.name}" if not f.sequential else f"sequence.{f.name}").alias(f.name)
+            for f in schema.fields]
+    return df.select(*keys, *cols)
+
+
 def assemble_context(df: DataFrame, schema: Schema, keys: Sequence[str] = ("id", "date")) -> DataFrame:
     """Vector of the numeric scalar fields in field-name order, as doubles."""
     names = sorted(f.name for f in schema.scalars() if f.kind != "string")

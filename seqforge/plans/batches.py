@@ -24,9 +24,6 @@ from seqforge.operators.schema import Schema
 from seqforge.plans.preprocess import load_statistics, read_statistics
 from seqforge.sources import runs
 
-FEATURES = ["latitude", "longitude", "duration", "temperature"]
-
-
 def mode_info(run: str, mode: str) -> dict:
     return json.loads(runs.read_text(f"{run}/{mode}/mode.json"))
 
@@ -42,34 +39,38 @@ def read_run_mode(spark: SparkSession, run: str, mode: str) -> DataFrame:
 
 
 def scaled_on_read(spark: SparkSession, run: str, mode: str, transform: str,
-                   schema: Schema, rows: DataFrame) -> DataFrame:
+                   schema: Schema, rows: DataFrame, transform_run: str | None = None) -> DataFrame:
     """Rows of a mode scaled like the training data.
 
     A mode stored already scaled is returned as stored; a mode stored raw is
-    scaled now with the named transform's statistics from the same run.
+    scaled now with the named transform's statistics, from ``transform_run``
+    when given (another run's fit) or else from the same run.
     """
     info = mode_info(run, mode)
     if info["scaled"] or transform == IDENTITY:
         return rows
     scalars = [f.name for f in schema.scalars() if f.transform == "z"]
     sequences = [f.name for f in schema.sequences() if f.transform == "z"]
-    stats = load_statistics(read_statistics(spark, runs.mode_transform(run, transform)), transform,
-                            scalars + sequences)
+    source = runs.mode_transform(transform_run or run, transform)
+    stats = load_statistics(read_statistics(spark, source), transform, scalars + sequences)
     return apply_zscore(rows, stats, scalars, sequences, store_float=True)
 
 
 def load_batches(spark: SparkSession, root: str, mode: str, epoch_count: int, seed: int,
                  schema: Schema, batch_size: int = 128, transform: str = "analysis",
-                 start: int = 0, pad: float = 0.0, keys: Sequence[str] = ("id", "date")) -> DataFrame:
+                 start: int = 0, pad: float = 0.0, keys: Sequence[str] = ("id", "date"),
+                 transform_root: str | None = None) -> DataFrame:
     """Seeded, zero-padded batches of one mode of the newest committed run.
 
     Each epoch holds every example once, in an order given by a seeded hash
     of the epoch and the example key, so the batches do not depend on how the
-    files or tasks are split.
+    files or tasks are split.  ``transform_root`` resolves the statistics for
+    raw modes from the newest committed run under another root.
     """
     run = runs.latest_committed_run(root)
+    transform_run = runs.latest_committed_run(transform_root) if transform_root else None
     rows = read_run_mode(spark, run, mode).drop("shard", "position")
-    rows = scaled_on_read(spark, run, mode, transform, schema, rows)
+    rows = scaled_on_read(spark, run, mode, transform, schema, rows, transform_run)
     replay = epochs(rows, start, epoch_count)
     replay = replay.withColumn("_h", seeded_hash(F.lit(seed), F.col("epoch"),
                                                  *[F.col(k) for k in keys]))

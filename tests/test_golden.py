@@ -120,3 +120,26 @@ def test_padding_keeps_true_lengths(spark, examples):
     legacy = sparsify_sequences(spark.createDataFrame([short]).withColumn("epoch", F.lit(0)),
                                 fields=["temperature"], sentinel=True).first()
     assert list(legacy["indices"]) == [1, 2]
+
+
+def test_scope_split_and_merge_round_trip(examples):
+    from seqforge.operators.schema import WEATHER_SCHEMA, merge_scope, split_scope
+    split = split_scope(examples, WEATHER_SCHEMA)
+    assert split.schema["context"].dataType.names == ["latitude", "longitude"]
+    assert split.schema["sequence"].dataType.names == ["duration", "temperature"]
+    back = merge_scope(split, WEATHER_SCHEMA)
+    assert sorted(map(tuple, back.collect())) == sorted(
+        map(tuple, examples.select("id", "date", *WEATHER_SCHEMA.names).collect()))
+
+
+def test_statistics_from_another_run(spark, examples, scratch):
+    data_root, stats_root = f"{scratch}/data", f"{scratch}/stats"
+    config = preprocess.RunConfig(output_root=data_root)
+    preprocess.preprocess_run(spark, examples, config, clock=_clock)
+    shifted = examples.withColumn("latitude", F.col("latitude") + 100)
+    preprocess.preprocess_run(spark, shifted, preprocess.RunConfig(output_root=stats_root), clock=_clock)
+    same = batches.load_batches(spark, data_root, "testing", 1, 3, config.schema).first()
+    other = batches.load_batches(spark, data_root, "testing", 1, 3, config.schema,
+                                 transform_root=stats_root).first()
+    assert same["latitude"] == pytest.approx(-4.0)
+    assert other["latitude"] == pytest.approx(-4.0 - 100 / 5.0)
