@@ -67,16 +67,21 @@ def approx_stations_per_day(readings: DataFrame) -> DataFrame:
     return out.select("date", F.coalesce(F.col("_exact"), F.col("_est")).alias("stations"), "rows")
 
 
-def heavy_hitter_stations(readings: DataFrame, share: float = 0.0075) -> DataFrame:
+def heavy_hitter_stations(readings: DataFrame, share: float = 0.0075,
+                          support: float = 0.005) -> DataFrame:
     """Station ids owning at least ``share`` of all feed rows, with their counts.
 
-    Counting per id is a hash aggregation with map-side combining: every task
-    holds one counter per distinct id it sees, the hot ids included, which is
-    bounded by the number of stations rather than by rows.  The reported counts
-    are exact, which is within any estimate tolerance.
+    A frequent-items sketch (Spark's ``freqItems``, at most ``1 / support``
+    counters per task) proposes every id that may reach ``support`` of the
+    rows.  A second pass counts only those candidates plus the total, so both
+    passes hold a bounded number of counters whatever the number of ids.
     """
-    counts = readings.groupBy("id").agg(F.count(F.lit(1)).alias("est_rows"))
-    # The total is a scalar subquery over the same partial counts.
+    found = readings.stat.freqItems(["id"], support).first()
+    candidates = [c for c in (found[0] if found else []) if c is not None]
+    bucket = F.when(F.col("id").isin(*candidates), F.col("id")) if candidates else F.lit(None)
+    counts = readings.select(bucket.cast("string").alias("id")).groupBy("id") \
+        .agg(F.count(F.lit(1)).alias("est_rows"))
+    # The total is a scalar subquery over the same small count table.
     total = counts.agg(F.sum("est_rows")).scalar()
-    hitters = counts.where(F.col("est_rows") >= total * F.lit(share))
+    hitters = counts.where(F.col("id").isNotNull() & (F.col("est_rows") >= total * F.lit(share)))
     return hitters.select("id", "est_rows", (F.col("est_rows") / total).alias("share"))
