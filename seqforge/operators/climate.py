@@ -14,7 +14,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqforge.context import join_dimension
+from seqforge.context import join_dimension, materialize
 from seqforge.operators.cleaning import usable
 
 MICROS_PER_DAY = 86_400_000_000
@@ -256,41 +256,61 @@ def yearly_rollup(readings: DataFrame) -> DataFrame:
                          "stations")
 
 
+def lower_median(rows: DataFrame, groups: list[str], value: str,
+                 widths: tuple[int, ...] = (86_400_000_000, 1_000_000, 1)) -> DataFrame:
+    """Exact lower median of an integer column per group, without ranking rows.
+
+    Each level counts rows per bucket of the given width (a partial
+    aggregation, so copies of a value collapse before any shuffle), finds the
+    bucket holding the wanted rank with a window over the small per-group
+    histogram, and keeps only that bucket's rows for the next, finer level.
+    The last width is 1, so its chosen bucket is the median value itself.  No
+    task ever sorts a group's rows, however large one group is.
+    """
+    sizes = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    state = sizes.select(*groups, F.floor((F.col("_n") - 1) / 2).alias("_k"))
+    candidates = rows.select(*groups, value)
+    chosen = None
+    for width in widths:
+        bucketed = candidates.withColumn("_b", F.floor(F.col(value) / F.lit(width)))
+        hist = bucketed.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_c"))
+        w = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding,
+                                                                   Window.currentRow)
+        cum = hist.withColumn("_cum", F.sum("_c").over(w)).join(state, groups)
+        chosen = materialize(
+            cum.where((F.col("_cum") - F.col("_c") <= F.col("_k")) & (F.col("_k") < F.col("_cum")))
+            .select(*groups, "_b", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k")),
+            "median-buckets")
+        state = chosen.select(*groups, "_k")
+        if width != widths[-1]:
+            keep = chosen.select(*groups, "_b")
+            candidates = materialize(
+                join_dimension(bucketed, keep, [*groups, "_b"], "left_semi").drop("_b"),
+                "median-candidates")
+    return chosen.select(*groups, (F.col("_b") * F.lit(widths[-1])).alias(value))
+
+
 def late_readings_report(readings: DataFrame, late_days: float = 30.0) -> DataFrame:
     """Delivery delay per station-year: counts, late share, maximum and lower median.
 
-    The median is exact and found without gathering a group in one task: a
-    first pass counts rows per whole-day delay bucket, a window over those
-    small per-group histograms locates the bucket holding the lower middle
-    row, and only rows of that bucket are ranked.
+    Counts and the maximum are one partial aggregation.  The median is exact
+    and distributed: ``lower_median`` narrows each station-year to the day,
+    then the second, then the microsecond holding its lower middle row.
     """
-    rows = readings.select("id", F.year("date").alias("year"),
-                           delay_days(F.col("loaded_at"), F.col("date")).alias("delay"))
-    rows = rows.withColumn("_bucket", F.floor("delay"))
-    hist = (rows.groupBy("id", "year", "_bucket")
-            .agg(F.count(F.lit(1)).alias("_n"),
-                 F.sum((F.col("delay") > late_days).cast("bigint")).alias("_late"),
-                 F.max("delay").alias("_max")))
-    w_cum = Window.partitionBy("id", "year").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy("id", "year")
-    hist = (hist.withColumn("_cum", F.sum("_n").over(w_cum))
-            .withColumn("readings", F.sum("_n").over(w_all))
-            .withColumn("late", F.sum("_late").over(w_all))
-            .withColumn("max_delay_days", F.max("_max").over(w_all)))
-    # 0-based position of the lower middle row: (n - 1) div 2.
-    target = F.floor((F.col("readings") - 1) / 2)
-    median_bucket = hist.where((F.col("_cum") - F.col("_n") <= target) & (target < F.col("_cum")))
-    median_bucket = median_bucket.select("id", "year", "_bucket",
-                                         (target - (F.col("_cum") - F.col("_n"))).alias("_k"),
-                                         "readings", "late", "max_delay_days")
-    in_bucket = rows.join(median_bucket, ["id", "year", "_bucket"], "inner")
-    w_rank = Window.partitionBy("id", "year").orderBy("delay")
-    ranked = in_bucket.withColumn("_r", F.row_number().over(w_rank) - 1)
-    med = ranked.where(F.col("_r") == F.col("_k"))
-    return med.select("id", "year", "readings", "late",
+    micros = (F.unix_micros("loaded_at")
+              - F.unix_date("date").cast("bigint") * F.lit(MICROS_PER_DAY)).alias("delay_us")
+    rows = readings.select("id", F.year("date").alias("year"), micros)
+    days = F.col("delay_us") / F.lit(float(MICROS_PER_DAY))
+    summary = (rows.groupBy("id", "year")
+               .agg(F.count(F.lit(1)).alias("readings"),
+                    F.sum((days > late_days).cast("bigint")).alias("late"),
+                    F.max("delay_us").alias("_max_us")))
+    median = lower_median(rows, ["id", "year"], "delay_us")
+    out = summary.join(median, ["id", "year"], "inner")
+    return out.select("id", "year", "readings", "late",
                       (F.col("late") / F.col("readings")).alias("late_share"),
-                      "max_delay_days", F.col("delay").alias("median_delay_days"))
+                      (F.col("_max_us") / F.lit(float(MICROS_PER_DAY))).alias("max_delay_days"),
+                      (F.col("delay_us") / F.lit(float(MICROS_PER_DAY))).alias("median_delay_days"))
 
 
 def season_close(year: Column, month: int = 10, day: int = 1) -> Column:
