@@ -272,7 +272,9 @@ def lower_median(rows: DataFrame, groups: list[str], value: str,
     candidates = rows.select(*groups, value)
     chosen = None
     for width in widths:
-        bucketed = candidates.withColumn("_b", F.floor(F.col(value) / F.lit(width)))
+        # Exact floor division on longs (no rounding through doubles).
+        bucketed = candidates.withColumn(
+            "_b", F.expr(f"(`{value}` - pmod(`{value}`, {width}L)) div {width}L"))
         hist = bucketed.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_c"))
         w = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding,
                                                                    Window.currentRow)
