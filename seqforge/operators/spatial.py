@@ -70,41 +70,84 @@ def candidate_pairs(targets: DataFrame, points: DataFrame, side: float) -> DataF
                                                         F.col("_lat2"), F.col("_lon2")))
 
 
+def _sites(stations: DataFrame) -> DataFrame:
+    """Stations with their site (distinct coordinates), rank by id in the site and site size."""
+    w = Window.partitionBy("latitude", "longitude")
+    return stations.select(
+        "id", "latitude", "longitude",
+        F.row_number().over(w.orderBy("id")).alias("_site_rank"),
+        F.count(F.lit(1)).over(w).alias("_site_size"),
+        F.min("id").over(w).alias("_site"))
+
+
 def nearest_stations(stations: DataFrame, k: int = 5,
                      levels: Sequence[float] = SEARCH_LEVELS_KM) -> DataFrame:
-    """Each station's ``k`` nearest other stations (ties by neighbour id), exact."""
-    points = materialize(_with_position(stations), "station-points")
-    pending = points
+    """Each station's ``k`` nearest other stations (ties by neighbour id), exact.
+
+    Stations at identical coordinates form a site.  Neighbours at distance 0
+    come from the site's own ``k + 1`` smallest ids, so a crowded site costs
+    ``k`` rows per station, not all pairs.  The grid search then runs between
+    sites, each offering only its ``k`` smallest ids, since no more of one
+    site can ever be among a station's ``k`` nearest.
+    """
+    members = materialize(_sites(stations.select("id", "latitude", "longitude")), "site-members")
+    # Co-located neighbours: the k+1 smallest ids of the site, minus the station itself.
+    heads = members.where(F.col("_site_rank") <= k + 1).select(
+        F.col("_site"), F.col("id").alias("neighbor_id"))
+    co_located = (members.select("id", "_site").join(heads, "_site")
+                  .where(F.col("id") != F.col("neighbor_id"))
+                  .select("id", "neighbor_id", F.lit(0.0).alias("distance_km")))
+    # Sites and the ids each offers to other sites.
+    sites = members.where(F.col("_site_rank") == 1).select(
+        F.col("_site").alias("id"), "latitude", "longitude", "_site_size")
+    offered = _with_position(members.where(F.col("_site_rank") <= k).select(
+        F.col("id"), "latitude", "longitude"))
+    points = materialize(_with_position(sites.select("id", "latitude", "longitude"))
+                         .join(sites.select("id", "_site_size"), "id"), "site-points")
+    # How many neighbours each site still needs from other sites.
+    pending = points.withColumn("_need", F.greatest(F.lit(k) - (F.col("_site_size") - 1), F.lit(0)))
+    pending = pending.where(F.col("_need") > 0)
     found: list[DataFrame] = []
     for i, side in enumerate(levels):
         last = i == len(levels) - 1
-        pairs = candidate_pairs(pending, points, side)
+        pairs = candidate_pairs(pending, offered, side).where(
+            (F.col("latitude") != F.col("_lat2")) | (F.col("longitude") != F.col("_lon2")))
+        pairs = pairs.join(pending.select("id", "_need"), "id")
         w = Window.partitionBy("id").orderBy("distance_km", "neighbor_id")
-        ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        ranked = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_need"))
         if not last:
-            # Final when k candidates exist and the k-th lies inside the proven radius.
-            done_ids = (ranked.groupBy("id")
+            # Final when the needed candidates exist and the last lies inside the proven radius.
+            done_ids = (ranked.groupBy("id", "_need")
                         .agg(F.count(F.lit(1)).alias("_n"), F.max("distance_km").alias("_far"))
-                        .where((F.col("_n") == k) & (F.col("_far") <= side))
+                        .where((F.col("_n") == F.col("_need")) & (F.col("_far") <= side))
                         .select("id"))
             ranked = ranked.join(done_ids, "id", "left_semi")
-        result = ranked.select("id", F.col("rank").cast("int"), "neighbor_id", "distance_km")
-        result = materialize(result, "nearest-found")
+        result = materialize(ranked.select(F.col("id").alias("_site"), "neighbor_id", "distance_km"),
+                             "nearest-found")
         found.append(result)
         if last:
             break
-        pending = materialize(pending.join(result.select("id").distinct(), "id", "left_anti"),
-                              "nearest-pending")
+        pending = materialize(pending.join(result.select(F.col("_site").alias("id")).distinct(),
+                                           "id", "left_anti"), "nearest-pending")
         if pending.limit(1).count() == 0:
             break
-    out = found[0]
+    remote = found[0]
     for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+        remote = remote.unionByName(part)
+    # Every station of a site shares the site's remote candidates.
+    spread = members.select("id", "_site").join(remote, "_site").drop("_site")
+    candidates = co_located.unionByName(spread)
+    w = Window.partitionBy("id").orderBy("distance_km", "neighbor_id")
+    ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("id", F.col("rank").cast("int"), "neighbor_id", "distance_km")
 
 
 def neighbor_edges(stations: DataFrame, max_km: float = 25.0) -> DataFrame:
-    """Undirected edges (``src < dst``) between stations at most ``max_km`` apart."""
+    """Undirected edges (``src < dst``) between sites at most ``max_km`` apart.
+
+    Inputs are one row per site (distinct coordinates); stations sharing a
+    site are linked through it, so co-located stations never form pairs.
+    """
     points = _with_position(stations)
     pairs = candidate_pairs(points, points, max_km)
     return (pairs.where((F.col("distance_km") <= max_km) & (F.col("id") < F.col("neighbor_id")))
@@ -142,10 +185,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 
 
 def station_neighbor_components(stations: DataFrame, max_km: float = 25.0) -> DataFrame:
-    """Clusters of stations linked by chains of neighbours within ``max_km``."""
-    labels = connected_components(stations.select("id"), neighbor_edges(stations, max_km))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+    """Clusters of stations linked by chains of neighbours within ``max_km``.
+
+    Components are found on the graph of sites (distinct coordinates), each
+    named by its smallest station id; a site's stations all join its
+    component.
+    """
+    members = materialize(_sites(stations.select("id", "latitude", "longitude")), "site-members")
+    sites = members.where(F.col("_site_rank") == 1).select(
+        F.col("_site").alias("id"), "latitude", "longitude")
+    labels = connected_components(sites.select("id"), neighbor_edges(sites, max_km))
+    # A site is named by its smallest id, so component labels are smallest station ids.
+    joined = members.select("id", "_site").join(
+        labels.select(F.col("id").alias("_site"), "label"), "_site")
+    sizes = joined.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return joined.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
 
 
 def neighbor_gap_fill(good_tmax: DataFrame, neighbors: DataFrame, max_km: float = 250.0) -> DataFrame:

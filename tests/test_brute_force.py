@@ -190,3 +190,19 @@ def test_gap_fill_only_fills_missing_days(spark):
     a_mean = np.mean([200 + i for i in range(10) if i != 4]) / 10
     b_anom = (254 - np.mean([250 + i for i in range(10)])) / 10
     assert filled[0]["estimate"] == pytest.approx(a_mean + b_anom)
+
+
+def test_crowded_sites(spark):
+    # Made-up stations: a crowded site of 8 co-located ids plus scattered ones.
+    rows = [(f"C{i:02d}", 10.0, 10.0) for i in range(8)]
+    rows += [("N1", 10.0, 10.1), ("N2", 10.2, 10.0), ("FAR", -40.0, 170.0), ("P1", 10.0, 10.0001)]
+    df = spark.createDataFrame(rows, "id string, latitude double, longitude double")
+    got = {(r["id"], r["rank"]): (r["neighbor_id"], r["distance_km"])
+           for r in spatial.nearest_stations(df).collect()}
+    pts = {i: (a, b) for i, a, b in rows}
+    for sid, p in pts.items():
+        best = sorted((_haversine(p, q), oid) for oid, q in pts.items() if oid != sid)[:5]
+        assert [got[(sid, r)][0] for r in range(1, 6)] == [o for _, o in best], sid
+        assert [got[(sid, r)][1] for r in range(1, 6)] == pytest.approx([d for d, _ in best], abs=1e-9)
+    comps = {r["id"]: (r["component"], r["size"]) for r in spatial.station_neighbor_components(df).collect()}
+    assert comps["C05"] == ("C00", 11) and comps["FAR"] == ("FAR", 1)
