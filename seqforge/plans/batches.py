@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from seqforge.functions.seeded import seeded_hash
 from seqforge.functions.sequences import sparse_by_length, sparse_by_sentinel
-from seqforge.operators.ordering import epochs, global_positions, padded_batches
+from seqforge.operators.ordering import (buffered_shuffle, epochs, global_positions,
+                                         padded_batches, shard_read_order)
 from seqforge.operators.scaling import IDENTITY, apply_zscore
 from seqforge.operators.schema import Schema
 from seqforge.plans.preprocess import load_statistics, read_statistics
@@ -59,23 +60,37 @@ def scaled_on_read(spark: SparkSession, run: str, mode: str, transform: str,
 def load_batches(spark: SparkSession, root: str, mode: str, epoch_count: int, seed: int,
                  schema: Schema, batch_size: int = 128, transform: str = "analysis",
                  start: int = 0, pad: float = 0.0, keys: Sequence[str] = ("id", "date"),
-                 transform_root: str | None = None) -> DataFrame:
+                 transform_root: str | None = None, order: str = "hash",
+                 cycle_length: int = 100, block_length: int = 1,
+                 buffer_size: int = 512) -> DataFrame:
     """Seeded, zero-padded batches of one mode of the newest committed run.
 
-    Each epoch holds every example once, in an order given by a seeded hash
-    of the epoch and the example key, so the batches do not depend on how the
-    files or tasks are split.  ``transform_root`` resolves the statistics for
+    With ``order="hash"`` each epoch is ordered by a seeded hash of the epoch
+    and the example key, so batches do not depend on files or tasks.  With
+    ``order="shards"`` the stored shards are ranked per epoch, read
+    interleaved from ``cycle_length`` open shards and shuffled within blocks
+    of ``buffer_size`` rows.  ``transform_root`` resolves the statistics for
     raw modes from the newest committed run under another root.
     """
     run = runs.latest_committed_run(root)
     transform_run = runs.latest_committed_run(transform_root) if transform_root else None
-    rows = read_run_mode(spark, run, mode).drop("shard", "position")
-    rows = scaled_on_read(spark, run, mode, transform, schema, rows, transform_run)
-    replay = epochs(rows, start, epoch_count)
-    replay = replay.withColumn("_h", seeded_hash(F.lit(seed), F.col("epoch"),
-                                                 *[F.col(k) for k in keys]))
-    placed = global_positions(replay, ["_h", *keys], groups=["epoch"], name="_pos",
-                              group_count=epoch_count)
+    stored = read_run_mode(spark, run, mode)
+    if order == "shards":
+        read = shard_read_order(stored, epoch_count, seed, cycle_length, block_length,
+                                shuffle=True, start=start)
+        shuffled = buffered_shuffle(read, buffer_size, seed)
+        rows = scaled_on_read(spark, run, mode, transform, schema, stored, transform_run)
+        placed = shuffled.join(rows, ["shard", "position"]).withColumnRenamed("new_order", "_pos")
+    elif order == "hash":
+        rows = scaled_on_read(spark, run, mode, transform, schema,
+                              stored.drop("shard", "position"), transform_run)
+        replay = epochs(rows, start, epoch_count)
+        replay = replay.withColumn("_h", seeded_hash(F.lit(seed), F.col("epoch"),
+                                                     *[F.col(k) for k in keys]))
+        placed = global_positions(replay, ["_h", *keys], groups=["epoch"], name="_pos",
+                                  group_count=epoch_count)
+    else:
+        raise ValueError(f"unknown order {order!r}; use 'hash' or 'shards'")
     seq_fields = [f.name for f in schema.sequences()]
     batched = padded_batches(placed, batch_size, position="_pos", sequence_fields=seq_fields,
                              groups=["epoch"], pad=pad)

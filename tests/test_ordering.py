@@ -139,3 +139,22 @@ def test_sparse_and_dense_round_trip(spark):
     out = spark.createDataFrame([([4], [5.0], 3)], "indices array<int>, values array<double>, size int")
     with pytest.raises(Exception, match="outside"):
         out.select(dense_from_sparse(F.col("indices"), F.col("values"), F.col("size"))).collect()
+
+
+def test_shard_ordered_batches(spark, sf01, scratch):
+    from seqforge.operators.schema import WEATHER_SCHEMA
+    from seqforge.plans import preprocess
+    exs = jobs.build_examples(spark, sf01)
+    preprocess.preprocess_run(spark, exs, preprocess.RunConfig(output_root=scratch, shards=4, seed=2))
+    out = batches.load_batches(spark, scratch, "training", 2, 5, WEATHER_SCHEMA, batch_size=8,
+                               order="shards", buffer_size=4)
+    n = exs.where(F.col("mode").contains("training")).count()
+    for e in (0, 1):
+        rows = out.where(F.col("epoch") == e).collect()
+        assert len(rows) == n
+        assert len({(r["id"], r["date"]) for r in rows}) == n
+        assert sorted(r["batch_id"] * 8 + r["slot"] for r in rows) == list(range(n))
+    again = batches.load_batches(spark, scratch, "training", 2, 5, WEATHER_SCHEMA, batch_size=8,
+                                 order="shards", buffer_size=4)
+    cols = ["epoch", "batch_id", "slot", "id", "date"]
+    assert _rows(out, cols) == _rows(again, cols)
