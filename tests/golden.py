@@ -1,4 +1,4 @@
-"""A hand-checked set of stations and readings with known examples and statistics."""
+"""A small made-up set of stations and readings with hand-checked examples and statistics."""
 
 from __future__ import annotations
 

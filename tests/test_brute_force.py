@@ -38,10 +38,25 @@ def _stations(folder):
     return pd.read_parquet(os.path.join(folder, "stations.parquet"))
 
 
-def test_nearest_stations_exact(spark, sf01):
-    st = _stations(sf01)
+def _table_folders():
+    from .conftest import data_root
+    root = data_root()
+    folders = [os.path.join(root, "sf0.01")]
+    for odd in (os.path.join(root, "odd"), os.path.join(os.path.dirname(root.rstrip("/")), "odd")):
+        if os.path.isdir(odd):
+            folders.append(odd)
+            break
+    return folders
+
+
+FOLDERS = pytest.mark.parametrize("folder", _table_folders(), ids=os.path.basename)
+
+
+@FOLDERS
+def test_nearest_stations_exact(spark, folder):
+    st = _stations(folder)
     got = {(r["id"], r["rank"]): (r["neighbor_id"], r["distance_km"])
-           for r in jobs.nearest_stations(spark, sf01).collect()}
+           for r in jobs.nearest_stations(spark, folder).collect()}
     pts = {r.id: (r.latitude, r.longitude) for r in st.itertuples()}
     for sid, p in pts.items():
         others = sorted((_haversine(p, q), oid) for oid, q in pts.items() if oid != sid)[:5]
@@ -52,6 +67,7 @@ def test_nearest_stations_exact(spark, sf01):
 
 
 def test_nearest_stations_dense_grid(spark):
+    # Made-up stations on a regular grid, plus one duplicate location.
     rows = [(f"S{i:03d}{j:03d}", 40 + i * 0.1, -100 + j * 0.1) for i in range(12) for j in range(12)]
     rows += [("DUP000000", 40.0, -100.0)]
     df = spark.createDataFrame(rows, "id string, latitude double, longitude double")
@@ -63,6 +79,7 @@ def test_nearest_stations_dense_grid(spark):
 
 
 def test_components_match_union_find(spark):
+    # Made-up stations: a chain under 25 km apart, a co-located pair and loners.
     rows = [("A", 0.0, 0.0), ("B", 0.0, 0.2), ("C", 0.0, 0.4), ("D", 10.0, 10.0), ("E", 10.0, 10.0),
             ("F", -30.0, 100.0), ("G", 0.0, 0.6)]
     df = spark.createDataFrame(rows, "id string, latitude double, longitude double")
@@ -86,13 +103,15 @@ def test_components_match_union_find(spark):
             assert got[m] == (min(members), len(members))
 
 
-def test_components_on_tables(spark, sf01):
-    out = jobs.station_neighbor_components(spark, sf01).collect()
-    assert len(out) == len(_stations(sf01))
+@FOLDERS
+def test_components_on_tables(spark, folder):
+    out = jobs.station_neighbor_components(spark, folder).collect()
+    assert len(out) == len(_stations(folder))
 
 
-def test_kmeans_matches_numpy_lloyd(spark, sf01):
-    g = _good_tmax(sf01).copy()
+@FOLDERS
+def test_kmeans_matches_numpy_lloyd(spark, folder):
+    g = _good_tmax(folder).copy()
     g["month"] = pd.to_datetime(g.date).dt.month
     g["t"] = g.value / 10
     prof = g.groupby(["id", "month"]).t.mean().unstack()
@@ -110,17 +129,18 @@ def test_kmeans_matches_numpy_lloyd(spark, sf01):
         if assign is not None and (new == assign).all():
             break
         assign = new
-    got = {r["id"]: (r["cluster"], r["distance"]) for r in jobs.kmeans_station_climate(spark, sf01).collect()}
+    got = {r["id"]: (r["cluster"], r["distance"]) for r in jobs.kmeans_station_climate(spark, folder).collect()}
     assert set(got) == set(ids)
     for i, sid in enumerate(ids):
         assert got[sid][0] == assign[i]
         assert got[sid][1] == pytest.approx(np.sqrt(((x[i] - centres[assign[i]]) ** 2).sum()), abs=1e-6)
 
 
-def test_approx_percentiles_within_rank_error(spark, sf01):
-    g = _good_tmax(sf01).copy()
+@FOLDERS
+def test_approx_percentiles_within_rank_error(spark, folder):
+    g = _good_tmax(folder).copy()
     g["month"] = pd.to_datetime(g.date).dt.month
-    got = {(r["id"], r["month"]): r for r in jobs.approx_station_percentiles(spark, sf01).collect()}
+    got = {(r["id"], r["month"]): r for r in jobs.approx_station_percentiles(spark, folder).collect()}
     groups = g.groupby(["id", "month"])
     assert len(got) == groups.ngroups
     for (sid, month), grp in groups:
@@ -137,11 +157,12 @@ def test_approx_percentiles_within_rank_error(spark, sf01):
                 assert positions and min(abs(p - q * (n - 1)) for p in positions) <= tol
 
 
-def test_event_sequences_brute_force(spark, sf01):
-    ev = pd.read_parquet(os.path.join(sf01, "events.parquet"))
+@FOLDERS
+def test_event_sequences_brute_force(spark, folder):
+    ev = pd.read_parquet(os.path.join(folder, "events.parquet"))
     ev = ev[ev.user_id.notna() & ev.ts.notna()].copy()
     ev["day"] = ev.ts.dt.date
-    got = {(r["user_id"], r["day"]): r for r in jobs.build_event_sequences(spark, sf01).collect()}
+    got = {(r["user_id"], r["day"]): r for r in jobs.build_event_sequences(spark, folder).collect()}
     cutoff = datetime.date(2024, 1, 25)
     groups = ev.sort_values(["ts", "event_id"]).groupby(["user_id", "day"])
     assert len(got) == groups.ngroups
@@ -156,8 +177,9 @@ def test_event_sequences_brute_force(spark, sf01):
         assert r["mode"] == mode
 
 
-def test_qflag_classifier_beats_chance(spark, sf01):
-    scored = jobs.qflag_classifier(spark, sf01).toPandas()
+@FOLDERS
+def test_qflag_classifier_beats_chance(spark, folder):
+    scored = jobs.qflag_classifier(spark, folder).toPandas()
     pos, neg = scored[scored.label].score.to_numpy(), scored[~scored.label].score.to_numpy()
     assert len(pos) and len(neg)
     assert ((scored.score >= 0) & (scored.score <= 1)).all()
@@ -180,6 +202,7 @@ def test_predict_next_tmax_beats_persistence(spark):
 
 
 def test_gap_fill_only_fills_missing_days(spark):
+    # Made-up readings of two nearby stations; station A misses one day.
     days = pd.date_range("2020-06-01", "2020-06-10").date
     rows = [("A", d, "TMAX", 200 + i, None) for i, d in enumerate(days) if i != 4]
     rows += [("B", d, "TMAX", 250 + i, None) for i, d in enumerate(days)]

@@ -9,6 +9,7 @@ from seqforge.operators.climate import lower_median
 
 def test_lower_median_matches_sorting(spark):
     rng = random.Random(3)
+    # Made-up delays in microseconds.
     rows = []
     # A heavy group: mostly copies of a few values, spread over days and seconds.
     rows += [("hot", 7 * 86_400_000_000 + 5_000_123) for _ in range(3000)]

@@ -22,6 +22,7 @@ def _sorted(df):
 
 
 def test_publish_rewrites_only_changed_years(spark, scratch):
+    # Made-up rows spread over three years.
     rows = [("A", D(2010, 1, 1), 1), ("A", D(2011, 1, 1), 2), ("B", D(2012, 5, 5), 3)]
     df = _table(spark, rows)
     first = publish.publish_by_year(spark, df, scratch)

@@ -40,6 +40,7 @@ def test_example_round_trip():
 
 
 def test_stream_reader_rejects_corruption():
+    # Made-up records, then deliberately corrupted and truncated copies.
     good = frame_records([encode_example([("x", FLOAT, [float(i)])]) for i in range(5)])
     assert sum(len(c) for c in iter_record_chunks(io.BytesIO(good), "f", chunk=2)) == 5
     flipped = bytearray(good)
@@ -65,6 +66,7 @@ def test_export_round_trips_training_examples(spark, sf01):
 
 
 def test_written_shards_and_failures(spark, scratch):
+    # Made-up examples; one shard is later truncated on purpose.
     rows = spark.createDataFrame([("a", 1, 1.0, 2.0, [0.0], [1.0]), ("b", 2, 3.0, 4.0, [], [])],
                                  "id string, date int, latitude float, longitude float, "
                                  "duration array<float>, temperature array<float>")
