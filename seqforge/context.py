@@ -115,7 +115,3 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
     if fits_broadcast(dim, max_rows):
         return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)
-
-
-def unique_dir(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}"

@@ -199,8 +199,6 @@ def iter_record_chunks(stream, source: str, chunk: int = 4096) -> Iterator[list[
     """
     offset = 0
     while True:
-        headers: list[bytes] = []
-        header_crcs: list[int] = []
         payloads: list[bytes] = []
         data_crcs: list[int] = []
         while len(payloads) < chunk:
@@ -216,8 +214,6 @@ def iter_record_chunks(stream, source: str, chunk: int = 4096) -> Iterator[list[
             body = stream.read(length + 4)
             if len(body) < length + 4:
                 raise RecordError(f"{source}: truncated record at byte {offset}")
-            headers.append(head[:8])
-            header_crcs.append(hcrc)
             payloads.append(body[:length])
             data_crcs.append(struct.unpack("<I", body[length:])[0])
             offset += 12 + length + 4

@@ -356,10 +356,6 @@ def padding_waste(spark: SparkSession, folder: str) -> DataFrame:
     return batch_plan.padding_waste(padded_batches(spark, folder))
 
 
-def latest_run(root: str) -> str:
-    return runs.latest_committed_run(root)
-
-
 # ---------------------------------------------------------------- record files
 
 def _record_features():

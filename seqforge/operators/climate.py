@@ -9,8 +9,6 @@ feed.  Summaries over the raw feed aggregate partially before any shuffle.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -319,7 +317,3 @@ def season_close(year: Column, month: int = 10, day: int = 1) -> Column:
     """Midnight UTC of the given month and day in ``year``, as a timestamp."""
     return F.timestamp_micros(
         F.unix_date(F.make_date(year, F.lit(month), F.lit(day))).cast("bigint") * F.lit(MICROS_PER_DAY))
-
-
-def base_period(first_year: int, last_year: int) -> tuple[datetime.date, datetime.date]:
-    return datetime.date(first_year, 1, 1), datetime.date(last_year, 12, 31)

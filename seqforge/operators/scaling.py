@@ -10,14 +10,12 @@ the statistics and no mode needs its own pass.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-STATS_COLUMNS = ["transform", "field", "count", "mean", "variance"]
 IDENTITY = "identity"
 
 
@@ -134,6 +132,3 @@ def stats_drift(examples: DataFrame, scalar_fields: Sequence[str], sequence_fiel
                    (F.col("mean") - F.col("_all_mean")) / F.sqrt(F.col("_all_var")))
     return joined.select("field", "year", "count", "mean", "variance", shift.alias("shift"))
 
-
-def schema_json(df: DataFrame) -> str:
-    return json.dumps(df.schema.jsonValue())
