@@ -56,6 +56,8 @@ def global_positions(df: DataFrame, order: Sequence, groups: Sequence[str] = (),
     local = materialize(numbered, "positions")
     counts = (local.groupBy("_pid", *groups)
               .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first")))
+    # A prefix sum over the count table, which has one row per partition (and
+    # group), so even without groups this window sees a handful of rows.
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
