@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
@@ -113,22 +113,26 @@ def stats_drift(examples: DataFrame, scalar_fields: Sequence[str], sequence_fiel
     """Per field and year of the analysis rows: statistics and shift from all years.
 
     ``shift = (year mean - all-years mean) / sqrt(all-years variance)``, null
-    when that variance is 0.  Yearly and overall statistics come from one
-    rollup over the exploded values.
+    when that variance is 0.  Values are aggregated once per field and year;
+    the all-years statistics are combined from those rows with the pairwise
+    formula ``M2 = sum(M2_y + n_y * (mean_y - mean)^2)``, exactly and without
+    a second pass over the values.
     """
     rows = examples.where(has_label(F.col("mode"), analysis_label))
     pairs = field_value_pairs(scalar_fields, sequence_fields)
     values = rows.select(F.year("date").alias("year"), F.explode(F.concat(*pairs)).alias("p")) \
         .select("year", "p.field", "p.value").where(F.col("value").isNotNull())
-    rolled = (values.rollup("field", "year")
+    yearly = (values.groupBy("field", "year")
               .agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-                   F.var_pop("value").alias("variance"), F.grouping_id().alias("_gid"))
-              .where(F.col("_gid") < 3))
-    yearly = rolled.where(F.col("_gid") == 0).drop("_gid")
-    overall = rolled.where(F.col("_gid") == 1).select(
-        "field", F.col("mean").alias("_all_mean"), F.col("variance").alias("_all_var"))
-    joined = yearly.join(F.broadcast(overall), "field", "inner")
+                   F.var_pop("value").alias("variance")))
+    # One row per field and year: small enough to combine with a window per field.
+    w = Window.partitionBy("field")
+    n_all = F.sum("count").over(w)
+    mean_all = F.sum(F.col("count") * F.col("mean")).over(w) / n_all
+    combined = yearly.withColumn("_all_mean", mean_all).withColumn(
+        "_all_var",
+        F.sum(F.col("count") * F.col("variance")
+              + F.col("count") * F.pow(F.col("mean") - F.col("_all_mean"), 2)).over(w) / n_all)
     shift = F.when(F.col("_all_var") != 0,
                    (F.col("mean") - F.col("_all_mean")) / F.sqrt(F.col("_all_var")))
-    return joined.select("field", "year", "count", "mean", "variance", shift.alias("shift"))
-
+    return combined.select("field", "year", "count", "mean", "variance", shift.alias("shift"))
