@@ -26,3 +26,21 @@ def filter_shard_range(df: DataFrame, low: int, high: int) -> DataFrame:
     """Keep shards whose suffix is an integer in ``low..high`` (inclusive)."""
     number = F.col("suffix").try_cast("long")
     return df.where(number.isNotNull() & number.between(low, high))
+
+
+def scan_sharded_tables(spark: SparkSession, prefix: str, database: str | None = None) -> DataFrame:
+    """Catalog tables named ``<prefix>*`` as one table, with the name ``suffix``.
+
+    Tables are combined with ``unionByName`` in name order; columns missing
+    from some shards are filled with nulls.
+    """
+    names = sorted(t.name for t in spark.catalog.listTables(database)
+                   if t.name.startswith(prefix))
+    if not names:
+        raise ValueError(f"no table starts with {prefix!r}")
+    parts = [spark.table(f"{database}.{n}" if database else n)
+             .withColumn("suffix", F.lit(n[len(prefix):])) for n in names]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out

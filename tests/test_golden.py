@@ -143,3 +143,29 @@ def test_statistics_from_another_run(spark, examples, scratch):
                                  transform_root=stats_root).first()
     assert same["latitude"] == pytest.approx(-4.0)
     assert other["latitude"] == pytest.approx(-4.0 - 100 / 5.0)
+
+
+def test_scaled_analysis_data_has_zero_mean_and_unit_variance(spark, sf01, scratch):
+    from seqforge import jobs
+    from seqforge.operators.scaling import apply_zscore
+    exs = jobs.build_examples(spark, sf01)
+    config = preprocess.RunConfig(output_root=scratch)
+    fitted = preprocess.fit_transforms(exs, config).collect()
+    stats = {r["field"]: (r["mean"], r["variance"]) for r in fitted}
+    analysis = exs.where(F.col("mode").contains("analysis"))
+    scaled = apply_zscore(analysis, stats, ["latitude", "longitude"], ["duration", "temperature"],
+                          store_float=False).withColumn("mode", F.lit("analysis"))
+    again = {r["field"]: r for r in preprocess.fit_transforms(scaled, config).collect()}
+    for field, (_mean, variance) in stats.items():
+        assert again[field]["mean"] == pytest.approx(0.0, abs=1e-9)
+        assert again[field]["variance"] == pytest.approx(1.0 if variance else 0.0, abs=1e-9)
+
+
+def test_sharded_catalog_tables(spark):
+    # Made-up yearly tables registered as temporary views, plus a decoy.
+    for year, n in ((2010, 2), (2011, 3)):
+        spark.range(n).selectExpr(f"{year} AS year", "id").createOrReplaceTempView(f"obs_{year}")
+    spark.range(1).selectExpr("0 AS year", "id").createOrReplaceTempView("obs_201x_old")
+    from seqforge.sources.sharded import filter_shard_range, scan_sharded_tables
+    rows = filter_shard_range(scan_sharded_tables(spark, "obs_201"), 0, 9).collect()
+    assert sorted((r["year"], r["suffix"]) for r in rows) == [(2010, "0")] * 2 + [(2011, "1")] * 3
