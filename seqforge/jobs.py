@@ -300,7 +300,7 @@ def count_examples(spark: SparkSession, folder: str) -> DataFrame:
     run, config = _write_run(spark, folder)
     parts = [batch_plan.count_examples(
         batch_plan.load_batches(spark, config.output_root, m, EPOCHS, SEED, WEATHER_SCHEMA,
-                                BATCH_SIZE), m, BATCH_SIZE)
+                                BATCH_SIZE), m, range(EPOCHS), BATCH_SIZE)
         for m in ("training", "validation", "testing")]
     out = parts[0]
     for p in parts[1:]:

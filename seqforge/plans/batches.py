@@ -98,14 +98,23 @@ def load_batches(spark: SparkSession, root: str, mode: str, epoch_count: int, se
                           *[f"{n}_length" for n in seq_fields])
 
 
-def count_examples(batches: DataFrame, mode: str, batch_size: int = 128) -> DataFrame:
-    """Examples, batches and whether the last batch is short, per epoch."""
+def count_examples(batches: DataFrame, mode: str, epoch_ids: Sequence[int],
+                   batch_size: int = 128) -> DataFrame:
+    """Examples, batches and whether the last batch is short, for every epoch.
+
+    Every requested epoch gets a row; an empty mode reports 0 examples and 0
+    batches.
+    """
     per = (batches.groupBy("epoch", "batch_id").agg(F.count(F.lit(1)).alias("_rows"))
            .groupBy("epoch")
            .agg(F.sum("_rows").alias("examples"), F.count(F.lit(1)).alias("batches"),
                 F.min("_rows").alias("_smallest")))
-    return per.select(F.lit(mode).alias("mode"), "epoch", "examples", "batches",
-                      (F.col("_smallest") < batch_size).alias("short_batch"))
+    wanted = batches.sparkSession.createDataFrame([(int(e),) for e in epoch_ids], "epoch bigint")
+    out = wanted.join(per, "epoch", "left")
+    return out.select(F.lit(mode).alias("mode"), "epoch",
+                      F.coalesce(F.col("examples"), F.lit(0)).cast("bigint").alias("examples"),
+                      F.coalesce(F.col("batches"), F.lit(0)).cast("bigint").alias("batches"),
+                      F.coalesce(F.col("_smallest") < batch_size, F.lit(False)).alias("short_batch"))
 
 
 def padding_waste(batches: DataFrame, field: str = "temperature") -> DataFrame:
