@@ -121,15 +121,14 @@ def persistence_baseline(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag every reading; accepted and quarantined rows are written as one
-    table partitioned by status, and read back."""
+    """Flag every reading, write the curated and quarantine tables, and read both back."""
+    from seqforge.plans import publish
     checked = cleaning.validate_readings(tables.readings(spark, folder),
                                          tables.stations(spark, folder),
                                          tables.element_codes(spark, folder))
     out = workspace(spark, "validated")
-    status = F.when(F.col("problem").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
-    checked.withColumn("status", status).write.partitionBy("status").parquet(out)
-    return spark.read.parquet(out).drop("status")
+    curated, quarantine = publish.split_by_problem(checked, out)
+    return spark.read.parquet(curated).unionByName(spark.read.parquet(quarantine))
 
 
 def merge_sources(spark: SparkSession, folder: str) -> DataFrame:

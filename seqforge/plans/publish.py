@@ -108,3 +108,24 @@ def read_published(spark: SparkSession, root: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(*paths)
+
+
+def split_by_problem(checked: DataFrame, root: str, problem: str = "problem") -> tuple[str, str]:
+    """Write validated rows as ``<root>/curated`` and ``<root>/quarantine`` in one pass.
+
+    Rows are written once, partitioned by whether ``problem`` is set; the two
+    partition folders are then published under the table names.  Returns the
+    two table paths.
+    """
+    staged = f"{root}/_staged"
+    status = F.when(F.col(problem).isNull(), F.lit("curated")).otherwise(F.lit("quarantine"))
+    checked.withColumn("_status", status).write.partitionBy("_status").parquet(staged)
+    fs, _ = runs.split_uri(root)
+    for name in ("curated", "quarantine"):
+        src = f"{staged}/_status={name}"
+        dst = f"{root}/{name}"
+        if runs.exists(src):
+            fs.move(runs.split_uri(src)[1], runs.split_uri(dst)[1])
+        else:
+            checked.where(F.lit(False)).write.parquet(dst)
+    return f"{root}/curated", f"{root}/quarantine"

@@ -52,9 +52,16 @@ def test_stopped_publish_leaves_previous_table(spark, scratch):
     assert _sorted(publish.read_published(spark, scratch)) == _sorted(df)
 
 
-def test_validated_feed_is_split_into_tables(spark, sf01):
+def test_validated_feed_is_split_into_tables(spark, sf01, scratch):
     from seqforge import jobs
+    from seqforge.operators import cleaning
+    from seqforge.sources import tables
     out = jobs.validate_readings(spark, sf01)
     total = spark.read.parquet(os.path.join(sf01, "readings.parquet")).count()
     assert out.count() == total
-    assert out.where(F.col("problem").isNotNull()).count() > 0
+    checked = cleaning.validate_readings(tables.readings(spark, sf01), tables.stations(spark, sf01),
+                                         tables.element_codes(spark, sf01))
+    curated, quarantine = publish.split_by_problem(checked, scratch)
+    assert spark.read.parquet(curated).where(F.col("problem").isNotNull()).count() == 0
+    bad = spark.read.parquet(quarantine)
+    assert bad.where(F.col("problem").isNull()).count() == 0 and bad.count() > 0
