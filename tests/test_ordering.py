@@ -14,7 +14,9 @@ from seqforge.plans import batches
 
 @pytest.fixture(scope="module")
 def examples(spark, sf01):
-    return jobs.build_examples(spark, sf01).cache()
+    cached = jobs.build_examples(spark, sf01).cache()
+    yield cached
+    cached.unpersist()
 
 
 def _rows(df, cols):

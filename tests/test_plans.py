@@ -16,9 +16,10 @@ def _plan(df) -> str:
 
 
 def test_builder_shuffles_once_and_pushes_filters(spark, sf01):
+    spark.catalog.clearCache()
     df = jobs.build_examples(spark, sf01)
     plan = _plan(df)
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1, plan
     formatted = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "EqualTo(element,TMAX)" in formatted and "IsNull(qflag)" in formatted
