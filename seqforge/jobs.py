@@ -62,31 +62,37 @@ def window_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Split label (training, validation, testing) of every station-year with readings."""
     _setup(spark)
     return ex.assign_splits(tables.readings(spark, folder))
 
 
 def station_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Stable FarmHash bucket 0-99 of every station id."""
     _setup(spark)
     return ex.station_buckets(tables.stations(spark, folder))
 
 
 def gap_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps between successive selected summer readings per station-year."""
     return ex.gap_profile(_examples(spark, folder))
 
 
 def build_event_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The example builder over user events: ordered type and value sequences per user-day."""
     _setup(spark)
     return ex.build_event_sequences(tables.events(spark, folder))
 
 
 def fit_event_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled z-score statistics of event gaps and values over the analysis days."""
     seqs = build_event_sequences(spark, folder)
     stats = scaling.fit_zscore(seqs, ["analysis"], [], ["gaps", "values"])
     return _require_rows(stats, "the event analysis set is empty")
 
 
 def split_leakage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations with examples in both the training set and a held-out set."""
     exs = _examples(spark, folder)
     mode = F.col("mode")
     per = (exs.groupBy("id")
@@ -101,19 +107,23 @@ def split_leakage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stats_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, how the analysis examples shift the fitted scaling statistics."""
     return scaling.stats_drift(_examples(spark, folder), ["latitude", "longitude"],
                                ["duration", "temperature"])
 
 
 def sample_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Reproducible 10% sample of the examples, the same under any partitioning."""
     return ordering.sample_examples(_examples(spark, folder), 0.1, SEED)
 
 
 def project_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Examples cast to the declared float32 schema, keys kept."""
     return _project_schema(_examples(spark, folder), WEATHER_SCHEMA)
 
 
 def persistence_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of predicting each reading by the previous one, per mode."""
     from seqforge.operators import learning
     return learning.persistence_baseline(_examples(spark, folder))
 
@@ -132,110 +142,135 @@ def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """One current reading per exact station, day and element, with copy counts."""
     return cleaning.merge_sources(tables.readings(spark, folder))
 
 
 def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged readings with the winning late corrections upserted."""
     merged = cleaning.merge_sources(tables.readings(spark, folder))
     return cleaning.apply_corrections(merged, tables.corrections(spark, folder))
 
 
 def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What the corrections did to every corrected key."""
     merged = cleaning.merge_sources(tables.readings(spark, folder))
     return cleaning.correction_audit(merged, tables.corrections(spark, folder))
 
 
 def orphan_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed ids missing from the station list, and whether tidying fixes them."""
     return cleaning.orphan_readings(tables.readings(spark, folder), tables.stations(spark, folder))
 
 
 # ---------------------------------------------------------------- climate
 
 def late_readings_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery delay per station-year: late share, maximum and exact median."""
     return climate.late_readings_report(tables.readings(spark, folder))
 
 
 def flag_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, stations and missing values per element and flag combination."""
     return climate.flag_summary(tables.readings(spark, folder))
 
 
 def yearly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading counts at station-year, station, country and overall level."""
     return climate.yearly_rollup(tables.readings(spark, folder))
 
 
 def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each year with a good reading, per station and element."""
     return climate.station_year_coverage(_good(spark, folder))
 
 
 def pivot_station_days(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per station-day with tmax, tmin and prcp."""
     return climate.pivot_station_days(_good(spark, folder, ["TMAX", "TMIN", "PRCP"]),
                                       tables.element_codes(spark, folder))
 
 
 def monthly_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly climate summary per station and element in natural units."""
     return climate.monthly_summaries(_good(spark, folder), tables.element_codes(spark, folder))
 
 
 def daily_climatology(spark: SparkSession, folder: str) -> DataFrame:
+    """Normal TMAX per station and calendar day over 1991-2020."""
     return climate.daily_climatology(_good(spark, folder, ["TMAX"]))
 
 
 def tmax_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Good TMAX readings scored against their station-month normal."""
     return climate.tmax_anomalies(_good(spark, folder, ["TMAX"]))
 
 
 def heat_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of three or more days with TMAX of 30 degC or more."""
     return climate.heat_spells(_good(spark, folder, ["TMAX"]))
 
 
 def dry_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest run of zero-precipitation days per station-year."""
     return climate.dry_spells(_good(spark, folder, ["PRCP"]))
 
 
 def tmax_below_tmin(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-days whose good TMAX is below the good TMIN."""
     return climate.tmax_below_tmin(_good(spark, folder, ["TMAX", "TMIN"]))
 
 
 def hottest_station_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten station-years per year by mean summer TMAX."""
     return climate.hottest_station_years(_good(spark, folder, ["TMAX"]),
                                          tables.stations(spark, folder))
 
 
 def grid_cell_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-year summer TMAX means averaged on a five-degree grid."""
     return climate.grid_cell_means(_good(spark, folder, ["TMAX"]), tables.stations(spark, folder))
 
 
 def element_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Years, days and rows per station and element, with coordinates."""
     return climate.element_inventory(tables.readings(spark, folder), tables.stations(spark, folder))
 
 
 def station_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact TMAX percentiles per station and calendar month."""
     return climate.station_percentiles(_good(spark, folder, ["TMAX"]))
 
 
 def approx_station_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounded-memory TMAX percentile estimates per station and month."""
     return sketches.approx_station_percentiles(_good(spark, folder, ["TMAX"]))
 
 
 def approx_stations_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stations per reading date from a distinct-count sketch."""
     return sketches.approx_stations_per_day(tables.readings(spark, folder))
 
 
 def heavy_hitter_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Station ids owning an outsized share of the feed, from a frequent-items sketch."""
     return sketches.heavy_hitter_stations(tables.readings(spark, folder))
 
 
 # ---------------------------------------------------------------- run listing
 
 def resolve_latest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest committed run per experiment root in a store listing."""
     return run_listing.resolve_latest_run(tables.run_objects(spark, folder))
 
 
 def run_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Completeness, shards, size and time span of every run directory in a listing."""
     return run_listing.run_inventory(tables.run_objects(spark, folder))
 
 
 def stale_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Unfinished runs older than their root's newest finished run."""
     return run_listing.stale_runs(tables.run_objects(spark, folder))
 
 
@@ -285,17 +320,20 @@ def apply_saved_transform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_run_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows of a freshly written run, with shard name and row position."""
     run, _ = _write_run(spark, folder)
     return batch_plan.read_run_mode(spark, run, "training")
 
 
 def load_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded, zero-padded training batches of 128 over two epochs from the newest run."""
     run, config = _write_run(spark, folder)
     return batch_plan.load_batches(spark, config.output_root, "training", EPOCHS, SEED,
                                    WEATHER_SCHEMA, BATCH_SIZE)
 
 
 def count_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Examples and batches delivered per mode and epoch by the batch reader."""
     run, config = _write_run(spark, folder)
     parts = [batch_plan.count_examples(
         batch_plan.load_batches(spark, config.output_root, m, EPOCHS, SEED, WEATHER_SCHEMA,
@@ -308,25 +346,30 @@ def count_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sparsify_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Padded batch sequences in sparse form, padding dropped by true length."""
     return batch_plan.sparsify_sequences(load_batches(spark, folder))
 
 
 def shard_read_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-epoch read order of a run's training shards, interleaved over open shards."""
     run, _ = _write_run(spark, folder)
     stored = batch_plan.read_run_mode(spark, run, "training")
     return ordering.shard_read_order(stored, EPOCHS, SEED, cycle_length=100, block_length=1)
 
 
 def buffered_shuffle(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard read order shuffled within blocks of 512 rows."""
     return ordering.buffered_shuffle(shard_read_order(spark, folder), 512, SEED)
 
 
 def assemble_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Scalar fields of scaled training rows as a context vector."""
     run, _ = _write_run(spark, folder)
     return _assemble_context(batch_plan.read_run_mode(spark, run, "training"), WEATHER_SCHEMA)
 
 
 def assemble_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequence fields of scaled training rows as a time-by-feature matrix."""
     run, _ = _write_run(spark, folder)
     return _assemble_sequence(batch_plan.read_run_mode(spark, run, "training"), WEATHER_SCHEMA)
 
@@ -334,16 +377,19 @@ def assemble_sequence(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- ordering
 
 def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Training examples spread over 16 seeded shards with positions."""
     training = prep.mode_rows(_examples(spark, folder), "training")
     return ordering.shuffle_rows(training, SHARDS, SEED).select("id", "date", "shard", "position")
 
 
 def repeat_epochs(spark: SparkSession, folder: str) -> DataFrame:
+    """Training examples replayed for three epochs, each a seeded permutation."""
     training = prep.mode_rows(_examples(spark, folder), "training")
     return ordering.repeat_epochs(training, start=0, count=3, seed=SEED)
 
 
 def padded_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Training examples in key order cut into zero-padded batches of 128."""
     training = (prep.mode_rows(_examples(spark, folder), "training").drop("mode")
                 .withColumn("duration", F.col("duration").cast("array<double>")))
     batched = ordering.batch_examples(training, BATCH_SIZE)
@@ -352,6 +398,7 @@ def padded_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def padding_waste(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each padded training batch that is padding."""
     return batch_plan.padding_waste(padded_batches(spark, folder))
 
 
@@ -396,16 +443,19 @@ def import_tfrecord(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- neighbours and models
 
 def nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's five nearest other stations by great-circle distance."""
     from seqforge.operators import spatial
     return spatial.nearest_stations(tables.stations(spark, folder))
 
 
 def station_neighbor_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of stations linked by chains of neighbours within 25 km."""
     from seqforge.operators import spatial
     return spatial.station_neighbor_components(tables.stations(spark, folder))
 
 
 def neighbor_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates for missing daily TMAX from nearby stations' same-day anomalies."""
     from seqforge.operators import spatial
     stations = tables.stations(spark, folder)
     return spatial.neighbor_gap_fill(_good(spark, folder, ["TMAX"]),
@@ -413,16 +463,19 @@ def neighbor_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_station_climate(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations clustered by their mean annual TMAX cycle into eight groups."""
     from seqforge.operators import learning
     return learning.kmeans(learning.monthly_profiles(_good(spark, folder, ["TMAX"])), k=8)
 
 
 def predict_next_tmax(spark: SparkSession, folder: str) -> DataFrame:
+    """A linear model of the next summer TMAX, trained on training examples."""
     from seqforge.operators import learning
     return learning.predict_next_tmax(_examples(spark, folder))
 
 
 def qflag_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that quality control flags each recent TMAX or TMIN reading."""
     from seqforge.operators import learning
     return learning.qflag_classifier(cleaning.merge_sources(tables.readings(spark, folder)))
 
