@@ -21,6 +21,7 @@ KINDS: dict[str, DataType] = {"float32": FloatType(), "int64": LongType(), "stri
 
 @dataclass(frozen=True)
 class Field:
+    """A declared field: name, kind, whether it is a sequence, optional transform."""
     name: str
     kind: str
     sequential: bool = False
@@ -46,6 +47,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Schema:
+    """An ordered set of declared fields."""
     fields: tuple[Field, ...]
 
     @staticmethod

@@ -26,6 +26,7 @@ from seqforge.plans.preprocess import load_statistics, read_statistics
 from seqforge.sources import runs
 
 def mode_info(run: str, mode: str) -> dict:
+    """Transform, scaling flag and stored schema of one mode of a run."""
     return json.loads(runs.read_text(f"{run}/{mode}/mode.json"))
 
 

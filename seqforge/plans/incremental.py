@@ -56,11 +56,13 @@ def _before(ts: datetime.datetime) -> Column:
 
 
 def recorded_cutoff(store: str) -> datetime.datetime | None:
+    """The delivery cutoff the store covers, or None before the first build."""
     record = _progress(store)
     return datetime.datetime.fromisoformat(record["cutoff"]) if record else None
 
 
 def read_examples(spark: SparkSession, store: str) -> DataFrame:
+    """The examples snapshot currently named by the store's progress record."""
     record = _progress(store)
     if record is None:
         raise FileNotFoundError(f"no examples stored under {store}")

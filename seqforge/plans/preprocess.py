@@ -44,6 +44,7 @@ class Mode:
 
 @dataclass(frozen=True)
 class RunConfig:
+    """One preprocessing run: output root, field schema, modes, shard count and seed."""
     output_root: str
     schema: Schema = WEATHER_SCHEMA
     modes: tuple[Mode, ...] = (
@@ -135,6 +136,7 @@ def write_statistics_rows(rows: list, path: str, scaled_schema: dict) -> None:
 
 
 def read_statistics(spark: SparkSession, path: str) -> DataFrame:
+    """The statistics table saved under a transform folder."""
     return spark.read.parquet(f"{path}/statistics")
 
 

@@ -24,6 +24,7 @@ RUN_NAME_PATTERN = re.compile(r"^\d{4}-\d{2}-\d{2}-\d{2}-\d{2}-\d{2}$")
 
 
 def split_uri(uri: str) -> tuple[pafs.FileSystem, str]:
+    """File system and path for a local path, a ``file:`` URI or a remote URI."""
     if uri.startswith("file:"):
         path = uri[len("file:"):]
         while path.startswith("//"):

@@ -223,6 +223,7 @@ class TFRecordSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Make the TFRecord format available to ``spark.read`` and ``df.write``."""
     spark.dataSource.register(TFRecordSource)
 
 

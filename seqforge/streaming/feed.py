@@ -153,6 +153,7 @@ def load_counts(spark: SparkSession, feed: DataFrame, partials: str, checkpoint:
 
 
 def read_load_counts(spark: SparkSession, partials: str) -> DataFrame:
+    """Totals per delivery day and element from the per-batch partial counts."""
     per_station = (spark.read.parquet(partials).groupBy("load_day", "element", "id")
                    .agg(F.sum("rows").alias("rows"), F.sum("late").alias("late")))
     return (per_station.groupBy("load_day", "element")
