@@ -88,12 +88,19 @@ def ship_package(spark: SparkSession) -> None:
                     arc = os.path.relpath(full, os.path.dirname(pkg_dir))
                     zf.write(full, arc)
     # Staged in the shared workspace, from where Spark copies it to executors.
+    # When Python cannot write there (no client for that file system), the
+    # driver's own staging folder serves, as addPyFile ships it either way.
     from seqforge.sources import runs
-    target = f"{workspace(spark, 'pyfiles')}/seqforge.zip"
-    runs.make_dirs(target.rsplit("/", 1)[0])
-    fs, path = runs.split_uri(target)
-    with fs.open_output_stream(path) as out:
-        out.write(buf.getvalue())
+    try:
+        target = f"{workspace(spark, 'pyfiles')}/seqforge.zip"
+        runs.make_dirs(target.rsplit("/", 1)[0])
+        fs, path = runs.split_uri(target)
+        with fs.open_output_stream(path) as out:
+            out.write(buf.getvalue())
+    except (OSError, ValueError, ImportError):
+        target = os.path.join(tempfile.mkdtemp(prefix="seqforge-pyfiles-"), "seqforge.zip")
+        with open(target, "wb") as fh:
+            fh.write(buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(key)
 
