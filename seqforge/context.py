@@ -36,15 +36,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="seqforge-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if context is not None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def workspace(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
@@ -74,8 +84,8 @@ def local_path(path: str) -> str:
 
 def ship_package(spark: SparkSession) -> None:
     """Add this package to the Python path of every executor, once per context."""
-    sc = spark.sparkContext
-    key = id(sc._jsc)
+    sc = _context(spark)
+    key = id(sc._jsc) if sc is not None else id(spark)
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
@@ -101,7 +111,10 @@ def ship_package(spark: SparkSession) -> None:
         target = os.path.join(tempfile.mkdtemp(prefix="seqforge-pyfiles-"), "seqforge.zip")
         with open(target, "wb") as fh:
             fh.write(buf.getvalue())
-    sc.addPyFile(target)
+    if sc is not None:
+        sc.addPyFile(target)
+    else:
+        spark.addArtifacts(target, pyfile=True)
     _SHIPPED.add(key)
 
 
