@@ -31,7 +31,7 @@ def usable(value: Column | None = None) -> Column:
     return v.isNotNull() & (v != F.lit(MISSING_VALUE))
 
 
-def _latest_delivery_order() -> Column:
+def latest_delivery_order() -> Column:
     """Struct whose minimum is the current delivery of a key.
 
     Latest ``loaded_at`` first, then the smaller ``sflag`` with nulls last,
@@ -53,7 +53,7 @@ def _latest_delivery_order() -> Column:
 def current_readings(rows: DataFrame, count_name: str = "copies") -> DataFrame:
     """One current row per exact key among the given (already usable) rows."""
     chosen = (rows.groupBy(*KEY)
-              .agg(F.min(_latest_delivery_order()).alias("_pick"),
+              .agg(F.min(latest_delivery_order()).alias("_pick"),
                    F.count(F.lit(1)).alias(count_name)))
     return chosen.select(*KEY, "_pick.value", "_pick.mflag", "_pick.qflag", "_pick.sflag",
                          "_pick.obs_time", "_pick.loaded_at", count_name)

@@ -132,7 +132,7 @@ def compact(spark: SparkSession, curated: str) -> str:
 def merge_changes(log: DataFrame) -> DataFrame:
     """Reduce per-key partial results: latest delivery wins, copies add up."""
     reduced = (log.groupBy(*cleaning.KEY)
-               .agg(F.min(cleaning._latest_delivery_order()).alias("_pick"),
+               .agg(F.min(cleaning.latest_delivery_order()).alias("_pick"),
                     F.sum("copies").alias("copies")))
     return reduced.select(*cleaning.KEY, "_pick.value", "_pick.mflag", "_pick.qflag",
                           "_pick.sflag", "_pick.obs_time", "_pick.loaded_at", "copies")
