@@ -147,9 +147,16 @@ def merge_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged readings with the winning late corrections upserted."""
+    """Merged readings with the winning late corrections upserted.
+
+    The corrections are merged into a curated table published by year, so
+    only years holding corrected keys are rewritten; the table is read back.
+    """
+    from seqforge.plans import publish
     merged = cleaning.merge_sources(tables.readings(spark, folder))
-    return cleaning.apply_corrections(merged, tables.corrections(spark, folder))
+    root = workspace(spark, "curated")
+    publish.merge_corrections(spark, root, merged, tables.corrections(spark, folder))
+    return publish.read_published(spark, root).drop("year")
 
 
 def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -485,7 +492,9 @@ def qflag_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def publish_yearly_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish corrected readings by year (only changed years rewritten) and read them back."""
     from seqforge.plans import publish
-    content = apply_corrections(spark, folder).withColumn("year", F.year("date"))
+    merged = cleaning.merge_sources(tables.readings(spark, folder))
+    content = cleaning.apply_corrections(merged, tables.corrections(spark, folder)) \
+        .withColumn("year", F.year("date"))
     root = workspace(spark, "published")
     publish.publish_by_year(spark, content, root)
     return publish.read_published(spark, root, content.schema)

@@ -129,3 +129,21 @@ def split_by_problem(checked: DataFrame, root: str, problem: str = "problem") ->
         else:
             checked.where(F.lit(False)).write.parquet(dst)
     return f"{root}/curated", f"{root}/quarantine"
+
+
+def merge_corrections(spark: SparkSession, root: str, merged: DataFrame,
+                      corrections: DataFrame) -> dict:
+    """Merge corrections into the curated table under ``root``, year by year.
+
+    When the table does not exist yet it is first published from the merged
+    readings as they are (nothing corrected).  The corrected content is then
+    published, which rewrites only the years whose rows changed; every other
+    year keeps its files.  Returns the manifest in force afterwards.
+    """
+    from seqforge.operators.cleaning import apply_corrections
+
+    if not current_manifest(root)["years"]:
+        untouched = apply_corrections(merged, corrections.where(F.lit(False)))
+        publish_by_year(spark, untouched.withColumn("year", F.year("date")), root)
+    corrected = apply_corrections(merged, corrections)
+    return publish_by_year(spark, corrected.withColumn("year", F.year("date")), root)

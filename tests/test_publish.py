@@ -65,3 +65,22 @@ def test_validated_feed_is_split_into_tables(spark, sf01, scratch):
     assert spark.read.parquet(curated).where(F.col("problem").isNotNull()).count() == 0
     bad = spark.read.parquet(quarantine)
     assert bad.where(F.col("problem").isNull()).count() == 0 and bad.count() > 0
+
+
+def test_corrections_rewrite_only_corrected_years(spark, scratch):
+    # Made-up merged readings over two years and one correction in 2011.
+    base = spark.createDataFrame(
+        [("A", D(2010, 1, 1), "TMAX", 10, None, None, "S", None, datetime.datetime(2012, 1, 1), 1),
+         ("A", D(2011, 1, 1), "TMAX", 20, None, None, "S", None, datetime.datetime(2012, 1, 1), 1)],
+        "id string, date date, element string, value bigint, mflag string, qflag string, "
+        "sflag string, obs_time string, loaded_at timestamp, copies bigint")
+    fixes = spark.createDataFrame(
+        [("A", D(2011, 1, 1), "TMAX", 25, None, datetime.datetime(2013, 1, 1), "re-read")],
+        "id string, date date, element string, value bigint, qflag string, corrected_at timestamp, "
+        "reason string")
+    first = publish.merge_corrections(spark, scratch, base, fixes.where(F.lit(False)))
+    second = publish.merge_corrections(spark, scratch, base, fixes)
+    assert second["years"]["2010"] == first["years"]["2010"]
+    assert second["years"]["2011"]["path"] != first["years"]["2011"]["path"]
+    rows = {r["date"].year: (r["value"], r["corrected"]) for r in publish.read_published(spark, scratch).collect()}
+    assert rows == {2010: (10, False), 2011: (25, True)}
