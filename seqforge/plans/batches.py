@@ -31,10 +31,20 @@ def mode_info(run: str, mode: str) -> dict:
 
 
 def read_run_mode(spark: SparkSession, run: str, mode: str) -> DataFrame:
-    """All stored rows of one mode, typed by the saved schema, with shard and position."""
+    """All stored rows of one mode, typed by the saved schema, with shard and position.
+
+    Parquet shards give the file name and row index from the file metadata;
+    TFRecord shards are decoded by the saved schema (strings as bytes, dates
+    as day numbers, numbers as float or int64 lists) and cast back.
+    """
     info = mode_info(run, mode)
     schema = StructType.fromJson(info["schema"])
-    df = spark.read.schema(schema).parquet(runs.mode_examples(run, mode))
+    path = runs.mode_examples(run, mode)
+    if info.get("format") == "tfrecord":
+        from seqforge.sources import tfrecord
+        raw = tfrecord.read_records(spark, path, tfrecord.features_for(schema))
+        return raw.select("shard", "position", *tfrecord.restore_types(schema))
+    df = spark.read.schema(schema).parquet(path)
     return df.select(F.col("_metadata.file_name").alias("shard"),
                      F.col("_metadata.row_index").alias("position"),
                      *schema.fieldNames())

@@ -57,6 +57,7 @@ class RunConfig:
     seed: int = 0
     keys: tuple[str, ...] = KEYS
     substring_match: bool = False
+    format: str = "parquet"
 
     @property
     def analysis_modes(self) -> list[str]:
@@ -80,6 +81,8 @@ class RunConfig:
                 raise ValueError(f"field {f.name!r} has unknown transform {f.transform!r}")
         if self.shards < 1:
             raise ValueError("shard count must be positive")
+        if self.format not in ("parquet", "tfrecord"):
+            raise ValueError(f"unknown storage format {self.format!r}")
 
 
 def _z_fields(schema: Schema) -> tuple[list[str], list[str]]:
@@ -173,10 +176,16 @@ def preprocess_run(spark: SparkSession, examples: DataFrame, config: RunConfig,
             out = (placed.repartitionById(config.shards, F.col("shard"))
                    .sortWithinPartitions("position")
                    .drop("shard", "position"))
-        out.write.mode("errorifexists").parquet(runs.mode_examples(run, mode.name))
+        target = runs.mode_examples(run, mode.name)
+        if config.format == "tfrecord":
+            from seqforge.sources import tfrecord
+            tfrecord.write_records(out, target)
+        else:
+            out.write.mode("errorifexists").parquet(target)
         runs.write_text(f"{run}/{mode.name}/mode.json", json.dumps({
             "transform": mode.transform,
             "scaled": mode.transform != IDENTITY,
+            "format": config.format,
             "schema": out.schema.jsonValue(),
         }))
     runs.commit(run)

@@ -243,3 +243,30 @@ def read_records(spark: SparkSession, path: str, features: list[Feature] | None
     if features:
         reader = reader.option("features", features_option(features))
     return reader.load()
+
+
+def features_for(schema: StructType) -> list[Feature]:
+    """Declared Example features for the columns of a Spark schema."""
+    out = []
+    for f in schema.fields:
+        kind, sequence = _encoding(f.dataType)
+        out.append(Feature(f.name, kind, sequence))
+    return out
+
+
+def restore_types(schema: StructType) -> list:
+    """Columns that turn decoded features back into the schema's types."""
+    from pyspark.sql import functions as F
+
+    cols = []
+    for f in schema.fields:
+        col = F.col(f.name)
+        inner = f.dataType.elementType if isinstance(f.dataType, ArrayType) else f.dataType
+        if isinstance(inner, DateType):
+            col = (F.transform(col, lambda d: F.date_from_unix_date(d.cast("int")))
+                   if isinstance(f.dataType, ArrayType) else F.date_from_unix_date(col.cast("int")))
+        elif isinstance(inner, StringType):
+            col = (F.transform(col, lambda b: b.cast("string"))
+                   if isinstance(f.dataType, ArrayType) else col.cast("string"))
+        cols.append(col.cast(f.dataType).alias(f.name))
+    return cols

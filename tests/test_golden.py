@@ -169,3 +169,20 @@ def test_sharded_catalog_tables(spark):
     from seqforge.sources.sharded import filter_shard_range, scan_sharded_tables
     rows = filter_shard_range(scan_sharded_tables(spark, "obs_201"), 0, 9).collect()
     assert sorted((r["year"], r["suffix"]) for r in rows) == [(2010, "0")] * 2 + [(2011, "1")] * 3
+
+
+def test_runs_in_record_format(spark, examples, scratch):
+    parquet_root, record_root = f"{scratch}/parquet", f"{scratch}/records"
+    preprocess.preprocess_run(spark, examples, preprocess.RunConfig(output_root=parquet_root), clock=_clock)
+    run = preprocess.preprocess_run(spark, examples,
+                                    preprocess.RunConfig(output_root=record_root, format="tfrecord"),
+                                    clock=_clock)
+    import os
+    assert sorted(os.listdir(f"{run}/validation/examples"))[0].startswith("part-00000-of-")
+    for mode in ("training", "validation", "testing"):
+        a = batches.read_run_mode(spark, runs.latest_committed_run(parquet_root), mode).drop("shard", "position")
+        b = batches.read_run_mode(spark, run, mode).drop("shard", "position")
+        assert a.schema == b.schema
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    loaded = batches.load_batches(spark, record_root, "testing", 1, 3, preprocess.RunConfig("x").schema).first()
+    assert loaded["longitude"] == pytest.approx(10.0)
