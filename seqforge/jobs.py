@@ -152,8 +152,9 @@ def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
     The corrections are merged into a curated table published by year, so
     only years holding corrected keys are rewritten; the table is read back.
     """
+    from seqforge.context import materialize
     from seqforge.plans import publish
-    merged = cleaning.merge_sources(tables.readings(spark, folder))
+    merged = materialize(cleaning.merge_sources(tables.readings(spark, folder)), "merged")
     root = workspace(spark, "curated")
     publish.merge_corrections(spark, root, merged, tables.corrections(spark, folder))
     return publish.read_published(spark, root).drop("year")
