@@ -22,3 +22,18 @@ def test_lower_median_matches_sorting(spark):
     for g in {"hot", "even", "one", "neg"}:
         vals = sorted(v for k, v in rows if k == g)
         assert got[g] == vals[(len(vals) - 1) // 2], g
+
+
+def test_refinement_path_matches_direct_ranking(spark, monkeypatch):
+    from seqforge.operators import climate
+    rng = random.Random(5)
+    # Made-up values; a threshold of 0 forces every refinement level.
+    rows = [("g", rng.randrange(0, 5 * 86_400_000_000)) for _ in range(999)]
+    rows += [("h", 3), ("h", 3), ("h", 1)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    direct = {r["g"]: r["v"] for r in lower_median(df, ["g"], "v").collect()}
+    monkeypatch.setattr(climate, "RANK_DIRECTLY_BELOW", 0)
+    refined = {r["g"]: r["v"] for r in climate.lower_median(df, ["g"], "v").collect()}
+    for g in ("g", "h"):
+        vals = sorted(v for k, v in rows if k == g)
+        assert direct[g] == refined[g] == vals[(len(vals) - 1) // 2]
