@@ -186,3 +186,13 @@ def test_runs_in_record_format(spark, examples, scratch):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     loaded = batches.load_batches(spark, record_root, "testing", 1, 3, preprocess.RunConfig("x").schema).first()
     assert loaded["longitude"] == pytest.approx(10.0)
+
+
+def test_newest_committed_run_wins(spark, examples, scratch):
+    config = preprocess.RunConfig(output_root=scratch)
+    older = preprocess.preprocess_run(spark, examples, config, clock=_clock)
+    newer = preprocess.preprocess_run(
+        spark, examples, config,
+        clock=lambda: datetime.datetime(2025, 1, 2, 3, 4, 5, tzinfo=datetime.timezone.utc))
+    assert newer.endswith("/2025-01-02-03-04-05") and older != newer
+    assert runs.latest_committed_run(scratch) == newer
