@@ -11,7 +11,6 @@
 
 from __future__ import annotations
 
-import io
 import os
 import tempfile
 import uuid
@@ -25,26 +24,27 @@ from pyspark.sql import functions as F
 # under a hundred megabytes.
 BROADCAST_MAX_ROWS = 2_000_000
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
+    """The shared checkpoint folder of the session, as a full address.
 
-    The cluster sets ``spark.checkpoint.dir``; when it is unset (a local
-    session in tests or on a laptop) a fresh local folder is created and
-    registered instead.
+    It is read from ``spark.checkpoint.dir``, or from the folder given to
+    ``setCheckpointDir``.  Only when neither is set (a local session on a
+    laptop) is a fresh local folder made and given to the context, once.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="seqforge-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if context is not None:
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+        if context is None:
+            return f"file:{root}"
+        context.setCheckpointDir(f"file:{root}")
+        root = context.getCheckpointDir()
+    return qualified(spark, root).rstrip("/")
 
 
 def _context(spark: SparkSession):
@@ -55,10 +55,32 @@ def _context(spark: SparkSession):
         return None
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """Hadoop file system and path, resolved just as Spark's readers resolve ``path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that Spark and Python read one place."""
+    if _context(spark) is None:
+        return path
+    fs, target = hadoop_path(spark, path)
+    return fs.makeQualified(target).toString()
+
+
 def workspace(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    return f"{root}/seqforge/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new path under the checkpoint root for one job run, not yet existing.
+
+    Results are lazy and may read it until the application ends, so it is
+    removed then.
+    """
+    folder = f"{checkpoint_root(spark)}/seqforge/{purpose}-{uuid.uuid4().hex[:12]}"
+    if _context(spark) is not None:
+        fs, target = hadoop_path(spark, folder)
+        fs.mkdirs(target)
+        fs.deleteOnExit(target)
+    return f"{folder}/data"
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -83,34 +105,22 @@ def local_path(path: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Add this package to the Python path of every executor, once per context."""
+    """Add this package to the Python path of every executor, once per application.
+
+    Spark serves the archive from the driver to executors that join later, too.
+    """
     sc = _context(spark)
-    key = id(sc._jsc) if sc is not None else id(spark)
+    key = sc.applicationId if sc is not None else spark.session_id
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+    target = os.path.join(tempfile.mkdtemp(prefix="seqforge-pyfiles-"), "seqforge.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
-                    arc = os.path.relpath(full, os.path.dirname(pkg_dir))
-                    zf.write(full, arc)
-    # Staged in the shared workspace, from where Spark copies it to executors.
-    # When Python cannot write there (no client for that file system), the
-    # driver's own staging folder serves, as addPyFile ships it either way.
-    from seqforge.sources import runs
-    try:
-        target = f"{workspace(spark, 'pyfiles')}/seqforge.zip"
-        runs.make_dirs(target.rsplit("/", 1)[0])
-        fs, path = runs.split_uri(target)
-        with fs.open_output_stream(path) as out:
-            out.write(buf.getvalue())
-    except (OSError, ValueError, ImportError):
-        target = os.path.join(tempfile.mkdtemp(prefix="seqforge-pyfiles-"), "seqforge.zip")
-        with open(target, "wb") as fh:
-            fh.write(buf.getvalue())
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     if sc is not None:
         sc.addPyFile(target)
     else:
