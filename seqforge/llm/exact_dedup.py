@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqforge.context import workspace
+from seqforge.context import join_dimension, workspace
 from seqforge.llm.places import located
 
 STATE_SETTINGS = {
@@ -94,3 +94,11 @@ def deduplicate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     F.when(alone, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("keep_id"),
                     F.when(alone, F.lit(1)).otherwise(F.col("group_size")).cast("long").alias("group_size"),
                     (alone | (F.col("place") == F.col("keeper.place"))).alias("kept")))
+
+
+def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay, with their columns."""
+    docs, place = located(docs)
+    gone = deduplicate(docs, doc_id, text).where(~F.col("kept")).select("place")
+    rows = docs.select(F.struct("*").alias("doc"), place.alias("place"))
+    return join_dimension(rows, gone, "place", "left_anti", max_rows=500_000).select("doc.*")
