@@ -154,19 +154,20 @@ def neighbor_edges(stations: DataFrame, max_km: float = 25.0) -> DataFrame:
             .select(F.col("id").alias("src"), F.col("neighbor_id").alias("dst")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of every node's component, by label propagation.
 
     Each round lowers every node's label to the smallest label among its
     neighbours and then to the label of its label (pointer jumping), so long
     chains collapse in logarithmically many rounds.  Labels are written to the
-    shared workspace every round to keep the plan short.
+    shared workspace every round to keep the plan short.  It ends when no
+    label changes, which takes at most one round per node.
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both, "component-edges")
     labels = materialize(nodes.select("id", F.col("id").alias("label")), "component-labels")
-    for _ in range(max_rounds):
+    while True:
         incoming = (both.join(labels.withColumnRenamed("id", "src"), "src", "inner")
                     .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("_in")))
         lowered = labels.join(incoming, "id", "left").select(
@@ -181,7 +182,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def station_neighbor_components(stations: DataFrame, max_km: float = 25.0) -> DataFrame:
