@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqforge.context import join_dimension, workspace
+from seqforge.context import join_dimension, materialize, workspace
 from seqforge.llm.places import located
 
 STATE_SETTINGS = {
@@ -23,6 +23,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -58,10 +60,10 @@ def retain(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
         query = (stream.writeStream.format("noop").outputMode("update")
                  .option("checkpointLocation", state_dir).trigger(availableNow=True).start())
         query.awaitTermination()
-    state = spark.read.format("statestore").load(state_dir)
-    value = [F.col("value")[f.name] for f in state.schema["value"].dataType.fields]
-    return state.select(F.col("key.digest").alias("digest"), value[0].alias("keeper"),
-                        value[1].alias("group_size"))
+        state = spark.read.format("statestore").load(state_dir)
+        value = [F.col("value")[f.name] for f in state.schema["value"].dataType.fields]
+        return materialize(state.select(F.col("key.digest").alias("digest"), value[0].alias("keeper"),
+                                        value[1].alias("group_size")), "dedup-retained")
 
 
 def deduplicate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -84,8 +86,8 @@ def deduplicate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     state = retain(spark, folder, state_dir or workspace(spark, "dedup-state"))
     # Equal smallest and largest text prove that all texts of a digest are equal.
     repeated = state.where("group_size > 1").select("digest")
-    differing = (texts.select(digest(F.col("text")).alias("digest"), "text")
-                 .join(repeated, "digest", "left_semi").groupBy("digest")
+    hits = texts.select(digest(F.col("text")).alias("digest"), "text")
+    differing = (join_dimension(hits, repeated, "digest", "left_semi", max_rows=500_000).groupBy("digest")
                  .agg(F.min("text").alias("low"), F.max("text").alias("high"))
                  .where("low != high").select("digest", F.lit(True).alias("differs")))
     alone = F.coalesce(F.col("differs"), F.lit(False))

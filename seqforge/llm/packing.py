@@ -11,45 +11,75 @@ powers of two, which need no padding either; only tails are ever padded.
 
 from __future__ import annotations
 
+import json
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seqforge.context import ship_package
+from seqforge.llm.trie_bpe import byte_letters
 from seqforge.llm.words import WordIds, blocks, words
 
 SMALLEST = 32
 OUTPUT_BYTES = 8_000_000
+WORD_END = "\x01"
 
 PIECE_COLUMNS = [("start", T.LongType()), ("length", T.LongType()), ("ids", T.BinaryType()),
                  ("doc_tokens", T.LongType()), ("sequence_id", T.LongType()), ("offset", T.LongType())]
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that drops white space, encoding each distinct word once."""
+    """Token ids of texts for a lower-case BPE tokenizer with word ends, encoding each distinct word once.
+
+    New words are normalised and split here and merged by their ranks, many at
+    a time; words that hold an added token or the mark of a word's end go through the tokenizer itself.
+    """
 
     def __init__(self, definition: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
+        described = json.loads(definition)
+        suffix = described["model"]["end_of_word_suffix"]
+        if not suffix:
+            raise ValueError("the tokenizer must mark word ends")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.added = [t["content"].encode("utf-8") for t in described["added_tokens"]]
+        self.split = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        letters = byte_letters()
+        ranks = {}
+        for token, i in described["model"]["vocab"].items():
+            end = WORD_END.encode() if token.endswith(suffix) else b""
+            ranks.setdefault(bytes(letters[c] for c in token.removesuffix(suffix)) + end, i)
+        self.border = ranks[b" "]
+        self.merger = tiktoken.Encoding("words", pat_str=rf"[^{WORD_END} ]+{WORD_END}| ", mergeable_ranks=ranks,
+                                        special_tokens={})
         self.ids = WordIds(self._encode_new)
 
     def _encode_new(self, new: set[bytes]) -> dict[bytes, bytes]:
-        new, ids = list(new), {}
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(
-                    [w.decode("utf-8") for w in part], add_special_tokens=False), strict=True):
-                ids[word] = array("I", found.ids).tobytes()
+        odd = [w for w in new if WORD_END.encode() in w or any(t in w for t in self.added)]
+        ids = {w: array("I", self.tokenizer.encode(w.decode("utf-8"), add_special_tokens=False).ids).tobytes()
+               for w in odd}
+        plain = list(new.difference(odd))
+        for i in range(0, len(plain), 5000):
+            part = plain[i:i + 5000]
+            text = unicodedata.normalize("NFC", b" ".join(part).decode("utf-8"))
+            # Letter by letter: the tokenizer knows no final sigma.
+            text = text.lower() if text.isascii() else "".join(map(str.lower, text))
+            found = np.array(self.merger.encode_ordinary(self.split.sub(rf"\g<0>{WORD_END}", text)), "<u4")
+            borders = (4 * np.flatnonzero(found == self.border)).tolist()
+            data = found.tobytes()
+            ids.update((word, data[start:stop]) for word, start, stop in zip(
+                part, [0, *(b + 4 for b in borders)], [*borders, len(data)], strict=True))
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -152,8 +182,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capaci
     ``ids`` (little-endian 32-bit), ``doc_tokens``, ``sequence_id`` and
     ``offset`` (place in the sequence, without gaps).  ``end_id`` ends every
     document, so a null or empty text is one token long.  Rows with equal or
-    null ids are separate documents; other columns are not read.  The tokenizer must split at
-    white space and drop it.  There is no shuffle, and ids of sequences depend
+    null ids are separate documents; other columns are not read.  The tokenizer is a
+    lower-case BPE with word ends that drops white space.  There is no shuffle, and ids of sequences depend
     only on the partition, so a task that runs again gives the same rows.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
