@@ -32,6 +32,7 @@ from seqforge.llm.words import WordIds, blocks, words
 SMALLEST = 32
 OUTPUT_BYTES = 8_000_000
 WORD_END = "\x01"
+OTHER_SPACE = regex.compile(r"[^\S ]+")
 
 PIECE_COLUMNS = [("start", T.LongType()), ("length", T.LongType()), ("ids", T.BinaryType()),
                  ("doc_tokens", T.LongType()), ("sequence_id", T.LongType()), ("offset", T.LongType())]
@@ -75,7 +76,8 @@ class WordTokenizer:
             text = unicodedata.normalize("NFC", b" ".join(part).decode("utf-8"))
             # Letter by letter: the tokenizer knows no final sigma.
             text = text.lower() if text.isascii() else "".join(map(str.lower, text))
-            found = np.array(self.merger.encode_ordinary(self.split.sub(rf"\g<0>{WORD_END}", text)), "<u4")
+            text = OTHER_SPACE.sub("", self.split.sub(rf"\g<0>{WORD_END}", text))
+            found = np.array(self.merger.encode_ordinary(text), "<u4")
             borders = (4 * np.flatnonzero(found == self.border)).tolist()
             data = found.tobytes()
             ids.update((word, data[start:stop]) for word, start, stop in zip(
