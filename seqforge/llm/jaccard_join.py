@@ -193,10 +193,15 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), doc_id: st
              .groupBy("node", "n").agg(F.min("hub").alias("hub"))
              .select(F.col("node").alias("src"), F.col("hub.node").alias("dst"), "n", F.col("hub.n").alias("m")))
     stars = materialize(stars, "ngram-stars")
-    wanted = shared.select("node", "row").distinct()
-    sets = materialize(join_dimension(texts.select("row", "text"), wanted, "row").select("node", "text")
-                       .mapInArrow(partial(_cut, rule=rule), "node long, fragment int, grams binary"), "ngram-sets")
-    links = materialize(_links(stars, sets, rule), "ngram-links")
+    rows_of = shared.select("node", "row").distinct()
+
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        """N-grams by fragment of every node in the pairs."""
+        wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct().join(rows_of, "node")
+        return materialize(join_dimension(texts.select("row", "text"), wanted, "row").select("node", "text").mapInArrow(
+            partial(_cut, rule=rule), "node long, fragment int, grams binary"), "ngram-sets")
+
+    links = materialize(_links(stars, sets_of(stars), rule), "ngram-links")
     members = shared.select(F.col("node").alias("id")).distinct()
     labels = connected_components(members, links)
 
@@ -215,7 +220,8 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), doc_id: st
                 .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"), F.col("a.n").alias("n"),
                         F.col("b.n").alias("m")).distinct())
     compared = stars.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    more = materialize(_links(crossing.join(compared, ["src", "dst"], "left_anti"), sets, rule), "ngram-more-links")
+    crossing = materialize(crossing.join(compared, ["src", "dst"], "left_anti"), "ngram-crossing")
+    more = materialize(_links(crossing, sets_of(crossing), rule), "ngram-more-links")
     if more.limit(1).count():
         labels = connected_components(members, links.unionByName(more))
 

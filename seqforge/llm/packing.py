@@ -64,18 +64,19 @@ class WordTokenizer:
         self.border = ranks[b" "]
         self.merger = tiktoken.Encoding("words", pat_str=rf"[^{WORD_END} ]+{WORD_END}| ", mergeable_ranks=ranks,
                                         special_tokens={})
-        self.ids = WordIds(self._encode_new)
+        self.ids = WordIds(self._encode_new, most=1_000_000)
 
     def _encode_new(self, new: set[bytes]) -> dict[bytes, bytes]:
-        odd = [w for w in new if WORD_END.encode() in w or any(t in w for t in self.added)]
+        marks = [m for m in (WORD_END.encode(), *self.added) if m in b" ".join(new)]
+        odd = [w for w in new if any(m in w for m in marks)] if marks else []
         ids = {w: array("I", self.tokenizer.encode(w.decode("utf-8"), add_special_tokens=False).ids).tobytes()
                for w in odd}
         plain = list(new.difference(odd))
         for i in range(0, len(plain), 5000):
             part = plain[i:i + 5000]
             text = unicodedata.normalize("NFC", b" ".join(part).decode("utf-8"))
-            # Letter by letter: the tokenizer knows no final sigma.
-            text = text.lower() if text.isascii() else "".join(map(str.lower, text))
+            # The tokenizer lowers letter by letter and knows no final sigma.
+            text = "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
             text = OTHER_SPACE.sub("", self.split.sub(rf"\g<0>{WORD_END}", text))
             found = np.array(self.merger.encode_ordinary(text), "<u4")
             borders = (4 * np.flatnonzero(found == self.border)).tolist()
