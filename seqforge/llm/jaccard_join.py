@@ -10,7 +10,8 @@ decision is exact.
 Groups of near copies are never expanded into all pairs.  Equal sets are one
 node from the start.  Every node is first compared with one central node of its
 candidates; afterwards only pairs that are still in different components, and
-that the places of their shared n-gram allow to be similar, are compared.
+that the places of their shared n-gram and small sketches of the sets allow to
+be similar, are compared.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from seqforge.llm.words import blocks, words
 from seqforge.operators.spatial import connected_components
 
 COUNTED_CHARACTERS = 16_000_000
+SKETCH_BITS = 2048
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,16 @@ def ngram_set(text: str, n: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of n-grams falls on each place.
+
+    An n-gram that only one of two sets holds turns one bit, so the sketches
+    differ in at most as many bits as the sets differ in n-grams.
+    """
+    odd = np.bincount((grams % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _frequent(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, texts in blocks(batch.column(0), COUNTED_CHARACTERS):
@@ -90,7 +102,7 @@ def _sign(batches: Iterator[pa.RecordBatch], rule: Similarity, frequent: np.ndar
           schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, texts in blocks(batch.column(2)):
-            nodes, sizes, rare, prefixes = [], [], [], []
+            nodes, sizes, rare, prefixes, sketches = [], [], [], [], []
             for text in texts:
                 grams = ngram_set(text, rule.n)
                 size = len(grams)
@@ -104,10 +116,12 @@ def _sign(batches: Iterator[pa.RecordBatch], rule: Similarity, frequent: np.ndar
                 sizes.append(size)
                 rare.append(int((weight == 0).sum()))
                 prefixes.append(grams[first].view(np.int64))
+                sketches.append(parity_sketch(grams))
             here = slice(start, start + len(texts))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[here], batch.column(1)[here], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()),
-                 pa.array(rare, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))], schema=schema)
+                 pa.array(rare, pa.int32()), pa.array(prefixes, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.list_(pa.int64()))], schema=schema)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
@@ -139,6 +153,19 @@ def _similar(shared: Column, size: Column, other: Column, rule: Similarity) -> C
     return shared * 100 >= (size + other - shared) * rule.percent
 
 
+def _plausible(pairs: DataFrame, signed: DataFrame, rule: Similarity) -> DataFrame:
+    """The pairs without those whose sketches differ more than similar sets can."""
+    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    sketches = (join_dimension(signed.select("node", "sketch"), wanted, "node", "left_semi")
+                .groupBy("node").agg(F.first("sketch").alias("sketch")))
+    both = (pairs.join(sketches.select(F.col("node").alias("src"), F.col("sketch").alias("left")), "src")
+            .join(sketches.select(F.col("node").alias("dst"), F.col("sketch").alias("right")), "dst"))
+    differing = F.aggregate(F.zip_with("left", "right", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0),
+                            lambda total, bits: total + bits)
+    return both.where(differing * (100 + rule.percent) <= (F.col("n") + F.col("m")) * (100 - rule.percent)).select(
+        "src", "dst", "n", "m")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs (src, dst, with their sizes n and m) that are as similar as asked."""
     left = pairs.join(sets.select(F.col("node").alias("src"), "fragment", F.col("grams").alias("left")), "src")
@@ -169,7 +196,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), doc_id: st
     schema = T.StructType([
         texts.schema["doc_id"], T.StructField("row", T.LongType()), T.StructField("node", T.LongType()),
         T.StructField("n", T.IntegerType()), T.StructField("rare", T.IntegerType()),
-        T.StructField("prefix", T.ArrayType(T.LongType()))])
+        T.StructField("prefix", T.ArrayType(T.LongType())), T.StructField("sketch", T.ArrayType(T.LongType()))])
     signed = materialize(texts.mapInArrow(
         partial(_sign, rule=rule, frequent=frequent, documents=documents, schema=to_arrow_schema(schema)),
         schema), "ngram-signatures")
@@ -201,7 +228,8 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), doc_id: st
         return materialize(join_dimension(texts.select("row", "text"), wanted, "row").select("node", "text").mapInArrow(
             partial(_cut, rule=rule), "node long, fragment int, grams binary"), "ngram-sets")
 
-    links = materialize(_links(stars, sets_of(stars), rule), "ngram-links")
+    close = materialize(_plausible(stars, signed, rule), "ngram-close-stars")
+    links = materialize(_links(close, sets_of(close), rule), "ngram-links")
     members = shared.select(F.col("node").alias("id")).distinct()
     labels = connected_components(members, links)
 
@@ -221,6 +249,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), doc_id: st
                         F.col("b.n").alias("m")).distinct())
     compared = stars.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     crossing = materialize(crossing.join(compared, ["src", "dst"], "left_anti"), "ngram-crossing")
+    crossing = materialize(_plausible(crossing, signed, rule), "ngram-close-crossing")
     more = materialize(_links(crossing, sets_of(crossing), rule), "ngram-more-links")
     if more.limit(1).count():
         labels = connected_components(members, links.unionByName(more))

@@ -64,7 +64,7 @@ class WordTokenizer:
         self.border = ranks[b" "]
         self.merger = tiktoken.Encoding("words", pat_str=rf"[^{WORD_END} ]+{WORD_END}| ", mergeable_ranks=ranks,
                                         special_tokens={})
-        self.ids = WordIds(self._encode_new, most=1_000_000)
+        self.ids = WordIds(self._encode_new, most=700_000)
 
     def _encode_new(self, new: set[bytes]) -> dict[bytes, bytes]:
         marks = [m for m in (WORD_END.encode(), *self.added) if m in b" ".join(new)]
