@@ -140,7 +140,7 @@ def freeze(languages: list[str], labels: np.ndarray, grams: np.ndarray, counts:
             context, bits = longer, np.concatenate([bits, new.astype(np.float32)])
         else:
             bits = new.astype(np.float32) if len(new) else bits
-    return LanguageModel(languages, symbol, context.astype(np.int32), bits.reshape(-1, many))
+    return LanguageModel(languages, symbol, context.astype(np.int32), bits.reshape(len(bits) * width, many))
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
