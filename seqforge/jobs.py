@@ -292,6 +292,7 @@ def _require_rows(df: DataFrame, message: str) -> DataFrame:
 
 def _write_run(spark: SparkSession, folder: str) -> tuple[str, prep.RunConfig]:
     config = prep.RunConfig(output_root=workspace(spark, "runs"), shards=SHARDS, seed=SEED)
+    config.validate()
     run = prep.preprocess_run(spark, _examples(spark, folder), config)
     return run, config
 

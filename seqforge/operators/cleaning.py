@@ -22,7 +22,7 @@ MISSING_VALUE = -9999
 
 # Station ids: two upper-case letters (country), an upper-case letter or digit
 # (network) and eight digits.
-STATION_ID_PATTERN = r"^[A-Z]{2}[A-Z0-9][0-9]{8}$"
+STATION_ID_PATTERN = r"^[A-Z]{2}[A-Z0-9][0-9]{8}\z"
 
 
 def usable(value: Column | None = None) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from seqforge.sources.runs import COMMIT_MARKER
 
-TIMESTAMP_NAME = r"^\d{4}-\d{2}-\d{2}-\d{2}-\d{2}-\d{2}$"
-SHARD_NAME = r"^part-(\d{5})-of-(\d{5})$"
+TIMESTAMP_NAME = r"^\d{4}-\d{2}-\d{2}-\d{2}-\d{2}-\d{2}\z"
+SHARD_NAME = r"^part-(\d{5})-of-(\d{5})\z"
 MODES = ("training", "validation", "testing")
 
 
@@ -71,7 +71,8 @@ def _run_stats(listing: DataFrame) -> DataFrame:
         complete = complete & ok
     return per_run.select(
         "root", "name", "committed",
-        F.col("name").rlike(TIMESTAMP_NAME).alias("timestamped"),
+        F.when(F.col("name").rlike(TIMESTAMP_NAME), name_as_utc(F.col("name")).isNotNull())
+        .otherwise(False).alias("timestamped"),
         "has_transform", *[f"{m}_shards" for m in MODES],
         complete.alias("complete"), "files", "bytes", "first_modified", "last_modified",
         "example_parts")
@@ -97,9 +98,9 @@ def resolve_latest_run(listing: DataFrame) -> DataFrame:
 
 
 def name_as_utc(name):
-    """A ``YYYY-mm-dd-HH-MM-SS`` run name read as a UTC time, whatever the session zone."""
+    """A ``YYYY-mm-dd-HH-MM-SS`` run name read as a UTC time, whatever the session zone; null if there is none."""
     parts = F.split(name, "-")
-    return F.make_timestamp(*[F.get(parts, i).cast("int") for i in range(6)], F.lit("UTC"))
+    return F.try_make_timestamp(*[F.get(parts, i).cast("int") for i in range(6)], F.lit("UTC"))
 
 
 def stale_runs(listing: DataFrame) -> DataFrame:

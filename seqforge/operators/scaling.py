@@ -124,7 +124,8 @@ def stats_drift(examples: DataFrame, scalar_fields: Sequence[str], sequence_fiel
         .select("year", "p.field", "p.value").where(F.col("value").isNotNull())
     yearly = (values.groupBy("field", "year")
               .agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-                   F.var_pop("value").alias("variance")))
+                   F.var_pop("value").alias("variance"), F.min("value").alias("_low"),
+                   F.max("value").alias("_high")))
     # One row per field and year: small enough to combine with a window per field.
     w = Window.partitionBy("field")
     n_all = F.sum("count").over(w)
@@ -133,6 +134,9 @@ def stats_drift(examples: DataFrame, scalar_fields: Sequence[str], sequence_fiel
         "_all_var",
         F.sum(F.col("count") * F.col("variance")
               + F.col("count") * F.pow(F.col("mean") - F.col("_all_mean"), 2)).over(w) / n_all)
-    shift = F.when(F.col("_all_var") != 0,
+    # Rounding gives equal values a tiny variance, so constancy is read off the extremes.
+    varied = F.min("_low").over(w) != F.max("_high").over(w)
+    combined = combined.withColumn("_varied", varied)
+    shift = F.when(F.col("_varied") & (F.col("_all_var") != 0),
                    (F.col("mean") - F.col("_all_mean")) / F.sqrt(F.col("_all_var")))
     return combined.select("field", "year", "count", "mean", "variance", shift.alias("shift"))

@@ -61,7 +61,8 @@ def _write_manifest(root: str, manifest: dict) -> None:
 
 def year_checksums(df: DataFrame, year_col: str = "year") -> dict[int, dict]:
     """Row count and order-independent content hashes per year (one row per year)."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    # The hash skips nulls; their places are hashed too, so a value that moves to another column shows.
+    h = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
     rows = (df.groupBy(year_col)
             .agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(h).alias("xor"),
                  F.sum(F.pmod(h, F.lit(2147483647))).alias("mod_sum"))
