@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqforge.context import ship_package, workspace
+from seqforge.context import join_dimension, ship_package, workspace
 from seqforge.operators import climate, cleaning, examples as ex, run_listing, sketches
 from seqforge.operators import ordering, scaling
 from seqforge.operators.schema import WEATHER_SCHEMA, assemble_context as _assemble_context
 from seqforge.operators.schema import assemble_sequence as _assemble_sequence
 from seqforge.operators.schema import project_schema as _project_schema
+from seqforge.operators.schema import split_scope
 from seqforge.plans import batches as batch_plan
 from seqforge.plans import preprocess as prep
 from seqforge.sources import runs, tables
@@ -122,6 +123,11 @@ def project_schema(spark: SparkSession, folder: str) -> DataFrame:
     return _project_schema(_examples(spark, folder), WEATHER_SCHEMA)
 
 
+def project_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """Each example's contextual and sequential fields as two structs, by declared kind."""
+    return split_scope(project_schema(spark, folder), WEATHER_SCHEMA)
+
+
 def persistence_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Error of predicting each reading by the previous one, per mode."""
     from seqforge.operators import learning
@@ -166,6 +172,11 @@ def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.correction_audit(merged, tables.corrections(spark, folder))
 
 
+def reading_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of validity of every corrected reading, to read back what was known at any moment."""
+    return cleaning.reading_history(tables.readings(spark, folder), tables.corrections(spark, folder))
+
+
 def orphan_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Feed ids missing from the station list, and whether tidying fixes them."""
     return cleaning.orphan_readings(tables.readings(spark, folder), tables.stations(spark, folder))
@@ -282,6 +293,13 @@ def stale_runs(spark: SparkSession, folder: str) -> DataFrame:
     return run_listing.stale_runs(tables.run_objects(spark, folder))
 
 
+def run_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's examples that every finished run holds whole, in part or not at all."""
+    selected = ex.select_season_readings(tables.readings(spark, folder), columns=["id", "date", "loaded_at"])
+    known = join_dimension(selected, tables.stations(spark, folder).select("id"), "id", "left_semi")
+    return run_listing.run_freshness(tables.run_objects(spark, folder), known)
+
+
 # ---------------------------------------------------------------- runs
 
 def _require_rows(df: DataFrame, message: str) -> DataFrame:
@@ -341,6 +359,12 @@ def load_batches(spark: SparkSession, folder: str) -> DataFrame:
                                    WEATHER_SCHEMA, BATCH_SIZE)
 
 
+def transform_on_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Testing rows of the newest run in stored order, scaled while reading."""
+    _, config = _write_run(spark, folder)
+    return batch_plan.read_in_stored_order(spark, config.output_root, "testing", WEATHER_SCHEMA, BATCH_SIZE)
+
+
 def count_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Examples and batches delivered per mode and epoch by the batch reader."""
     run, config = _write_run(spark, folder)

@@ -10,7 +10,7 @@ shuffle instead of piling up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqforge.context import join_dimension
@@ -125,15 +125,13 @@ def orphan_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
                       F.coalesce(F.col("_match"), F.lit(False)).alias("fixable"))
 
 
-def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """The winning correction per exact key, with the count of distinct rows.
+def correction_order() -> Column:
+    """Struct whose minimum is the winning correction of a key.
 
-    Latest ``corrected_at`` wins; ties go to a withdrawal (null value), then the
-    larger value, then the smaller qflag (nulls first).  Exact repeated rows
-    count once.
+    Latest ``corrected_at`` first; ties go to a withdrawal (null value), then the
+    larger value, then the smaller qflag (nulls first).
     """
-    distinct_rows = corrections.dropDuplicates()
-    order = F.struct(
+    return F.struct(
         F.negative(F.unix_micros("corrected_at")).alias("neg_corrected"),
         F.col("value").isNotNull().alias("not_withdrawal"),
         F.negative(F.col("value")).alias("neg_value"),
@@ -141,8 +139,16 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
         F.col("value").alias("value"),
         F.col("corrected_at").alias("corrected_at"),
     )
+
+
+def winning_corrections(corrections: DataFrame) -> DataFrame:
+    """The winning correction per exact key, with the count of distinct rows.
+
+    Exact repeated rows count once.
+    """
+    distinct_rows = corrections.dropDuplicates()
     return (distinct_rows.groupBy(*KEY)
-            .agg(F.min(order).alias("_win"), F.count(F.lit(1)).alias("corrections"))
+            .agg(F.min(correction_order()).alias("_win"), F.count(F.lit(1)).alias("corrections"))
             .select(*KEY, F.col("_win.value").alias("c_value"),
                     F.col("_win.qflag").alias("c_qflag"),
                     F.col("_win.corrected_at").alias("corrected_at"),
@@ -192,3 +198,32 @@ def correction_audit(merged: DataFrame, corrections: DataFrame) -> DataFrame:
         action.alias("action"),
         (final_value - F.col("base_value")).alias("delta"),
     )
+
+
+def reading_history(readings: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Periods in which each key had one value and qflag, as known at the time.
+
+    ``valid_from`` is when the state became known and ``valid_to`` when it
+    stopped holding, null while it still does; rows with a null ``valid_to`` are
+    the corrected readings of today.  The first correction of a key settles it
+    for good, so deliveries from then on change nothing.  Deliveries and
+    corrections are reduced to one row per key and moment before the windows.
+    """
+    delivered = (readings.where(usable()).groupBy(*KEY, F.col("loaded_at").alias("at"))
+                 .agg(F.min(latest_delivery_order()).alias("_win"))
+                 .select(*KEY, "at", F.lit(False).alias("correction"), F.lit(True).alias("present"),
+                         "_win.value", "_win.qflag"))
+    corrected = (corrections.groupBy(*KEY, F.col("corrected_at").alias("at"))
+                 .agg(F.min(correction_order()).alias("_win"))
+                 .select(*KEY, "at", F.lit(True).alias("correction"),
+                         F.col("_win.value").isNotNull().alias("present"),
+                         "_win.value", F.when(F.col("_win.value").isNotNull(), F.col("_win.qflag")).alias("qflag")))
+    key = Window.partitionBy(*KEY)
+    in_time = key.orderBy("at")
+    settled = F.min(F.when(F.col("correction"), F.col("at"))).over(key)
+    moments = (delivered.unionByName(corrected).withColumn("_settled", settled)
+               .where(F.col("correction") | F.col("_settled").isNull() | (F.col("at") < F.col("_settled"))))
+    state = F.struct("present", "value", "qflag")
+    changes = moments.withColumn("_before", F.lag(state).over(in_time)).where(~state.eqNullSafe(F.col("_before")))
+    return (changes.withColumn("valid_to", F.lead("at").over(in_time)).where("present")
+            .select(*KEY, "value", "qflag", F.col("at").alias("valid_from"), "valid_to"))

@@ -11,6 +11,7 @@ station join runs after the aggregation, on one row per station-year.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,7 +56,8 @@ def split_mode(is_training: Column, bucket: Column, validation_buckets: int) ->
             .otherwise(F.lit("testing")))
 
 
-def select_season_readings(readings: DataFrame, recipe: ExampleRecipe = DEFAULT_RECIPE) -> DataFrame:
+def select_season_readings(readings: DataFrame, recipe: ExampleRecipe = DEFAULT_RECIPE,
+                           columns: Sequence[str] = ("id", "date", "value")) -> DataFrame:
     """Readings that feed the examples: one element, unflagged, in season, with a value.
 
     The element is matched exactly (case and padding count) and an empty-string
@@ -67,7 +69,7 @@ def select_season_readings(readings: DataFrame, recipe: ExampleRecipe = DEFAULT_
                        & F.col("qflag").isNull()
                        & usable()
                        & F.month("date").between(recipe.first_month, recipe.last_month))
-            .select("id", "date", "value"))
+            .select(*columns))
 
 
 def sorted_station_years(selected: DataFrame) -> DataFrame:

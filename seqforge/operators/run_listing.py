@@ -3,13 +3,13 @@
 A listing has one row per stored object (``path``, ``size_bytes``,
 ``modified_at``).  Runs sit right after the first path segment named
 ``training``; everything before it is the experiment root.  These jobs find
-the newest finished run per root, summarise every run and list stale
-unfinished runs, all as aggregations over the listing.
+the newest finished run per root, summarise every run, list stale
+unfinished runs and tell how much of today's data each finished run has seen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqforge.sources.runs import COMMIT_MARKER
@@ -112,3 +112,44 @@ def stale_runs(listing: DataFrame) -> DataFrame:
     stale = inv.where(~F.col("committed")).join(latest, "root", "inner") \
         .where(F.col("last_modified") < F.col("_latest_modified"))
     return stale.select("root", "name", "files", "bytes", "last_modified")
+
+
+def run_freshness(listing: DataFrame, selected: DataFrame) -> DataFrame:
+    """How many of today's examples every finished run holds whole, in part or not at all.
+
+    ``selected`` has the readings that feed the examples (``id``, ``date``,
+    ``loaded_at``); a run has seen those loaded before its start.  A station-year
+    is current once its last reading was seen and missing until its first was,
+    so each run needs only three counts of moments before its start.  They come
+    from prefix sums over days and over the seconds of a day, never from
+    comparing runs with readings.
+    """
+    runs = (_run_stats(listing).where(F.col("committed") & F.col("timestamped"))
+            .select(F.concat_ws("/", "root", "name").alias("run"), name_as_utc(F.col("name")).alias("run_time"))
+            .withColumn("second", F.unix_seconds("run_time")))
+    second = F.unix_seconds("loaded_at")
+    years = (selected.groupBy("id", F.year("date").alias("year"))
+             .agg(F.min(second).alias("first"), F.max(second).alias("last")))
+    moments = (selected.select(F.lit("reading").alias("kind"), second.alias("second"))
+               .unionByName(years.select(F.lit("first").alias("kind"), F.col("first").alias("second")))
+               .unionByName(years.select(F.lit("last").alias("kind"), F.col("last").alias("second")))
+               .groupBy("kind", "second").agg(F.count("*").alias("n")))
+    kinds = F.explode(F.array(*map(F.lit, ("reading", "first", "last"))))
+    starts = runs.select("second").distinct().select(kinds.alias("kind"), "second", F.lit(0).cast("long").alias("n"))
+    points = (moments.unionByName(starts).groupBy("kind", "second").agg(F.sum("n").alias("n"))
+              .withColumn("day", F.floor(F.col("second") / 86400)))
+    earlier = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    days = (points.groupBy("kind", "day").agg(F.sum("n").alias("n"))
+            .select("kind", "day", earlier(Window.partitionBy("kind").orderBy("day")).alias("days_before"),
+                    F.sum("n").over(Window.partitionBy("kind")).alias("total")))
+    seen = (points.withColumn("day_before", earlier(Window.partitionBy("kind", "day").orderBy("second")))
+            .join(days, ["kind", "day"])
+            .select("kind", "second", "total", (F.col("days_before") + F.col("day_before")).alias("seen")))
+    of = lambda kind, value: F.max(F.when(F.col("kind") == kind, value))
+    unseen = F.col("total") - F.col("seen")
+    per_start = (seen.join(runs.select("second").distinct(), "second").groupBy("second")
+                 .agg(of("last", F.col("seen")).alias("current"), of("first", unseen).alias("missing"),
+                      of("first", F.col("total")).alias("examples"), of("reading", unseen).alias("late_readings")))
+    return runs.join(per_start, "second").select(
+        "run", "run_time", "current", (F.col("examples") - F.col("current") - F.col("missing")).alias("outdated"),
+        "missing", "late_readings")

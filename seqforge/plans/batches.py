@@ -73,15 +73,18 @@ def load_batches(spark: SparkSession, root: str, mode: str, epoch_count: int, se
                  start: int = 0, pad: float = 0.0, keys: Sequence[str] = ("id", "date"),
                  transform_root: str | None = None, order: str = "hash",
                  cycle_length: int = 100, block_length: int = 1,
-                 buffer_size: int = 512) -> DataFrame:
+                 buffer_size: int = 512, drop_remainder: bool = False) -> DataFrame:
     """Seeded, zero-padded batches of one mode of the newest committed run.
 
     With ``order="hash"`` each epoch is ordered by a seeded hash of the epoch
     and the example key, so batches do not depend on files or tasks.  With
     ``order="shards"`` the stored shards are ranked per epoch, read
     interleaved from ``cycle_length`` open shards and shuffled within blocks
-    of ``buffer_size`` rows.  ``transform_root`` resolves the statistics for
-    raw modes from the newest committed run under another root.
+    of ``buffer_size`` rows.  ``order="stored"`` reads the shards interleaved in
+    name order without shuffling, alike in every epoch, as held-out modes are
+    read.  With ``drop_remainder`` an epoch's short last batch is left out.
+    ``transform_root`` resolves the statistics for raw modes from the newest
+    committed run under another root.
     """
     run = runs.latest_committed_run(root)
     transform_run = runs.latest_committed_run(transform_root) if transform_root else None
@@ -92,6 +95,11 @@ def load_batches(spark: SparkSession, root: str, mode: str, epoch_count: int, se
         shuffled = buffered_shuffle(read, buffer_size, seed)
         rows = scaled_on_read(spark, run, mode, transform, schema, stored, transform_run)
         placed = shuffled.join(rows, ["shard", "position"]).withColumnRenamed("new_order", "_pos")
+    elif order == "stored":
+        read = shard_read_order(stored, epoch_count, seed, cycle_length, block_length,
+                                shuffle=False, start=start)
+        rows = scaled_on_read(spark, run, mode, transform, schema, stored, transform_run)
+        placed = read.join(rows, ["shard", "position"]).withColumnRenamed("order", "_pos")
     elif order == "hash":
         rows = scaled_on_read(spark, run, mode, transform, schema,
                               stored.drop("shard", "position"), transform_run)
@@ -101,14 +109,34 @@ def load_batches(spark: SparkSession, root: str, mode: str, epoch_count: int, se
         placed = global_positions(replay, ["_h", *keys], groups=["epoch"], name="_pos",
                                   group_count=epoch_count)
     else:
-        raise ValueError(f"unknown order {order!r}; use 'hash' or 'shards'")
+        raise ValueError(f"unknown order {order!r}; use 'hash', 'shards' or 'stored'")
     seq_fields = [f.name for f in schema.sequences()]
     batched = padded_batches(placed, batch_size, position="_pos", sequence_fields=seq_fields,
-                             groups=["epoch"], pad=pad)
+                             groups=["epoch"], pad=pad, drop_remainder=drop_remainder)
     return batched.select("epoch", "batch_id", "slot", *keys, *[f.name for f in schema.fields],
                           *[f"{n}_length" for n in seq_fields])
 
 
+def read_in_stored_order(spark: SparkSession, root: str, mode: str, schema: Schema, batch_size: int = 128,
+                         transform: str = "analysis", keys: Sequence[str] = ("id", "date"),
+                         drop_remainder: bool = False) -> DataFrame:
+    """One pass over a mode of the newest committed run, unshuffled, unpadded and scaled while reading.
+
+    ``order`` counts the rows as the shards are read interleaved in name order;
+    ``batch_id`` and ``slot`` cut that order into batches.  With
+    ``drop_remainder`` a short last batch is left out.
+    """
+    run = runs.latest_committed_run(root)
+    stored = read_run_mode(spark, run, mode)
+    read = shard_read_order(stored, 1, 0, shuffle=False).drop("epoch")
+    if drop_remainder:
+        read = read.where(F.col("order") < stored.count() // batch_size * batch_size)
+    rows = read.join(scaled_on_read(spark, run, mode, transform, schema, stored), ["shard", "position"])
+    return rows.select(F.floor(F.col("order") / batch_size).alias("batch_id"),
+                       (F.col("order") % batch_size).cast("int").alias("slot"),
+                       "order", "shard", "position", *keys, *schema.names)
+
+
 def count_examples(batches: DataFrame, mode: str, epoch_ids: Sequence[int],
                    batch_size: int = 128) -> DataFrame:
     """Examples, batches and whether the last batch is short, for every epoch.
