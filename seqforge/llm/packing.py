@@ -31,6 +31,7 @@ from seqforge.llm.words import WordIds, blocks, words
 
 SMALLEST = 32
 OUTPUT_BYTES = 8_000_000
+ENCODED_CHARACTERS = 1_000_000
 WORD_END = "\x01"
 OTHER_SPACE = regex.compile(r"[^\S ]+")
 
@@ -45,7 +46,7 @@ class WordTokenizer:
     a time; words that hold an added token or the mark of a word's end go through the tokenizer itself.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = 700_000):
         import tiktoken
         from tokenizers import Tokenizer
 
@@ -64,7 +65,7 @@ class WordTokenizer:
         self.border = ranks[b" "]
         self.merger = tiktoken.Encoding("words", pat_str=rf"[^{WORD_END} ]+{WORD_END}| ", mergeable_ranks=ranks,
                                         special_tokens={})
-        self.ids = WordIds(self._encode_new, most=700_000)
+        self.ids = WordIds(self._encode_new, most=cached_words)
 
     def _encode_new(self, new: set[bytes]) -> dict[bytes, bytes]:
         marks = [m for m in (WORD_END.encode(), *self.added) if m in b" ".join(new)]
@@ -91,9 +92,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
+def _tokenizer(definition: str, cached_words: int) -> WordTokenizer:
     """Kept from task to task of a Python worker."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, cached_words)
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -144,9 +145,9 @@ class Bins:
         return rows
 
 
-def _pack(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int,
+def _pack(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int, cached_words: int,
           schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    tokenizer = _tokenizer(definition)
+    tokenizer = _tokenizer(definition, cached_words)
     bins = Bins(capacity, TaskContext.get().partitionId() << 36)
     end = np.array([end_id], "<u4").tobytes()
     rows: list[tuple] = []
@@ -159,7 +160,7 @@ def _pack(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capac
         return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
 
     for batch in batches:
-        for first, texts in blocks(batch.column(1)):
+        for first, texts in blocks(batch.column(1), ENCODED_CHARACTERS):
             for i, ids in enumerate(tokenizer.encode(texts), first):
                 ids += end
                 doc = batch.column(0)[i].as_py()
@@ -178,7 +179,7 @@ def _pack(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capac
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 4096,
-                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                   doc_id: str = "doc_id", text: str = "text", cached_words: int = 700_000) -> DataFrame:
     """Pieces of all documents with their place in sequences of at most ``capacity`` tokens.
 
     ``capacity`` is a power of two.  Columns: ``doc_id``, ``start`` (tokens of the document before the piece), ``length``,
@@ -188,6 +189,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capaci
     null ids are separate documents; other columns are not read.  The tokenizer is a
     lower-case BPE with word ends that drops white space.  There is no shuffle, and ids of sequences depend
     only on the partition, so a task that runs again gives the same rows.
+    Each Python worker keeps the ids of about ``cached_words`` words, some 15 MB per 100,000; fewer cost
+    time, never results.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -199,4 +202,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capaci
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     schema = T.StructType([rows.schema["doc_id"], *(T.StructField(n, t) for n, t in PIECE_COLUMNS)])
     return rows.mapInArrow(partial(_pack, definition=definition, end_id=end_id, capacity=capacity,
-                                   schema=to_arrow_schema(schema)), schema)
+                                   cached_words=cached_words, schema=to_arrow_schema(schema)), schema)
