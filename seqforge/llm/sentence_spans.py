@@ -34,12 +34,14 @@ class RunRules:
     min_sentences, min_words: a run starts at each sentence and takes as many
     sentences as it needs to reach both.
     max_sentence_words: a longer sentence is cut after words chosen by their own
-    hash, so equal stretches without punctuation are cut alike everywhere.
+    hash, so equal stretches without punctuation are cut alike everywhere.  Its
+    pieces count as sentences, so a passage of one or two long sentences holds
+    runs of its own, whatever stands around it.
     """
 
-    min_sentences: int = 3
+    min_sentences: int = 2
     min_words: int = 20
-    max_sentence_words: int = 40
+    max_sentence_words: int = 20
 
 
 def sentences(text: str, rules: RunRules) -> list[tuple[int, int, int]]:

@@ -63,6 +63,19 @@ def test_repeated_passage_goes_from_all_but_the_first(odd, empty, odd_rows):
     assert 0 < rows[11]["removed_sentences"] and len(rows[11]["text"]) < len(text[11]) / 2
 
 
+def test_passage_of_two_long_sentences_goes_between_other_neighbours(spark):
+    # Made-up words; only the two middle sentences of 30 words are shared.
+    rng = random.Random(8)
+    sentence = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n)).capitalize() + "."
+    passage = f"{sentence(30)} {sentence(30)}"
+    around = [(sentence(12), sentence(12)) for _ in range(3)]
+    docs = spark.createDataFrame([(i, f"{a} {passage} {b}") for i, (a, b) in enumerate(around)],
+                                 "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeated_passages(docs).collect()}
+    assert texts == {0: f"{around[0][0]} {passage} {around[0][1]}",
+                     **{i: f"{around[i][0]} {around[i][1]}" for i in (1, 2)}}
+
+
 def test_exact_copies_keep_the_largest_id(odd, empty, odd_rows):
     rows = exact_dedup.deduplicate(odd).collect()
     assert exact_dedup.deduplicate(empty).count() == 0
