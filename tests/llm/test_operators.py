@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -263,3 +264,15 @@ def test_licences_equal_brute_force(spark, odd, empty):
         assert r["dice"] == pytest.approx(max(dice(r["passage"], t) for _, t in licences.templates()))
     assert max(dice(notices[5], t) for _, t in licences.templates()) < 0.8
     assert licences.scan_licences(odd).count() == 0 and licences.scan_licences(empty).count() == 0
+
+
+def test_licences_over_several_lines_of_longer_documents(spark):
+    # Made-up code around the notices.
+    code = "\n".join(f"value_{i} = compute(value_{i - 1}, {i})" for i in range(200))
+    wrap = lambda t, mark: "\n".join(mark + line for line in textwrap.wrap(" ".join(t.split()), 60))
+    texts = [(i, t) for i, t in licences.TEXTS.items()] + licences.whole_licences()
+    docs = [(n, f"{code}\n{wrap(t, '# ')}\n{code}") for n, (_, t) in enumerate(texts)]
+    docs.append((len(docs), f"{code}\nLicensed under the GNU General\nPublic License, version 3\n{code}"))
+    found = licences.scan_licences(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == [
+        *((n, i) for n, (i, _) in enumerate(texts)), (len(texts), "GPL-3.0")]
