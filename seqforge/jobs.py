@@ -163,7 +163,7 @@ def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
     merged = materialize(cleaning.merge_sources(tables.readings(spark, folder)), "merged")
     root = workspace(spark, "curated")
     publish.merge_corrections(spark, root, merged, tables.corrections(spark, folder))
-    return publish.read_published(spark, root).drop("year")
+    return publish.read_curated(spark, root)
 
 
 def correction_audit(spark: SparkSession, folder: str) -> DataFrame:

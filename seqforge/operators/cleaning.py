@@ -157,18 +157,37 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def apply_corrections(merged: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Upsert winning corrections into merged readings.
+    """Upsert winning corrections into merged readings, without the keys they withdraw.
 
-    A withdrawal removes the key; otherwise value and qflag come from the
-    correction (``corrected`` true, ``updated_at`` its time) and the other
+    The rules are those of ``upsert_corrections``.
+    """
+    return upsert_corrections(merged, corrections).where(~F.col("withdrawn")).drop("withdrawn")
+
+
+def correct_again(curated: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Upsert more corrections into a result of ``upsert_corrections``.
+
+    Corrections applied earlier compete with the new ones, so batches give the
+    same rows in any order and as all at once.
+    """
+    fields = [*KEY, "value", "qflag", "corrected_at"]
+    applied = curated.where("corrected").withColumnRenamed("updated_at", "corrected_at").select(*fields)
+    base = curated.withColumnRenamed("updated_at", "loaded_at").drop("corrected", "withdrawn")
+    return upsert_corrections(base, corrections.select(*fields).unionByName(applied))
+
+
+def upsert_corrections(merged: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Merged readings with the winning correction of each key, withdrawn keys marked.
+
+    A withdrawn key stays with a null value and ``withdrawn`` true, so that later
+    corrections can be weighed against it.  Value and qflag come from the correction (``corrected`` true, ``updated_at`` its time) and the other
     columns from the base row, null for an inserted key.  Untouched keys keep
     their base row with ``updated_at = loaded_at``.
     """
     wins = winning_corrections(corrections)
     joined = merged.join(wins, KEY, "full_outer")
     has_win = F.col("withdrawn").isNotNull()
-    out = joined.where(~F.coalesce(F.col("withdrawn"), F.lit(False)))
-    return out.select(
+    return joined.select(
         *KEY,
         F.when(has_win, F.col("c_value")).otherwise(F.col("value")).alias("value"),
         F.col("mflag"),
@@ -177,6 +196,7 @@ def apply_corrections(merged: DataFrame, corrections: DataFrame) -> DataFrame:
         F.col("obs_time"),
         F.when(has_win, F.col("corrected_at")).otherwise(F.col("loaded_at")).alias("updated_at"),
         has_win.alias("corrected"),
+        F.coalesce(F.col("withdrawn"), F.lit(False)).alias("withdrawn"),
     )
 
 

@@ -71,14 +71,19 @@ def year_checksums(df: DataFrame, year_col: str = "year") -> dict[int, dict]:
             for r in rows}
 
 
-def publish_by_year(spark: SparkSession, df: DataFrame, root: str, year_col: str = "year") -> dict:
-    """Publish ``df`` (which holds ``year_col``) under ``root``; returns the manifest."""
+def publish_by_year(spark: SparkSession, df: DataFrame, root: str, year_col: str = "year",
+                    only: list[int] | None = None) -> dict:
+    """Publish ``df`` (which holds ``year_col``) under ``root``; returns the manifest.
+
+    ``only`` names the years that ``df`` covers; the others stay as published.
+    """
     content = materialize(df, "publish-content")
     sums = year_checksums(content, year_col)
     manifest = current_manifest(root)
     old = {int(y): v for y, v in manifest["years"].items()}
     changed = sorted(y for y, v in sums.items() if old.get(y, {}).get("checksum") != v["checksum"])
-    dropped = sorted(set(old) - set(sums))
+    kept = set() if only is None else set(old) - set(only)
+    dropped = sorted(set(old) - set(sums) - kept)
     if not changed and not dropped:
         return manifest
     version = f"v-{manifest['sequence'] + 1:010d}-{uuid.uuid4().hex[:8]}"
@@ -88,7 +93,7 @@ def publish_by_year(spark: SparkSession, df: DataFrame, root: str, year_col: str
          .withColumn("_year", F.col(year_col))
          .repartition(F.col("_year"))
          .write.partitionBy("_year").parquet(target))
-    years = {y: v for y, v in old.items() if y in sums and y not in changed}
+    years = {y: v for y, v in old.items() if (y in sums or y in kept) and y not in changed}
     for y in changed:
         years[y] = {**sums[y], "path": f"{target}/_year={y}"}
     new_manifest = {"sequence": manifest["sequence"] + 1,
@@ -97,10 +102,10 @@ def publish_by_year(spark: SparkSession, df: DataFrame, root: str, year_col: str
     return new_manifest
 
 
-def read_published(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """The published table as the current manifest defines it."""
+def read_published(spark: SparkSession, root: str, schema=None, only: list[int] | None = None) -> DataFrame:
+    """The published table, or ``only`` some of its years, as the current manifest defines it."""
     manifest = current_manifest(root)
-    paths = [v["path"] for _, v in sorted(manifest["years"].items())]
+    paths = [v["path"] for y, v in sorted(manifest["years"].items()) if only is None or int(y) in only]
     if not paths:
         if schema is None:
             raise FileNotFoundError(f"nothing published under {root}")
@@ -137,14 +142,25 @@ def merge_corrections(spark: SparkSession, root: str, merged: DataFrame,
     """Merge corrections into the curated table under ``root``, year by year.
 
     When the table does not exist yet it is first published from the merged
-    readings as they are (nothing corrected).  The corrected content is then
-    published, which rewrites only the years whose rows changed; every other
-    year keeps its files.  Returns the manifest in force afterwards.
+    readings as they are (nothing corrected); later calls do not read them.
+    The years that the corrections touch are read from the table, corrected and
+    published again; every other year keeps its files.  Corrections of earlier
+    calls stay in force unless a new one wins over them.  Returns the manifest
+    in force afterwards; ``read_curated`` reads the table.
     """
-    from seqforge.operators.cleaning import apply_corrections
+    from seqforge.operators.cleaning import correct_again, upsert_corrections
 
+    with_year = lambda df: df.withColumn("year", F.year("date"))
+    untouched = with_year(upsert_corrections(merged, corrections.where(F.lit(False))))
     if not current_manifest(root)["years"]:
-        untouched = apply_corrections(merged, corrections.where(F.lit(False)))
-        publish_by_year(spark, untouched.withColumn("year", F.year("date")), root)
-    corrected = apply_corrections(merged, corrections)
-    return publish_by_year(spark, corrected.withColumn("year", F.year("date")), root)
+        publish_by_year(spark, untouched, root)
+    years = [r[0] for r in corrections.select(F.year("date")).distinct().collect()]
+    if not years:
+        return current_manifest(root)
+    curated = read_published(spark, root, untouched.schema, years)
+    return publish_by_year(spark, with_year(correct_again(curated, corrections)), root, only=years)
+
+
+def read_curated(spark: SparkSession, root: str) -> DataFrame:
+    """The curated table under ``root`` without withdrawn readings."""
+    return read_published(spark, root).where(~F.col("withdrawn")).drop("withdrawn", "year")

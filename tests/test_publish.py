@@ -84,3 +84,25 @@ def test_corrections_rewrite_only_corrected_years(spark, scratch):
     assert second["years"]["2011"]["path"] != first["years"]["2011"]["path"]
     rows = {r["date"].year: (r["value"], r["corrected"]) for r in publish.read_published(spark, scratch).collect()}
     assert rows == {2010: (10, False), 2011: (25, True)}
+
+
+def test_batches_of_corrections_add_up(spark, scratch):
+    from seqforge.operators import cleaning
+    # Made-up merged readings over three years, corrected in three batches.
+    base = spark.createDataFrame(
+        [(i, D(year, 1, 1), "TMAX", 10, "M", None, "S", None, datetime.datetime(2013, 1, 1), 1)
+         for year in (2010, 2011, 2012) for i in "AB"],
+        "id string, date date, element string, value bigint, mflag string, qflag string, "
+        "sflag string, obs_time string, loaded_at timestamp, copies bigint")
+    fix = lambda i, year, value, day: (i, D(year, 1, 1), "TMAX", value, None, datetime.datetime(2014, 1, day), "r")
+    batches = [[fix("A", 2010, 25, 5), fix("B", 2010, None, 5), fix("B", 2011, None, 5)],
+               [fix("A", 2011, 30, 6), fix("C", 2009, 7, 6)],
+               [fix("A", 2010, 99, 4), fix("B", 2010, 98, 4), fix("B", 2011, 40, 7)]]
+    frame = lambda rows: spark.createDataFrame(
+        rows, "id string, date date, element string, value bigint, qflag string, corrected_at timestamp, reason string")
+    manifests = [publish.merge_corrections(spark, scratch, base, frame(rows)) for rows in batches]
+    assert manifests[1]["years"]["2010"] == manifests[0]["years"]["2010"] == manifests[2]["years"]["2010"]
+    once = cleaning.apply_corrections(base, frame(sum(batches, [])))
+    got = publish.read_curated(spark, scratch)
+    assert got.columns == once.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, once.collect()))
