@@ -19,6 +19,8 @@ from seqforge.llm.queries import table, tokenizer_file
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents in no language: without text or without a letter."""
     model = language_id.train(docs)
+    if not model.languages:  # nothing is labelled, so only the letters can tell
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
     rows = docs.select(F.struct("*").alias("doc"), language_id.language_of(F.col("text"), model).alias("found"))
     return rows.where(F.col("found.language") != language_id.UNKNOWN).select("doc.*")
 

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from seqforge.llm import (archive, exact_dedup, jaccard_join, language_id, licences, packing, repetition,
                           rule_ensemble, sentence_spans, trie_bpe)
 
@@ -166,6 +167,14 @@ def test_languages_of_held_out_texts(spark, odd, empty, odd_rows):
     assert odd.select(language_id.language_of(F.col("text"), none).alias("f")).where("f.language != 'und'").count() == 0
 
 
+def test_unlabelled_documents_stay_in_the_pipeline(spark, odd, odd_rows):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, "")
+    assert kept.columns == odd.columns
+    assert sorted(r["text"] for r in kept.collect()) == sorted(
+        r[1] for r in odd_rows if r[1] and any(c.isalpha() for c in r[1]))
+
+
 def test_code_lengths_follow_the_counts():
     grams = np.array([ord("b"), ord("a")])  # after three pad bytes
     model = language_id.freeze(["x"], np.array(["x", "x"], object), grams, np.array([6.0, 2.0]))
