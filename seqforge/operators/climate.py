@@ -254,11 +254,6 @@ def yearly_rollup(readings: DataFrame) -> DataFrame:
                          "stations")
 
 
-# A chosen bucket with at most this many rows is ranked directly instead of
-# refined further: one task then sorts at most this many values.
-RANK_DIRECTLY_BELOW = 100_000
-
-
 def lower_median(rows: DataFrame, groups: list[str], value: str,
                  widths: tuple[int, ...] = (86_400_000_000, 1_000_000, 1)) -> DataFrame:
     """Exact lower median of an integer column per group, without ranking whole groups.
@@ -266,10 +261,8 @@ def lower_median(rows: DataFrame, groups: list[str], value: str,
     Each level counts rows per bucket of the given width (a partial
     aggregation, so copies of a value collapse before any shuffle), finds the
     bucket holding the wanted rank with a window over the small per-group
-    histogram, and keeps only that bucket's rows.  Once every chosen bucket
-    holds at most ``RANK_DIRECTLY_BELOW`` rows, the rows are ranked inside
-    their bucket; otherwise the next, finer width follows.  The last width is
-    1, so its chosen bucket is the median value itself.
+    histogram, and keeps only that bucket's rows for the next, finer width.
+    The last width is 1, so its chosen bucket is the median value itself.
     """
     sizes = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     state = sizes.select(*groups, F.floor((F.col("_n") - 1) / 2).alias("_k"))
@@ -284,16 +277,11 @@ def lower_median(rows: DataFrame, groups: list[str], value: str,
         cum = hist.withColumn("_cum", F.sum("_c").over(w)).join(state, groups)
         chosen = materialize(
             cum.where((F.col("_cum") - F.col("_c") <= F.col("_k")) & (F.col("_k") < F.col("_cum")))
-            .select(*groups, "_b", "_c", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k")),
+            .select(*groups, "_b", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k")),
             "median-buckets")
         if level == len(widths) - 1:
             return chosen.select(*groups, (F.col("_b") * F.lit(width)).alias(value))
         inside = join_dimension(bucketed, chosen.select(*groups, "_b"), [*groups, "_b"], "left_semi")
-        largest = chosen.agg(F.max("_c")).first()[0] or 0
-        if largest <= RANK_DIRECTLY_BELOW:
-            ranked = inside.join(chosen.select(*groups, "_b", "_k"), [*groups, "_b"]).withColumn(
-                "_r", F.row_number().over(Window.partitionBy(*groups).orderBy(value)) - 1)
-            return ranked.where(F.col("_r") == F.col("_k")).select(*groups, value)
         state = chosen.select(*groups, "_k")
         candidates = materialize(inside.drop("_b"), "median-candidates")
     raise ValueError("widths must end with 1")

@@ -24,16 +24,18 @@ def test_lower_median_matches_sorting(spark):
         assert got[g] == vals[(len(vals) - 1) // 2], g
 
 
-def test_refinement_path_matches_direct_ranking(spark, monkeypatch):
+def test_lower_median_takes_one_path_for_all_sizes(spark, monkeypatch):
     from seqforge.operators import climate
     rng = random.Random(5)
-    # Made-up values; a threshold of 0 forces every refinement level.
+    # Made-up values in a small and a larger group.
     rows = [("g", rng.randrange(0, 5 * 86_400_000_000)) for _ in range(999)]
     rows += [("h", 3), ("h", 3), ("h", 1)]
-    df = spark.createDataFrame(rows, "g string, v long")
-    direct = {r["g"]: r["v"] for r in lower_median(df, ["g"], "v").collect()}
-    monkeypatch.setattr(climate, "RANK_DIRECTLY_BELOW", 0)
-    refined = {r["g"]: r["v"] for r in climate.lower_median(df, ["g"], "v").collect()}
-    for g in ("g", "h"):
-        vals = sorted(v for k, v in rows if k == g)
-        assert direct[g] == refined[g] == vals[(len(vals) - 1) // 2]
+    steps, write = [], climate.materialize
+    monkeypatch.setattr(climate, "materialize", lambda df, purpose: steps.append(purpose) or write(df, purpose))
+    for part in (rows, rows[-3:]):
+        steps.clear()
+        got = {r["g"]: r["v"] for r in lower_median(spark.createDataFrame(part, "g string, v long"), ["g"], "v").collect()}
+        assert steps.count("median-buckets") == 3
+        for g in got:
+            vals = sorted(v for k, v in part if k == g)
+            assert got[g] == vals[(len(vals) - 1) // 2]
