@@ -83,22 +83,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train(labelled: DataFrame, label: str = "lang", text: str = "text",
           max_documents: int = 2000) -> LanguageModel:
-    """Fit context trees to whole documents, about ``max_documents`` of each language at most.
+    """Fit context trees to distinct texts, about ``max_documents`` of each language at most.
 
-    A language with more is sampled by a hash of its texts, so every document has the same
-    chance.  Rows without text or label are left out.  The counts that reach the
+    A language with more is sampled by a hash of its texts, so every text has the same
+    chance, however many copies it has, and counts once.  Rows without text or label are left out.  The counts that reach the
     driver are bounded by that sample, whatever the size of the corpus.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text")).dropna()
-    sizes = {r["label"]: r["count"] for r in labelled.select(F.col(label).cast("string").alias("label"))
-             .dropna().groupBy("label").count().collect()}
+    sizes = {r["label"]: r["texts"] for r in labelled.select(
+        F.col(label).cast("string").alias("label"), F.col(text).alias("text")).dropna(subset=["label"])
+        .groupBy("label").agg(F.approx_count_distinct("text", 0.02).alias("texts")).collect()}
     languages = sorted(sizes)
     share = F.lit(1.0)
     for name, count in sizes.items():
         if count > max_documents:
             share = F.when(F.col("label") == name, max_documents / count).otherwise(share)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
     counts = (sample.mapInArrow(_count, "label string, gram long, n long")
               .groupBy("label", "gram").agg(F.sum("n").alias("n")).toPandas())
     return freeze(languages, counts["label"].to_numpy(), counts["gram"].to_numpy(np.int64),

@@ -167,6 +167,18 @@ def test_languages_of_held_out_texts(spark, odd, empty, odd_rows):
     assert odd.select(language_id.language_of(F.col("text"), none).alias("f")).where("f.language != 'und'").count() == 0
 
 
+def test_copies_do_not_crowd_out_other_texts_in_training(spark, monkeypatch):
+    # Made-up texts: one with 5,000 copies among 100 others.
+    texts = ["copied text"] * 5000 + [f"text {i}" for i in range(100)]
+    learned = []
+    monkeypatch.setattr(language_id, "freeze", lambda languages, labels, grams, counts: learned.append(
+        counts[grams < 256].sum()))  # first bytes: one for each text
+    for most in (200, 50):
+        language_id.train(spark.createDataFrame([("x", t) for t in texts], "lang string, text string"),
+                          max_documents=most)
+    assert learned[0] == 101 and 25 < learned[1] < 80
+
+
 def test_unlabelled_documents_stay_in_the_pipeline(spark, odd, odd_rows):
     unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identify_language(spark, unlabelled, "")
