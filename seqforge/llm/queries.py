@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqforge.context import materialize, workspace
-from seqforge.llm import (archive, exact_dedup, jaccard_join, language_id, licences, packing, repetition,
-                          rule_ensemble, sentence_spans, trie_bpe)
+from seqforge.llm import (archive, exact_dedup, fill_in_middle, jaccard_join, language_id, licences, merkle, packing,
+                          page_text, repetition, rule_ensemble, sentence_spans, trie_bpe)
 
 # A base rule that comes before any verdict on repetition.
 FEWEST_WORDS = 20
@@ -114,3 +114,28 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that documents mention, with the passage that does."""
     return licences.scan_licences(table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of the documents, tried on copies of which every other one lost its line breaks."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = merkle.row_digest([*(F.col(f) for f in fields[:-1]), F.replace("text", F.lit("\n"), F.lit(""))])
+    found = merkle.merkle_manifest(table(spark, folder, "documents"), fields,
+                                   carried=F.when(in_fold(F.col("doc_id"), 2, 0), altered))
+    folded = merkle.folded_root(F.coalesce("carried", "leaf"), F.col("proof"))
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.sibling_digest(F.col("proof")).alias("proof_sha256"),
+                        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def gap_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and put back together."""
+    examples = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return examples.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                           F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_text(table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
