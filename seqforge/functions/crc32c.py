@@ -3,7 +3,7 @@
 TFRecord framing protects the length and the payload of every record with a
 masked CRC32C.  Neither Spark nor the Python standard library has this
 polynomial, so the table-driven algorithm runs in NumPy, one byte position at
-a time across a whole batch of records.
+a time across a whole block of records.
 """
 
 from __future__ import annotations
@@ -26,45 +26,40 @@ def _table() -> np.ndarray:
 
 
 TABLE = _table()
+_ENTRIES = TABLE.tolist()
 
 
-def crc32c_many(values: list[bytes]) -> np.ndarray:
-    """CRC32C of each byte string, as ``uint32``."""
-    n = len(values)
-    if n == 0:
-        return np.zeros(0, dtype=np.uint32)
-    lengths = np.fromiter((len(v) for v in values), dtype=np.int64, count=n)
-    width = int(lengths.max()) if n else 0
-    buf = np.zeros((n, max(width, 1)), dtype=np.uint8)
-    for i, v in enumerate(values):
-        if v:
-            buf[i, :len(v)] = np.frombuffer(v, dtype=np.uint8)
-    crc = np.full(n, 0xFFFFFFFF, dtype=np.uint32)
+def crc32c_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """CRC32C of each span of ``data`` (bytes), as ``uint32``."""
     order = np.argsort(-lengths, kind="stable")
-    sorted_len = lengths[order]
-    buf = buf[order]
-    crc = crc[order]
-    for j in range(width):
-        # Lengths are sorted descending: rows 0..active-1 are longer than j.
-        active = int(np.searchsorted(-sorted_len, -j, side="left"))
-        if active == 0:
-            break
-        c = crc[:active]
-        crc[:active] = TABLE[(c ^ buf[:active, j]) & 0xFF] ^ (c >> np.uint32(8))
-    out = np.empty(n, dtype=np.uint32)
-    out[order] = crc ^ np.uint32(0xFFFFFFFF)
+    at, sizes = starts[order], lengths[order]
+    crc = np.full(len(at), 0xFFFFFFFF, dtype=np.uint32)
+    # Spans are sorted by length, longest first: the first active[j] ones reach byte j.
+    active = np.searchsorted(-sizes, -np.arange(int(sizes[0]) if len(sizes) else 0), side="left").tolist()
+    for j, many in enumerate(active):
+        c = crc[:many]
+        crc[:many] = TABLE[(c ^ data[at[:many] + j]) & 0xFF] ^ (c >> np.uint32(8))
+    out = np.empty(len(at), dtype=np.uint32)
+    out[order] = ~crc
     return out
 
 
+def crc32c_many(values: list[bytes]) -> np.ndarray:
+    """CRC32C of each byte string, as ``uint32``."""
+    lengths = np.fromiter(map(len, values), dtype=np.int64, count=len(values))
+    return crc32c_spans(np.frombuffer(b"".join(values), np.uint8), np.cumsum(lengths) - lengths, lengths)
+
+
 def crc32c(value: bytes) -> int:
-    return int(crc32c_many([value])[0])
+    """CRC32C of one short byte string."""
+    crc = 0xFFFFFFFF
+    for byte in value:
+        crc = _ENTRIES[(crc ^ byte) & 0xFF] ^ (crc >> 8)
+    return crc ^ 0xFFFFFFFF
 
 
-def mask(crc: np.ndarray | int) -> np.ndarray | int:
-    """TFRecord checksum mask: rotate right by 15 bits, then add a constant."""
-    c = np.asarray(crc, dtype=np.uint64)
-    rotated = ((c >> np.uint64(15)) | (c << np.uint64(17))) & np.uint64(0xFFFFFFFF)
-    masked = (rotated + np.uint64(MASK_DELTA)) & np.uint64(0xFFFFFFFF)
-    if np.ndim(masked) == 0:
-        return int(masked)
-    return masked.astype(np.uint32)
+def mask(crc):
+    """TFRecord checksum mask of an integer or an array: rotate right by 15 bits, then add a constant."""
+    wide = crc.astype(np.uint64) if isinstance(crc, np.ndarray) else int(crc)
+    masked = (((wide >> 15) | (wide << 17) & 0xFFFFFFFF) + MASK_DELTA) & 0xFFFFFFFF
+    return masked.astype(np.uint32) if isinstance(crc, np.ndarray) else masked

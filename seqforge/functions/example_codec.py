@@ -1,13 +1,11 @@
-"""Serialised ``tf.train.Example`` records and TFRecord framing.
+"""Serialised ``tf.train.Example`` records, one at a time.
 
 An Example is a map from feature name to a list of bytes, floats or 64-bit
 integers.  In protobuf wire format: ``Example.features`` is field 1,
 ``Features.feature`` is field 1 (map entries with key 1 and value 2), and a
 ``Feature`` holds ``bytes_list`` (1), ``float_list`` (2) or ``int64_list`` (3),
 each with its values in field 1 (packed for floats and integers).
-
-A TFRecord file is a sequence of records: 8-byte little-endian length, masked
-CRC32C of those 8 bytes, the payload, masked CRC32C of the payload.
+``example_blocks`` handles many records together.
 """
 
 from __future__ import annotations
@@ -18,10 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from seqforge.functions.crc32c import crc32c_many, mask
-
 BYTES, FLOAT, INT64 = "bytes", "float", "int64"
-_LIST_FIELD = {BYTES: 1, FLOAT: 2, INT64: 3}
+LIST_FIELD = {BYTES: 1, FLOAT: 2, INT64: 3}
 
 
 @dataclass(frozen=True)
@@ -37,7 +33,7 @@ class RecordError(ValueError):
     """A truncated, corrupt or unparsable record."""
 
 
-def _varint(n: int) -> bytes:
+def varint(n: int) -> bytes:
     if n < 0:
         n += 1 << 64
     out = bytearray()
@@ -51,31 +47,31 @@ def _varint(n: int) -> bytes:
             return bytes(out)
 
 
-def _len_delimited(field: int, payload: bytes) -> bytes:
-    return _varint((field << 3) | 2) + _varint(len(payload)) + payload
+def len_delimited(field: int, payload: bytes) -> bytes:
+    return varint((field << 3) | 2) + varint(len(payload)) + payload
 
 
 def _feature_bytes(kind: str, values) -> bytes:
     if kind == BYTES:
-        inner = b"".join(_len_delimited(1, v) for v in values)
+        inner = b"".join(len_delimited(1, v) for v in values)
     elif kind == FLOAT:
         arr = np.asarray(values, dtype="<f4")
-        inner = _len_delimited(1, arr.tobytes()) if arr.size else b""
+        inner = len_delimited(1, arr.tobytes()) if arr.size else b""
     elif kind == INT64:
-        packed = b"".join(_varint(int(v)) for v in values)
-        inner = _len_delimited(1, packed) if values else b""
+        packed = b"".join(varint(int(v)) for v in values)
+        inner = len_delimited(1, packed) if values else b""
     else:
         raise ValueError(f"unknown feature kind {kind!r}")
-    return _len_delimited(_LIST_FIELD[kind], inner)
+    return len_delimited(LIST_FIELD[kind], inner)
 
 
 def encode_example(features: Sequence[tuple[str, str, Sequence]]) -> bytes:
     """Serialise ``[(name, kind, values), ...]`` as an Example payload."""
     entries = b"".join(
-        _len_delimited(1, _len_delimited(1, name.encode("utf-8"))
-                       + _len_delimited(2, _feature_bytes(kind, values)))
+        len_delimited(1, len_delimited(1, name.encode("utf-8"))
+                       + len_delimited(2, _feature_bytes(kind, values)))
         for name, kind, values in features)
-    return _len_delimited(1, entries)
+    return len_delimited(1, entries)
 
 
 def _read_varint(buf: bytes, pos: int, end: int) -> tuple[int, int]:
@@ -152,7 +148,7 @@ def _decode_list(buf: bytes, start: int, end: int, kind: str) -> list:
 def decode_example(payload: bytes) -> dict[str, tuple[str, list]]:
     """Parse an Example payload into ``{name: (kind, values)}``."""
     out: dict[str, tuple[str, list]] = {}
-    kinds = {v: k for k, v in _LIST_FIELD.items()}
+    kinds = {v: k for k, v in LIST_FIELD.items()}
     for f1, w1, a1, b1 in _fields(payload, 0, len(payload)):
         if f1 != 1 or w1 != 2:
             continue
@@ -175,52 +171,3 @@ def decode_example(payload: bytes) -> dict[str, tuple[str, list]]:
                         values = _decode_list(payload, a4, b4, kind)
             out[name] = (kind, values)
     return out
-
-
-def frame_records(payloads: list[bytes]) -> bytes:
-    """TFRecord framing of a batch of payloads, checksums computed together."""
-    if not payloads:
-        return b""
-    lengths = [struct.pack("<Q", len(p)) for p in payloads]
-    length_crc = mask(crc32c_many(lengths))
-    data_crc = mask(crc32c_many(payloads))
-    parts = []
-    for ln, lc, p, dc in zip(lengths, length_crc, payloads, data_crc):
-        parts.append(ln + struct.pack("<I", int(lc)) + p + struct.pack("<I", int(dc)))
-    return b"".join(parts)
-
-
-def iter_record_chunks(stream, source: str, chunk: int = 4096) -> Iterator[list[bytes]]:
-    """Read a TFRecord stream as lists of up to ``chunk`` verified payloads.
-
-    Both checksums of every record are verified a chunk at a time, so memory
-    stays bounded for files of any size.  Raises ``RecordError`` naming
-    ``source`` on a truncated record or a wrong checksum.
-    """
-    offset = 0
-    while True:
-        payloads: list[bytes] = []
-        data_crcs: list[int] = []
-        while len(payloads) < chunk:
-            head = stream.read(12)
-            if not head:
-                break
-            if len(head) < 12:
-                raise RecordError(f"{source}: truncated record header at byte {offset}")
-            (length,) = struct.unpack("<Q", head[:8])
-            (hcrc,) = struct.unpack("<I", head[8:])
-            if int(mask(crc32c_many([head[:8]]))[0]) != hcrc:
-                raise RecordError(f"{source}: wrong length checksum at byte {offset}")
-            body = stream.read(length + 4)
-            if len(body) < length + 4:
-                raise RecordError(f"{source}: truncated record at byte {offset}")
-            payloads.append(body[:length])
-            data_crcs.append(struct.unpack("<I", body[length:])[0])
-            offset += 12 + length + 4
-        if not payloads:
-            return
-        if np.any(mask(crc32c_many(payloads)) != np.asarray(data_crcs, dtype=np.uint32)):
-            raise RecordError(f"{source}: wrong data checksum")
-        yield payloads
-        if len(payloads) < chunk:
-            return

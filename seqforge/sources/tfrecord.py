@@ -1,24 +1,29 @@
 """TFRecord files of serialised Examples as a Spark data source.
 
+A record file is a sequence of records: 8-byte little-endian length, masked
+CRC32C of those 8 bytes, the payload, masked CRC32C of the payload.
+
 Reading: one input partition per file (record files cannot be split), rows
-``(shard, position, <features>)`` decoded by a declared feature list, with
-both checksums of every record verified.  A truncated or corrupt file fails
-the job with the file's name; an empty file gives no rows.
+``(shard, position, <features>)`` decoded by a declared feature list and handed to
+Spark as Arrow batches, with both checksums of every record verified.  A
+truncated or corrupt file fails the job with the file's name; an empty file
+gives no rows.
 
 Writing: each task writes its rows to a file under ``_temporary/<job>/``
-named by partition and attempt.  Only the driver's ``commit``, which receives
+named by partition and attempt.  Only the application's ``commit``, which receives
 one message per partition from the attempt that succeeded, renames those files
 to ``part-NNNNN-of-MMMMM``; a retried or speculative attempt therefore never
-leaves a duplicate shard, and nothing is visible before the write completes.
+leaves a duplicate shard.  The list of shards is written last and the reader goes
+by it, so a write that stops at any point leaves all shards or none.
 """
 
 from __future__ import annotations
 
-import datetime
 import json
 import uuid
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +32,26 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
 from pyspark.sql.types import (ArrayType, BinaryType, DataType, DateType, DoubleType, FloatType,
                                IntegerType, LongType, StringType, StructField, StructType)
 
-from seqforge.functions.example_codec import (BYTES, FLOAT, INT64, Feature, RecordError,
-                                              decode_example, encode_example, frame_records,
-                                              iter_record_chunks)
-from seqforge.sources import runs
+from seqforge.context import qualified
+from seqforge.functions.example_blocks import decode_block, encode_block, frame_records, read_blocks
+from seqforge.functions.example_codec import BYTES, FLOAT, INT64, Feature
+from seqforge.sources import storage
 
 FORMAT = "seqforge_tfrecord"
-_EPOCH = datetime.date(1970, 1, 1)
+SHARD_LIST = "_SHARDS.json"
 _SPARK_TYPES = {FLOAT: FloatType(), INT64: LongType(), BYTES: BinaryType()}
 
 
+def _locate(address: str) -> tuple[pafs.FileSystem, str]:
+    """File system and path of a full address, for tasks, which cannot reach Spark's own."""
+    if address.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + address[len("file:"):].lstrip("/")
+    if "://" not in address:
+        return pafs.LocalFileSystem(), address
+    scheme, rest = address.split("://", 1)
+    return pafs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}")
+
+
 def features_option(features: list[Feature]) -> str:
     return json.dumps([{"name": f.name, "kind": f.kind, "sequence": f.sequence} for f in features])
 
@@ -47,10 +62,6 @@ def _parse_features(text: str | None) -> list[Feature]:
     return [Feature(d["name"], d["kind"], bool(d.get("sequence", False))) for d in json.loads(text)]
 
 
-def _is_record_file(name: str) -> bool:
-    return not (name.startswith("_") or name.startswith("."))
-
-
 @dataclass
 class _FilePartition(InputPartition):
     path: str
@@ -58,45 +69,35 @@ class _FilePartition(InputPartition):
 
 class _Reader(DataSourceReader):
     def __init__(self, options: dict, schema: StructType):
-        self.path = options["path"]
+        self.path = options["path"].rstrip("/")
         self.features = _parse_features(options.get("features"))
+        self.listed = options.get("listed", "true") == "true"
 
     def partitions(self):
-        files = [p for p in runs.list_files(self.path) if _is_record_file(p.rsplit("/", 1)[-1])]
-        return [_FilePartition(p) for p in files]
+        fs, path = _locate(self.path)
+        if self.listed:
+            if fs.get_file_info(f"{path}/{SHARD_LIST}").type == pafs.FileType.NotFound:
+                raise FileNotFoundError(f"no finished record files in {self.path}")
+            with fs.open_input_stream(f"{path}/{SHARD_LIST}") as file:
+                names = [s["name"] for s in json.load(file)["shards"]]
+        else:
+            names = sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(path))
+                           if i.type == pafs.FileType.File and i.base_name[0] not in "_.")
+        return [_FilePartition(f"{self.path}/{name}") for name in names]
 
     def read(self, partition: _FilePartition):
-        fs, path = runs.split_uri(partition.path)
+        fs, path = _locate(partition.path)
         shard = partition.path.rsplit("/", 1)[-1]
         position = 0
         with fs.open_input_stream(path) as stream:
-            for chunk in iter_record_chunks(stream, partition.path):
-                for payload in chunk:
-                    if not self.features:
-                        yield (shard, position, payload)
-                    else:
-                        yield (shard, position, *self._decode(payload, partition.path, position))
-                    position += 1
-
-    def _decode(self, payload: bytes, source: str, position: int) -> list:
-        try:
-            parsed = decode_example(payload)
-        except RecordError as err:
-            raise RecordError(f"{source}: record {position}: {err}") from err
-        values = []
-        for f in self.features:
-            kind, vals = parsed.get(f.name, (None, []))
-            if kind is not None and kind != f.kind:
-                raise RecordError(f"{source}: record {position}: feature {f.name} is {kind}, "
-                                  f"declared {f.kind}")
-            if f.sequence:
-                values.append(list(vals))
-            else:
-                if len(vals) != 1:
-                    raise RecordError(f"{source}: record {position}: scalar feature {f.name} "
-                                      f"has {len(vals)} values")
-                values.append(vals[0])
-        return values
+            for block in read_blocks(stream, partition.path):
+                columns = (decode_block(block, self.features, partition.path, position) if self.features
+                           else [pa.array(block.payloads(), pa.binary())])
+                names = [f.name for f in self.features] or ["record"]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([shard] * len(block)), pa.array(np.arange(position, position + len(block))), *columns],
+                    names=["shard", "position", *names])
+                position += len(block)
 
 
 @dataclass
@@ -119,26 +120,12 @@ def _encoding(dtype: DataType) -> tuple[str, bool]:
     raise ValueError(f"type {dtype.simpleString()} cannot be stored in an Example")
 
 
-def _column_values(column: pa.ChunkedArray | pa.Array, dtype: DataType) -> list:
+def _storable(column: pa.Array, dtype: DataType) -> pa.Array:
+    """Dates as day numbers, as Examples know only numbers and bytes."""
     inner = dtype.elementType if isinstance(dtype, ArrayType) else dtype
-    values = column.to_pylist()
     if isinstance(inner, DateType):
-        conv = (lambda d: (d - _EPOCH).days)
-    elif isinstance(inner, StringType):
-        conv = (lambda s: s.encode("utf-8"))
-    else:
-        conv = None
-    out = []
-    for v in values:
-        if v is None:
-            raise ValueError("an Example cannot hold a null value")
-        if isinstance(dtype, ArrayType):
-            if any(x is None for x in v):
-                raise ValueError("an Example cannot hold a null element")
-            out.append([conv(x) for x in v] if conv else v)
-        else:
-            out.append([conv(v)] if conv else [v])
-    return out
+        column = column.cast(pa.list_(pa.int32()) if isinstance(dtype, ArrayType) else pa.int32())
+    return column
 
 
 class _Writer(DataSourceArrowWriter):
@@ -146,7 +133,7 @@ class _Writer(DataSourceArrowWriter):
         self.path = options["path"].rstrip("/")
         self.job = options.get("job_id") or uuid.uuid4().hex
         self.schema = schema
-        self.encodings = [(f.name, *_encoding(f.dataType), f.dataType) for f in schema.fields]
+        self.features = features_for(schema)
 
     def _temp_dir(self) -> str:
         return f"{self.path}/_temporary/{self.job}"
@@ -156,35 +143,35 @@ class _Writer(DataSourceArrowWriter):
         ctx = TaskContext.get()
         pid, attempt = ctx.partitionId(), ctx.attemptNumber()
         temp_path = f"{self._temp_dir()}/{pid:05d}-{attempt}-{uuid.uuid4().hex[:8]}"
-        fs, local = runs.split_uri(temp_path)
+        fs, local = _locate(temp_path)
         fs.create_dir(local.rsplit("/", 1)[0], recursive=True)
         count = 0
         with fs.open_output_stream(local) as out:
             for batch in iterator:
-                columns = [_column_values(batch.column(i), dtype)
-                           for i, (_n, _k, _s, dtype) in enumerate(self.encodings)]
-                payloads = [encode_example([(name, kind, columns[i][r])
-                                            for i, (name, kind, _s, _d) in enumerate(self.encodings)])
-                            for r in range(batch.num_rows)]
-                out.write(frame_records(payloads))
-                count += len(payloads)
+                columns = [_storable(c, f.dataType) for c, f in zip(batch.columns, self.schema.fields, strict=True)]
+                out.write(frame_records(encode_block(self.features, columns)))
+                count += batch.num_rows
         return _Written(pid, temp_path, count)
 
     def commit(self, messages):
-        total = len(messages)
-        fs, _ = runs.split_uri(self.path)
-        for m in messages:
-            final = f"{self.path}/part-{m.partition:05d}-of-{total:05d}"
-            _, src = runs.split_uri(m.temp_path)
-            _, dst = runs.split_uri(final)
-            fs.move(src, dst)
+        fs, folder = _locate(self.path)
+        shards = []
+        for m in sorted(messages, key=lambda m: m.partition):
+            name = f"part-{m.partition:05d}-of-{len(messages):05d}"
+            fs.move(_locate(m.temp_path)[1], f"{folder}/{name}")
+            shards.append({"name": name, "records": m.records})
+        fs.create_dir(_locate(self._temp_dir())[1], recursive=True)
+        written = f"{_locate(self._temp_dir())[1]}/{SHARD_LIST}"
+        with fs.open_output_stream(written) as file:
+            file.write(json.dumps({"shards": shards}).encode())
+        fs.move(written, f"{folder}/{SHARD_LIST}")
         self._cleanup()
 
     def abort(self, messages):
         self._cleanup()
 
     def _cleanup(self) -> None:
-        fs, temp = runs.split_uri(self._temp_dir())
+        fs, temp = _locate(self._temp_dir())
         if fs.get_file_info(temp).type != pafs.FileType.NotFound:
             fs.delete_dir(temp)
         parent = temp.rsplit("/", 1)[0]
@@ -198,7 +185,8 @@ class TFRecordSource(DataSource):
     """``spark.read.format(FORMAT)`` / ``df.write.format(FORMAT)`` for TFRecord files.
 
     Options: ``path``; for reading, ``features`` (JSON list of name, kind
-    and sequence flag) to decode Examples, else raw ``record`` bytes.
+    and sequence flag) to decode Examples, else raw ``record`` bytes, and
+    ``listed``, "false" for files that came without a list of shards.
     """
 
     @classmethod
@@ -229,17 +217,22 @@ def register(spark: SparkSession) -> None:
 
 def write_records(df: DataFrame, path: str) -> None:
     """Write each partition of ``df`` as one TFRecord shard under a new folder ``path``."""
-    if runs.exists(path) and runs.list_files(path):
+    if storage.list_files(path):
         raise FileExistsError(f"{path} already holds files")
     register(df.sparkSession)
-    df.write.format(FORMAT).mode("append").option("path", path) \
+    df.write.format(FORMAT).mode("append").option("path", qualified(df.sparkSession, path)) \
         .option("job_id", uuid.uuid4().hex).save()
 
 
-def read_records(spark: SparkSession, path: str, features: list[Feature] | None = None) -> DataFrame:
-    """Rows of every record file in ``path``, decoded by ``features`` when given."""
+def read_records(spark: SparkSession, path: str, features: list[Feature] | None = None,
+                 listed: bool = True) -> DataFrame:
+    """Rows of every record file in ``path``, decoded by ``features`` when given.
+
+    Only a finished ``write_records`` can be read.  ``listed=False`` takes all
+    files there instead, for folders that other programs wrote.
+    """
     register(spark)
-    reader = spark.read.format(FORMAT).option("path", path)
+    reader = spark.read.format(FORMAT).option("path", qualified(spark, path)).option("listed", str(listed).lower())
     if features:
         reader = reader.option("features", features_option(features))
     return reader.load()
