@@ -8,10 +8,10 @@ own output instead of adding to it: nothing is lost or counted twice.
 
 * ``ingest_feed``: validation splits each batch into quarantined rows and
   accepted rows; accepted rows are reduced per key inside the batch and
-  appended to a change log.  The curated table is the change log reduced per
-  key (``read_curated``), and ``compact`` folds the log into a base snapshot.
-  The reduction (latest delivery wins, copies add up) is associative, so the
-  result does not depend on batch boundaries.
+  appended to a change log.  The curated table is a base snapshot and the
+  change log reduced per key (``read_curated``), and ``compact`` folds the log
+  into a new base.  The reduction (latest delivery wins, copies add up) is associative, so the
+  result depends neither on batch boundaries nor on when the log was folded.
 * ``load_counts``: per-batch partial counts per delivery day, element and
   station; the totals are their sums.  Nothing is dropped for lateness.
 * ``season_examples``: a stateful operator keyed by station-year collects a
@@ -22,7 +22,6 @@ own output instead of adding to it: nothing is lost or counted twice.
 from __future__ import annotations
 
 import datetime
-import json
 import uuid
 
 import pandas as pd
@@ -36,9 +35,9 @@ from seqforge.operators import cleaning
 from seqforge.operators.climate import delay_days, season_close, utc_day
 from seqforge.functions.sequences import gaps_from_sorted
 from seqforge.operators.examples import DEFAULT_RECIPE, ExampleRecipe, label_splits
-from seqforge.sources import runs
+from seqforge.sources import storage
 
-COMPACTION = "_compacted.json"
+LOG, BASES, STATE = "changes", "bases", "_state"
 
 
 def read_feed(spark: SparkSession, source: str, schema: StructType,
@@ -65,8 +64,13 @@ def _batch_writer(target: str, prepare):
 # ---------------------------------------------------------------- ingest
 
 def ingest_feed(spark: SparkSession, feed: DataFrame, stations: DataFrame,
-                element_codes: DataFrame, curated: str, quarantine: str, checkpoint: str) -> None:
-    """Validate and upsert the feed until it is drained (restartable)."""
+                element_codes: DataFrame, curated: str, quarantine: str, checkpoint: str,
+                compact_after: int = 100) -> None:
+    """Validate and upsert the feed until it is drained (restartable).
+
+    Once the change log holds more than ``compact_after`` batches it is folded
+    into the base, so that reads stay fast.
+    """
     checked = cleaning.validate_readings(feed, stations, element_codes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -75,58 +79,79 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, stations: DataFrame,
             .parquet(f"{quarantine}/batch={batch_id:010d}")
         accepted = rows.where(F.col("problem").isNull()).drop("problem")
         cleaning.current_readings(accepted).write.mode("overwrite") \
-            .parquet(f"{curated}/changes/batch={batch_id:010d}")
+            .parquet(f"{curated}/{LOG}/batch={batch_id:010d}")
         rows.unpersist()
 
     _run(checked.writeStream.foreachBatch(write), checkpoint)
+    if len(_unfolded(curated)) > compact_after:
+        compact(spark, curated)
+
+
+def _batches(curated: str) -> list[int]:
+    """Batches in the change log whose write has finished."""
+    found = [int(name.removeprefix("batch=")) for name in storage.list_dirs(f"{curated}/{LOG}")]
+    return [b for b in found if storage.exists(f"{curated}/{LOG}/batch={b:010d}/_SUCCESS")]
+
+
+def _state(curated: str) -> tuple[int, dict]:
+    """Number and content of the record that names the base and the last batch folded into it."""
+    number, record = storage.latest_record(f"{curated}/{STATE}")
+    return number, record or {"base": None, "through_batch": -1}
+
 
+def _unfolded(curated: str) -> list[int]:
+    through = _state(curated)[1]["through_batch"]
+    return [b for b in _batches(curated) if b > through]
 
-def _compaction(curated: str) -> dict | None:
-    path = f"{curated}/{COMPACTION}"
-    return json.loads(runs.read_text(path)) if runs.exists(path) else None
+
+def _read_log(spark: SparkSession, curated: str, batches: list[int]) -> DataFrame:
+    return spark.read.parquet(*(f"{curated}/{LOG}/batch={b:010d}" for b in batches))
+
+
+def read_base(spark: SparkSession, curated: str) -> DataFrame:
+    """The base snapshot in force, without the change log."""
+    base = _state(curated)[1]["base"]
+    if base is None:
+        raise FileNotFoundError(f"no base snapshot under {curated}")
+    return spark.read.parquet(f"{curated}/{BASES}/{base}")
 
 
 def read_curated(spark: SparkSession, curated: str) -> DataFrame:
     """Current row per key: the base snapshot and later changes reduced together."""
-    parts = []
-    state = _compaction(curated)
-    if state is not None:
-        parts.append(spark.read.parquet(state["base"]))
-    if runs.exists(f"{curated}/changes"):
-        changes = spark.read.parquet(f"{curated}/changes")
-        if state is not None:
-            changes = changes.where(F.col("batch") > state["through_batch"])
-        parts.append(changes.drop("batch"))
-    if not parts:
-        raise FileNotFoundError(f"nothing ingested under {curated}")
-    log = parts[0]
-    for p in parts[1:]:
-        log = log.unionByName(p)
-    return merge_changes(log)
-
-
-def compact(spark: SparkSession, curated: str) -> str:
-    """Fold the change log into a new base snapshot and record the batch it covers.
-
-    Nothing is deleted: the record names the base in force, and later reads
-    skip changes up to the recorded batch.
+    based, log = _state(curated)[1]["base"] is not None, _unfolded(curated)
+    if not log:
+        return read_base(spark, curated)
+    changes = _read_log(spark, curated, log)
+    return merge_changes(read_base(spark, curated).unionByName(changes) if based else changes)
+
+
+def compact(spark: SparkSession, curated: str) -> None:
+    """Fold the change log into a new base snapshot, without changing what readers get.
+
+    The new base is written to a folder of its own, then one record switches readers
+    to it and drops the folded batches from the log at the same moment.  A
+    compaction that stops before leaves the old base and the whole log in force, and one that
+    is overtaken by another fails.  Batches that arrive meanwhile stay in the
+    log.  Files no longer read stay until they are cleaned up; ``superseded`` lists them.
     """
-    changes = spark.read.parquet(f"{curated}/changes")
-    through = changes.agg(F.max("batch")).first()[0]
-    base = f"{curated}/base-{uuid.uuid4().hex}"
-    state = _compaction(curated)
-    log = changes.where(F.col("batch") <= through).drop("batch")
-    if state is not None:
-        log = spark.read.parquet(state["base"]).unionByName(
-            changes.where((F.col("batch") > state["through_batch"])
-                          & (F.col("batch") <= through)).drop("batch"))
-    merge_changes(log).write.parquet(base)
-    temp = f"{curated}/.compaction-{uuid.uuid4().hex}"
-    runs.write_text(temp, json.dumps({"base": base, "through_batch": int(through)}))
-    fs, src = runs.split_uri(temp)
-    _, dst = runs.split_uri(f"{curated}/{COMPACTION}")
-    fs.move(src, dst)
-    return base
+    number, state = _state(curated)
+    log = [b for b in _batches(curated) if b > state["through_batch"]]
+    if not log:
+        return
+    changes = _read_log(spark, curated, log)
+    if state["base"] is not None:
+        changes = spark.read.parquet(f"{curated}/{BASES}/{state['base']}").unionByName(changes)
+    base = f"base-{number + 1:010d}-{uuid.uuid4().hex[:8]}"
+    merge_changes(changes).write.parquet(f"{curated}/{BASES}/{base}")
+    storage.publish_record(f"{curated}/{STATE}", number + 1, {"base": base, "through_batch": max(log)})
+
+
+def superseded(curated: str) -> list[str]:
+    """Folders that readers starting now do not need: folded batches and earlier bases."""
+    _, state = _state(curated)
+    old = [b for b in storage.list_dirs(f"{curated}/{BASES}") if state["base"] and b < state["base"]]
+    folded = [b for b in _batches(curated) if b <= state["through_batch"]]
+    return [f"{curated}/{BASES}/{b}" for b in old] + [f"{curated}/{LOG}/batch={b:010d}" for b in folded]
 
 
 def merge_changes(log: DataFrame) -> DataFrame:
