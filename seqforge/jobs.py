@@ -317,13 +317,8 @@ def _write_run(spark: SparkSession, folder: str) -> tuple[str, prep.RunConfig]:
 
 def preprocess_run(spark: SparkSession, folder: str) -> DataFrame:
     """Write one new run and return its rows, one per example and output mode."""
-    run, config = _write_run(spark, folder)
-    parts = [batch_plan.read_run_mode(spark, run, m.name).drop("shard", "position")
-             .select(F.lit(m.name).alias("mode"), "*") for m in config.output_modes]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    run, _ = _write_run(spark, folder)
+    return batch_plan.read_run(spark, run)
 
 
 def fit_transforms(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,14 +439,11 @@ def _record_features():
             Feature("temperature", FLOAT, True)]
 
 
-def _export(spark: SparkSession, folder: str, mode: str = "training", shards: int = 4) -> str:
+def _export(spark: SparkSession, folder: str, mode: str = "training", shards: int = SHARDS) -> str:
     from seqforge.sources import tfrecord
     rows = _project_schema(prep.mode_rows(_examples(spark, folder), mode), WEATHER_SCHEMA)
-    placed = ordering.shuffle_rows(rows, shards, SEED)
-    sharded = (placed.repartitionById(shards, F.col("shard")).sortWithinPartitions("position")
-               .drop("shard", "position"))
     path = workspace(spark, "records")
-    tfrecord.write_records(sharded, path)
+    tfrecord.write_records(ordering.shuffled_shards(rows, shards, SEED), path)
     return path
 
 
@@ -515,12 +507,16 @@ def qflag_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- publishing
 
-def publish_yearly_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish corrected readings by year (only changed years rewritten) and read them back."""
+def publish_yearly_partitions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish corrected readings by year under ``root`` and read them back.
+
+    Run again with the same ``root`` it rewrites only years that changed, and
+    finishes what a stopped run left open.  Without one the table gets a new folder.
+    """
     from seqforge.plans import publish
     merged = cleaning.merge_sources(tables.readings(spark, folder))
     content = cleaning.apply_corrections(merged, tables.corrections(spark, folder)) \
         .withColumn("year", F.year("date"))
-    root = workspace(spark, "published")
+    root = root or workspace(spark, "published")
     publish.publish_by_year(spark, content, root)
     return publish.read_published(spark, root, content.schema)

@@ -85,6 +85,18 @@ def shuffle_rows(examples: DataFrame, shards: int, seed: int,
     return placed.drop("_h")
 
 
+def shuffled_shards(examples: DataFrame, shards: int, seed: int,
+                    key: Sequence[str] = ("id", "date")) -> DataFrame:
+    """The rows in ``shards`` partitions, placed and ordered as ``shuffle_rows`` numbers them.
+
+    Written out, each partition is one shard.  The rows move once.
+    """
+    h = seeded_hash(F.lit(seed), *[F.col(k) for k in key])
+    return (examples.withColumn("_h", h)
+            .repartitionById(shards, F.pmod(F.col("_h"), F.lit(shards)).cast("int"))
+            .sortWithinPartitions("_h", *key).drop("_h"))
+
+
 def epochs(df: DataFrame, start: int, count: int | None) -> DataFrame:
     """Replay the rows for epochs ``start .. start+count-1`` (``epoch`` column).
 
@@ -114,34 +126,49 @@ def repeat_epochs(examples: DataFrame, start: int, count: int | None, seed: int,
     return ranked.select("epoch", *key, "rank")
 
 
-def padded_batches(ordered: DataFrame, batch_size: int, position: str = "position",
-                   sequence_fields: Sequence[str] = ("duration", "temperature"),
-                   groups: Sequence[str] = (), pad: float = 0.0,
-                   drop_remainder: bool = False) -> DataFrame:
-    """Cut positioned rows into batches and right-pad sequences per batch.
+def cut_batches(placed: DataFrame, batch_size: int, position: str = "position",
+                sequence_fields: Sequence[str] = ("duration", "temperature"),
+                groups: Sequence[str] = (), drop_remainder: bool = False) -> DataFrame:
+    """Batch, slot and padded lengths of positioned rows, from the lengths of their sequences.
 
     ``batch_id = position div batch_size`` and ``slot = position mod
-    batch_size``.  Each sequence field is padded with ``pad`` to the longest
-    length of that field in its batch; ``<field>_length`` keeps the true
-    length.  With ``drop_remainder`` a short last batch is left out.
+    batch_size``.  ``<field>_longest`` is the greatest ``<field>_length`` of the
+    batch.  With ``drop_remainder`` a short last batch is left out.
     """
     pos = F.col(position)
-    df = ordered.withColumn("batch_id", F.floor(pos / batch_size).cast("bigint")) \
+    df = placed.withColumn("batch_id", F.floor(pos / batch_size).cast("bigint")) \
         .withColumn("slot", (pos % batch_size).cast("int"))
-    for field in sequence_fields:
-        df = df.withColumn(f"{field}_length", F.size(field))
-    # One row per batch: longest length of each field and the row count.  The
-    # small table is joined back, so the rows themselves are not reshuffled.
+    # One row per batch, joined back, so the rows themselves are not reshuffled.
     per_batch = df.groupBy(*groups, "batch_id").agg(
-        *[F.max(f"{field}_length").alias(f"_max_{field}") for field in sequence_fields],
+        *[F.max(f"{field}_length").alias(f"{field}_longest") for field in sequence_fields],
         F.count(F.lit(1)).alias("_batch_rows"))
     df = join_dimension(df, per_batch, [*groups, "batch_id"], "inner")
     if drop_remainder:
         df = df.where(F.col("_batch_rows") == batch_size)
+    return df.drop("_batch_rows")
+
+
+def pad_sequences(batched: DataFrame, sequence_fields: Sequence[str], pad: float = 0.0) -> DataFrame:
+    """Right-pad each sequence with ``pad`` to its batch's longest, as ``cut_batches`` found it."""
+    df = batched
     for field in sequence_fields:
-        df = df.withColumn(field, pad_to(F.col(field), F.col(f"_max_{field}"), pad)
-                           .cast(ordered.schema[field].dataType))
-    return df.drop("_batch_rows", *[f"_max_{field}" for field in sequence_fields])
+        df = df.withColumn(field, pad_to(F.col(field), F.col(f"{field}_longest"), pad)
+                           .cast(batched.schema[field].dataType))
+    return df.drop(*[f"{field}_longest" for field in sequence_fields])
+
+
+def padded_batches(ordered: DataFrame, batch_size: int, position: str = "position",
+                   sequence_fields: Sequence[str] = ("duration", "temperature"),
+                   groups: Sequence[str] = (), pad: float = 0.0,
+                   drop_remainder: bool = False) -> DataFrame:
+    """Cut positioned rows into batches and right-pad sequences per batch.
+
+    Each sequence field is padded to its longest length in the batch;
+    ``<field>_length`` keeps the true length.
+    """
+    df = ordered.withColumns({f"{field}_length": F.size(field) for field in sequence_fields})
+    return pad_sequences(cut_batches(df, batch_size, position, sequence_fields, groups, drop_remainder),
+                         sequence_fields, pad)
 
 
 def batch_examples(examples: DataFrame, batch_size: int = 128,

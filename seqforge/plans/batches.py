@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +19,16 @@ from pyspark.sql.types import StructType
 
 from seqforge.functions.seeded import seeded_hash
 from seqforge.functions.sequences import sparse_by_length, sparse_by_sentinel
-from seqforge.operators.ordering import (buffered_shuffle, epochs, global_positions,
-                                         padded_batches, shard_read_order)
+from seqforge.operators.ordering import (buffered_shuffle, cut_batches, epochs, global_positions,
+                                         pad_sequences, shard_read_order)
 from seqforge.operators.scaling import IDENTITY, apply_zscore
 from seqforge.operators.schema import Schema
 from seqforge.plans.preprocess import load_statistics, read_statistics
-from seqforge.sources import runs
+from seqforge.sources import runs, storage
 
 def mode_info(run: str, mode: str) -> dict:
     """Transform, scaling flag and stored schema of one mode of a run."""
-    return json.loads(runs.read_text(f"{run}/{mode}/mode.json"))
+    return json.loads(storage.read_text(f"{run}/{mode}/mode.json"))
 
 
 def read_run_mode(spark: SparkSession, run: str, mode: str) -> DataFrame:
@@ -50,6 +51,13 @@ def read_run_mode(spark: SparkSession, run: str, mode: str) -> DataFrame:
                      *schema.fieldNames())
 
 
+def read_run(spark: SparkSession, run: str) -> DataFrame:
+    """The rows of all output modes of a run, each with its ``mode``."""
+    modes = [m for m in storage.list_dirs(run) if storage.exists(f"{run}/{m}/mode.json")]
+    parts = [read_run_mode(spark, run, m).drop("shard", "position").select(F.lit(m).alias("mode"), "*") for m in modes]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def scaled_on_read(spark: SparkSession, run: str, mode: str, transform: str,
                    schema: Schema, rows: DataFrame, transform_run: str | None = None) -> DataFrame:
     """Rows of a mode scaled like the training data.
@@ -89,32 +97,28 @@ def load_batches(spark: SparkSession, root: str, mode: str, epoch_count: int, se
     run = runs.latest_committed_run(root)
     transform_run = runs.latest_committed_run(transform_root) if transform_root else None
     stored = read_run_mode(spark, run, mode)
-    if order == "shards":
-        read = shard_read_order(stored, epoch_count, seed, cycle_length, block_length,
-                                shuffle=True, start=start)
-        shuffled = buffered_shuffle(read, buffer_size, seed)
-        rows = scaled_on_read(spark, run, mode, transform, schema, stored, transform_run)
-        placed = shuffled.join(rows, ["shard", "position"]).withColumnRenamed("new_order", "_pos")
-    elif order == "stored":
-        read = shard_read_order(stored, epoch_count, seed, cycle_length, block_length,
-                                shuffle=False, start=start)
-        rows = scaled_on_read(spark, run, mode, transform, schema, stored, transform_run)
-        placed = read.join(rows, ["shard", "position"]).withColumnRenamed("order", "_pos")
-    elif order == "hash":
-        rows = scaled_on_read(spark, run, mode, transform, schema,
-                              stored.drop("shard", "position"), transform_run)
-        replay = epochs(rows, start, epoch_count)
+    place = ["shard", "position"]
+    seq_fields = [f.name for f in schema.sequences()]
+    # Only places and lengths are replayed and ordered; the features join them at the end.
+    lengths = stored.select(*place, *keys, *[F.size(n).alias(f"{n}_length") for n in seq_fields])
+    if order == "hash":
+        replay = epochs(lengths, start, epoch_count)
         replay = replay.withColumn("_h", seeded_hash(F.lit(seed), F.col("epoch"),
                                                      *[F.col(k) for k in keys]))
-        placed = global_positions(replay, ["_h", *keys], groups=["epoch"], name="_pos",
-                                  group_count=epoch_count)
+        placed = global_positions(replay, ["_h", *keys, *place], groups=["epoch"], name="_pos",
+                                  group_count=epoch_count).drop("_h", *keys)
+    elif order in ("shards", "stored"):
+        read = shard_read_order(stored, epoch_count, seed, cycle_length, block_length,
+                                shuffle=order == "shards", start=start).withColumnRenamed("order", "_pos")
+        if order == "shards":
+            read = buffered_shuffle(read, buffer_size, seed, "_pos").withColumnRenamed("new_order", "_pos")
+        placed = read.join(lengths.drop(*keys), place)
     else:
         raise ValueError(f"unknown order {order!r}; use 'hash', 'shards' or 'stored'")
-    seq_fields = [f.name for f in schema.sequences()]
-    batched = padded_batches(placed, batch_size, position="_pos", sequence_fields=seq_fields,
-                             groups=["epoch"], pad=pad, drop_remainder=drop_remainder)
-    return batched.select("epoch", "batch_id", "slot", *keys, *[f.name for f in schema.fields],
-                          *[f"{n}_length" for n in seq_fields])
+    slots = cut_batches(placed, batch_size, "_pos", seq_fields, ["epoch"], drop_remainder)
+    rows = scaled_on_read(spark, run, mode, transform, schema, stored, transform_run)
+    return pad_sequences(slots.join(rows, place), seq_fields, pad).select(
+        "epoch", "batch_id", "slot", *keys, *schema.names, *[f"{n}_length" for n in seq_fields])
 
 
 def read_in_stored_order(spark: SparkSession, root: str, mode: str, schema: Schema, batch_size: int = 128,

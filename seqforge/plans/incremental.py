@@ -12,7 +12,6 @@ previous state in force and simply runs again from the recorded cutoff.
 from __future__ import annotations
 
 import datetime
-import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,22 +19,18 @@ from pyspark.sql import functions as F
 
 from seqforge.context import join_dimension, materialize
 from seqforge.operators.examples import DEFAULT_RECIPE, ExampleRecipe, build_examples, select_season_readings
-from seqforge.sources import runs
+from seqforge.sources import storage
 
-PROGRESS = "_progress.json"
+PROGRESS = "_progress"
 
 
 def _progress(store: str) -> dict | None:
-    path = f"{store}/{PROGRESS}"
-    return json.loads(runs.read_text(path)) if runs.exists(path) else None
+    return storage.latest_record(f"{store}/{PROGRESS}")[1]
 
 
 def _swap_progress(store: str, record: dict) -> None:
-    temp = f"{store}/.progress-{uuid.uuid4().hex}"
-    runs.write_text(temp, json.dumps(record))
-    fs, src = runs.split_uri(temp)
-    _, dst = runs.split_uri(f"{store}/{PROGRESS}")
-    fs.move(src, dst)
+    number, _ = storage.latest_record(f"{store}/{PROGRESS}")
+    storage.publish_record(f"{store}/{PROGRESS}", number + 1, record)
 
 
 def _iso(ts: datetime.datetime) -> str:

@@ -4,26 +4,40 @@ From one configuration: validate it, build the examples once (written to the
 shared checkpoint folder so every mode reads the same rows and a lost
 executor never recomputes the source query), fit all analysis modes in one
 aggregation, then per output mode filter, scale, cast to the declared schema,
-optionally shuffle into seeded shards and write.  The commit marker is
-written last.
+optionally shuffle into seeded shards and write.  The run folder is reserved
+before the first write and the commit marker is written last.
+
+``read_config`` takes the configuration from a JSON file, so that other examples,
+fields or modes need another file and no code::
+
+    {"data": {"path": "examples.sql",
+              "schema": [{"name": "latitude", "kind": "float32"},
+                         {"name": "temperature", "kind": ["float32"], "transform": "z"}]},
+     "modes": [{"name": "analysis"},
+               {"name": "training", "transform": "analysis", "shuffle": true},
+               {"name": "testing", "transform": "identity"}],
+     "output": {"path": "hdfs:///runs/%Y-%m-%d-%H-%M-%S"}}
 """
 
 from __future__ import annotations
 
 import datetime
 import json
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqforge.context import materialize
-from seqforge.operators.ordering import shuffle_rows
+from seqforge.operators.ordering import shuffled_shards
 from seqforge.operators.scaling import (IDENTITY, apply_zscore, fit_zscore, has_label,
                                         require_fitted)
 from seqforge.operators.schema import WEATHER_SCHEMA, Schema, project_schema
-from seqforge.sources import runs
+from seqforge.sources import runs, sql_source, storage
 
 KEYS = ("id", "date")
 
@@ -44,7 +58,11 @@ class Mode:
 
 @dataclass(frozen=True)
 class RunConfig:
-    """One preprocessing run: output root, field schema, modes, shard count and seed."""
+    """One preprocessing run: output root, field schema, modes, shard count and seed.
+
+    Runs get a folder below ``output_root`` that ``run_name`` names, with the
+    start time in place of its ``strftime`` fields.
+    """
     output_root: str
     schema: Schema = WEATHER_SCHEMA
     modes: tuple[Mode, ...] = (
@@ -58,6 +76,7 @@ class RunConfig:
     keys: tuple[str, ...] = KEYS
     substring_match: bool = False
     format: str = "parquet"
+    run_name: str = runs.RUN_NAME_FORMAT
 
     @property
     def analysis_modes(self) -> list[str]:
@@ -72,6 +91,8 @@ class RunConfig:
         names = [m.name for m in self.modes]
         if len(set(names)) != len(names):
             raise ValueError("mode names must be unique")
+        if bad := [n for n in names if not n or "/" in n or "," in n or n.startswith(("_", "."))]:
+            raise ValueError(f"mode names cannot name folders: {bad}")
         analysis = set(self.analysis_modes)
         for m in self.output_modes:
             if m.transform != IDENTITY and m.transform not in analysis:
@@ -113,7 +134,7 @@ def load_statistics(stats: DataFrame, mode: str, fields: Sequence[str]) -> dict[
 def write_statistics(stats: DataFrame, path: str, scaled_schema: dict) -> None:
     """Write a statistics table and the scaled example schema as JSON beside it."""
     stats.coalesce(1).write.mode("errorifexists").parquet(f"{path}/statistics")
-    runs.write_text(f"{path}/schema.json", json.dumps(scaled_schema))
+    storage.write_text(f"{path}/schema.json", json.dumps(scaled_schema))
 
 
 def write_statistics_rows(rows: list, path: str, scaled_schema: dict) -> None:
@@ -122,9 +143,6 @@ def write_statistics_rows(rows: list, path: str, scaled_schema: dict) -> None:
     The rows are bounded by the configuration, so they are written directly
     instead of through a Spark job.
     """
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
     table = pa.table({
         "transform": pa.array([r["transform"] for r in rows], pa.string()),
         "field": pa.array([r["field"] for r in rows], pa.string()),
@@ -132,10 +150,10 @@ def write_statistics_rows(rows: list, path: str, scaled_schema: dict) -> None:
         "mean": pa.array([r["mean"] for r in rows], pa.float64()),
         "variance": pa.array([r["variance"] for r in rows], pa.float64()),
     })
-    fs, folder = runs.split_uri(f"{path}/statistics")
-    fs.create_dir(folder, recursive=True)
-    pq.write_table(table, f"{folder}/part-00000.parquet", filesystem=fs)
-    runs.write_text(f"{path}/schema.json", json.dumps(scaled_schema))
+    file = pa.BufferOutputStream()
+    pq.write_table(table, file)
+    storage.write_bytes(f"{path}/statistics/part-00000.parquet", file.getvalue().to_pybytes())
+    storage.write_text(f"{path}/schema.json", json.dumps(scaled_schema))
 
 
 def read_statistics(spark: SparkSession, path: str) -> DataFrame:
@@ -156,13 +174,15 @@ def preprocess_run(spark: SparkSession, examples: DataFrame, config: RunConfig,
                    clock: Callable[[], datetime.datetime] | None = None) -> str:
     """Fit, transform and write one new run; returns the committed run path."""
     config.validate()
-    run = runs.new_run(config.output_root, clock)
+    run = runs.run_path(f"{config.output_root.rstrip('/')}/{config.run_name}", clock)
+    runs.refuse_existing(run)
     source = materialize(examples, "run-source")
 
     fitted_table = fit_transforms(source, config).collect()
     scalars, sequences = _z_fields(config.schema)
     statistics = require_fitted(fitted_table, config.analysis_modes, scalars + sequences)
 
+    runs.reserve(run)
     scaled_schema = config.schema.struct().jsonValue()
     for mode in config.analysis_modes:
         write_statistics_rows([r for r in fitted_table if r["transform"] == mode],
@@ -172,17 +192,14 @@ def preprocess_run(spark: SparkSession, examples: DataFrame, config: RunConfig,
         rows = mode_rows(source, mode.name, config.substring_match)
         out = scale_mode(rows, config, mode.transform, statistics)
         if mode.shuffle:
-            placed = shuffle_rows(out, config.shards, config.seed, config.keys)
-            out = (placed.repartitionById(config.shards, F.col("shard"))
-                   .sortWithinPartitions("position")
-                   .drop("shard", "position"))
+            out = shuffled_shards(out, config.shards, config.seed, config.keys)
         target = runs.mode_examples(run, mode.name)
         if config.format == "tfrecord":
             from seqforge.sources import tfrecord
             tfrecord.write_records(out, target)
         else:
             out.write.mode("errorifexists").parquet(target)
-        runs.write_text(f"{run}/{mode.name}/mode.json", json.dumps({
+        storage.write_text(f"{run}/{mode.name}/mode.json", json.dumps({
             "transform": mode.transform,
             "scaled": mode.transform != IDENTITY,
             "format": config.format,
@@ -190,3 +207,51 @@ def preprocess_run(spark: SparkSession, examples: DataFrame, config: RunConfig,
         }))
     runs.commit(run)
     return run
+
+
+def _known(section: dict, name: str, required: set[str], optional: set[str] = frozenset()) -> dict:
+    """A section of a configuration; missing and unknown entries are errors."""
+    if missing := required - section.keys():
+        raise ValueError(f"{name} lacks {', '.join(sorted(missing))}")
+    if unknown := section.keys() - required - optional:
+        raise ValueError(f"{name} has unknown entries {', '.join(sorted(unknown))}")
+    return section
+
+
+def read_config(path: str) -> tuple[str, RunConfig]:
+    """SQL text and validated configuration from a JSON file.
+
+    ``data`` names the SQL file (from the configuration's own folder unless the path is absolute)
+    and the fields, with ``transform`` "z", "none" or left out.  ``modes`` lists
+    analysis modes (without transform) and output modes.  ``output.path`` ends with the folder
+    of the run and may hold ``strftime`` fields; ``shards``, ``seed``, ``keys``, ``format`` and
+    ``substring_match`` stand beside it.  A ``pipeline`` section for other runners is left unread.
+    """
+    described = _known(json.loads(storage.read_text(path)), "the configuration", {"data", "modes", "output"}, {"pipeline"})
+    data = _known(described["data"], "data", {"path", "schema"})
+    output = dict(_known(described["output"], "output", {"path"},
+                         {"shards", "seed", "keys", "format", "substring_match"}))
+    fields = []
+    for spec in data["schema"]:
+        _known(spec, "a field", {"name", "kind"}, {"transform"})
+        fields.append({**spec, "transform": None if spec.get("transform") == "none" else spec.get("transform")})
+    modes = tuple(Mode(**_known(m, "a mode", {"name"}, {"transform", "shuffle"})) for m in described["modes"])
+    root, _, name = output.pop("path").rstrip("/").rpartition("/")
+    config = RunConfig(root, Schema.parse(fields), modes, run_name=name,
+                       **{k: tuple(v) if k == "keys" else v for k, v in output.items()})
+    config.validate()
+    sql = data["path"]
+    if "://" not in sql and not os.path.isabs(sql):
+        sql = f"{path.rpartition('/')[0] or '.'}/{sql}"
+    return storage.read_text(sql), config
+
+
+def configured_run(spark: SparkSession, path: str, views: dict[str, DataFrame] | None = None,
+                   clock: Callable[[], datetime.datetime] | None = None) -> str:
+    """Write the run that a configuration file describes; returns its path.
+
+    The SQL reads ``views`` and whatever the session's catalog holds.  A wrong
+    configuration fails before any of it is read.
+    """
+    text, config = read_config(path)
+    return preprocess_run(spark, sql_source.run_sql(spark, text, views or {}), config, clock)

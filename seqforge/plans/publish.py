@@ -3,7 +3,7 @@
 Layout under the table root::
 
     data/<version>/_year=YYYY/part-*.parquet   one folder per published year version
-    _manifest/manifest-NNNNNNNNNN.json         which version each year currently uses
+    _manifest/version-NNNNNNNNNN.json          which version each year currently uses
 
 A publish computes a per-year checksum of the new content in one aggregation,
 compares it with the current manifest and writes only changed years, all in
@@ -17,46 +17,21 @@ input writes nothing.
 
 from __future__ import annotations
 
-import json
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqforge.context import materialize
-from seqforge.sources import runs
+from seqforge.sources import storage
 
 MANIFEST_DIR = "_manifest"
-_MANIFEST = re.compile(r"^manifest-(\d{10})\.json$")
-
-
-def _manifests(root: str) -> list[tuple[int, str]]:
-    found = []
-    for path in runs.list_files(f"{root}/{MANIFEST_DIR}"):
-        m = _MANIFEST.match(path.rsplit("/", 1)[-1])
-        if m:
-            found.append((int(m.group(1)), path))
-    return sorted(found)
 
 
 def current_manifest(root: str) -> dict:
     """The manifest in force: ``{"sequence": n, "years": {year: {...}}}``."""
-    found = _manifests(root)
-    if not found:
-        return {"sequence": 0, "years": {}}
-    return json.loads(runs.read_text(found[-1][1]))
-
-
-def _write_manifest(root: str, manifest: dict) -> None:
-    folder = f"{root}/{MANIFEST_DIR}"
-    runs.make_dirs(folder)
-    final = f"{folder}/manifest-{manifest['sequence']:010d}.json"
-    temp = f"{folder}/.tmp-{uuid.uuid4().hex}"
-    runs.write_text(temp, json.dumps(manifest, sort_keys=True))
-    fs, src = runs.split_uri(temp)
-    _, dst = runs.split_uri(final)
-    fs.move(src, dst)
+    _, record = storage.latest_record(f"{root}/{MANIFEST_DIR}")
+    return record or {"sequence": 0, "years": {}}
 
 
 def year_checksums(df: DataFrame, year_col: str = "year") -> dict[int, dict]:
@@ -91,14 +66,14 @@ def publish_by_year(spark: SparkSession, df: DataFrame, root: str, year_col: str
     if changed:
         (content.where(F.col(year_col).isin(changed))
          .withColumn("_year", F.col(year_col))
-         .repartition(F.col("_year"))
+         .hint("rebalance", "_year")  # few files a year, and several tasks for a large one
          .write.partitionBy("_year").parquet(target))
     years = {y: v for y, v in old.items() if (y in sums or y in kept) and y not in changed}
     for y in changed:
         years[y] = {**sums[y], "path": f"{target}/_year={y}"}
     new_manifest = {"sequence": manifest["sequence"] + 1,
                     "years": {str(y): years[y] for y in sorted(years)}}
-    _write_manifest(root, new_manifest)
+    storage.publish_record(f"{root}/{MANIFEST_DIR}", new_manifest["sequence"], new_manifest)
     return new_manifest
 
 
@@ -126,12 +101,11 @@ def split_by_problem(checked: DataFrame, root: str, problem: str = "problem") ->
     staged = f"{root}/_staged"
     status = F.when(F.col(problem).isNull(), F.lit("curated")).otherwise(F.lit("quarantine"))
     checked.withColumn("_status", status).write.partitionBy("_status").parquet(staged)
-    fs, _ = runs.split_uri(root)
     for name in ("curated", "quarantine"):
         src = f"{staged}/_status={name}"
         dst = f"{root}/{name}"
-        if runs.exists(src):
-            fs.move(runs.split_uri(src)[1], runs.split_uri(dst)[1])
+        if storage.exists(src):
+            storage.move(src, dst)
         else:
             checked.where(F.lit(False)).write.parquet(dst)
     return f"{root}/curated", f"{root}/quarantine"

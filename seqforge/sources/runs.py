@@ -1,13 +1,11 @@
 """Versioned runs: timestamped folders of tables, committed by a marker.
 
-A run lives at ``<root>/<YYYY-mm-dd-HH-MM-SS>`` (UTC start time).  Each mode's
-examples and each fitted transform are written as tables below it, and an
-empty ``_SUCCESS`` marker is written last.  Readers only consider runs with a
+A run lives in a folder named by its UTC start time.  Whoever writes a run first
+reserves the folder, so of two runs started in the same second one is refused.
+Each mode's examples and each fitted transform are written as tables below it,
+and an empty ``_SUCCESS`` marker is written last.  Readers only consider runs with a
 marker, so a stopped or still running job is never read, and a stopped run can
 simply be rerun under a new name.
-
-Folder operations go through ``pyarrow.fs``, which speaks the local file
-system, HDFS and object stores alike.
 """
 
 from __future__ import annotations
@@ -16,94 +14,48 @@ import datetime
 import re
 from collections.abc import Callable
 
-import pyarrow.fs as pafs
+from seqforge.sources import storage
 
 COMMIT_MARKER = "_SUCCESS"
+RESERVATION = "_RESERVED"
 RUN_NAME_FORMAT = "%Y-%m-%d-%H-%M-%S"
 RUN_NAME_PATTERN = re.compile(r"^\d{4}-\d{2}-\d{2}-\d{2}-\d{2}-\d{2}$")
 
 
-def split_uri(uri: str) -> tuple[pafs.FileSystem, str]:
-    """File system and path for a local path, a ``file:`` URI or a remote URI."""
-    if uri.startswith("file:"):
-        path = uri[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return pafs.LocalFileSystem(), path
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
-
-
-def exists(uri: str) -> bool:
-    fs, path = split_uri(uri)
-    return fs.get_file_info(path).type != pafs.FileType.NotFound
-
-
-def make_dirs(uri: str) -> None:
-    fs, path = split_uri(uri)
-    fs.create_dir(path, recursive=True)
-
-
-def write_text(uri: str, text: str) -> None:
-    fs, path = split_uri(uri)
-    with fs.open_output_stream(path) as out:
-        out.write(text.encode("utf-8"))
-
-
-def read_text(uri: str) -> str:
-    fs, path = split_uri(uri)
-    with fs.open_input_stream(path) as src:
-        return src.read().decode("utf-8")
-
-
-def list_dirs(uri: str) -> list[str]:
-    """Names of the immediate sub-folders of ``uri`` (empty when it is missing)."""
-    fs, path = split_uri(uri)
-    if fs.get_file_info(path).type == pafs.FileType.NotFound:
-        return []
-    infos = fs.get_file_info(pafs.FileSelector(path, recursive=False))
-    return sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory)
-
-
-def list_files(uri: str) -> list[str]:
-    """Full paths of the files directly inside ``uri``, sorted by name."""
-    fs, path = split_uri(uri)
-    if fs.get_file_info(path).type == pafs.FileType.NotFound:
-        return []
-    infos = fs.get_file_info(pafs.FileSelector(path, recursive=False))
-    prefix = uri[: len(uri) - len(path)] if uri.endswith(path) else ""
-    return sorted(prefix + i.path for i in infos if i.type == pafs.FileType.File)
-
-
-def run_name(now: datetime.datetime) -> str:
-    """Run folder name for a start time, rendered in UTC."""
+def run_path(template: str, clock: Callable[[], datetime.datetime] | None = None) -> str:
+    """``template`` with the start time (UTC) in place of its ``strftime`` fields."""
+    now = (clock or (lambda: datetime.datetime.now(datetime.timezone.utc)))()
     if now.tzinfo is None:
         now = now.replace(tzinfo=datetime.timezone.utc)
-    return now.astimezone(datetime.timezone.utc).strftime(RUN_NAME_FORMAT)
+    return now.astimezone(datetime.timezone.utc).strftime(template.rstrip("/"))
 
 
-def new_run(root: str, clock: Callable[[], datetime.datetime] | None = None) -> str:
-    """Path of a new run under ``root``; refuses a folder that already exists."""
-    now = (clock or (lambda: datetime.datetime.now(datetime.timezone.utc)))()
-    path = f"{root.rstrip('/')}/{run_name(now)}"
-    if exists(path):
-        raise FileExistsError(f"run {path} already exists; refusing to write into it")
-    return path
+def refuse_existing(run: str) -> None:
+    if storage.exists(run):
+        raise FileExistsError(f"run {run} already exists; refusing to write into it")
+
+
+def reserve(run: str) -> None:
+    """Claim a run folder that does not exist yet, for this writer alone."""
+    refuse_existing(run)
+    try:
+        storage.reserve(f"{run}/{RESERVATION}")
+    except FileExistsError:
+        raise FileExistsError(f"run {run} was reserved by another writer") from None
 
 
 def commit(run: str) -> None:
     """Write the commit marker; call it after every table of the run is written."""
-    write_text(f"{run}/{COMMIT_MARKER}", "")
+    storage.write_text(f"{run}/{COMMIT_MARKER}", "")
 
 
 def is_committed(run: str) -> bool:
-    return exists(f"{run}/{COMMIT_MARKER}")
+    return storage.exists(f"{run}/{COMMIT_MARKER}")
 
 
 def latest_committed_run(root: str) -> str:
     """The committed run under ``root`` with the greatest timestamp name."""
-    names = [n for n in list_dirs(root) if RUN_NAME_PATTERN.match(n)]
+    names = [n for n in storage.list_dirs(root) if RUN_NAME_PATTERN.match(n)]
     for name in sorted(names, reverse=True):
         run = f"{root.rstrip('/')}/{name}"
         if is_committed(run):

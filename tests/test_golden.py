@@ -11,7 +11,7 @@ from seqforge.operators.examples import build_examples
 from seqforge.operators.ordering import batch_examples
 from seqforge.plans import batches, preprocess
 from seqforge.plans.batches import sparsify_sequences
-from seqforge.sources import runs
+from seqforge.sources import runs, storage
 
 from . import golden
 
@@ -87,8 +87,8 @@ def test_reader_ignores_uncommitted_and_fails_without_runs(spark, examples, scra
         runs.latest_committed_run(scratch)
     config = preprocess.RunConfig(output_root=scratch)
     run = preprocess.preprocess_run(spark, examples, config, clock=_clock)
-    runs.make_dirs(f"{scratch}/2030-01-01-00-00-00/staging")
-    runs.make_dirs(f"{scratch}/not-a-run")
+    storage.make_dirs(f"{scratch}/2030-01-01-00-00-00/staging")
+    storage.make_dirs(f"{scratch}/not-a-run")
     assert runs.latest_committed_run(scratch) == run
 
 
@@ -97,7 +97,7 @@ def test_empty_analysis_set_fails_before_writing(spark, examples, scratch):
     held_out = examples.where(F.col("mode") != "analysis,training")
     with pytest.raises(ValueError):
         preprocess.preprocess_run(spark, held_out, config, clock=_clock)
-    assert runs.list_dirs(scratch) == []
+    assert storage.list_dirs(scratch) == []
 
 
 def test_unknown_transform_is_rejected_before_any_job(scratch):
@@ -178,7 +178,7 @@ def test_runs_in_record_format(spark, examples, scratch):
                                     preprocess.RunConfig(output_root=record_root, format="tfrecord"),
                                     clock=_clock)
     import os
-    assert sorted(os.listdir(f"{run}/validation/examples"))[0].startswith("part-00000-of-")
+    assert sorted(os.listdir(f"{run}/validation/examples"))[1].startswith("part-00000-of-")
     for mode in ("training", "validation", "testing"):
         a = batches.read_run_mode(spark, runs.latest_committed_run(parquet_root), mode).drop("shard", "position")
         b = batches.read_run_mode(spark, run, mode).drop("shard", "position")
