@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 from seqforge.context import materialize
 
 
-def located(rows: DataFrame) -> tuple[DataFrame, Column]:
+def located(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, Column]:
     """The rows, and a column with the file and the position in it of each.
 
-    Rows that do not come straight from Parquet files are written once first.
+    Rows that do not come straight from Parquet files are written first, to ``folder`` or,
+    for the life of the session, to the shared workspace.
     """
     try:
         place = rows.metadataColumn("_metadata")
         rows.select(place["row_index"])
     except AnalysisException:
-        rows = materialize(rows, "located-rows")
+        if folder is None:
+            rows = materialize(rows, "located-rows")
+        else:
+            rows.write.parquet(folder)
+            rows = rows.sparkSession.read.parquet(folder)
         place = rows.metadataColumn("_metadata")
     return rows, F.struct(place["file_path"].alias("file"), place["row_index"].alias("row"))
