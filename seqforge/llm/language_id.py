@@ -6,8 +6,8 @@ share in the longest known context; a byte that is new there first costs the
 escape, then is looked up one context shorter, down to a uniform choice among
 256 (escape estimator C, without exclusion).  The language with the
 shortest total code wins.  Statistics are frozen after training, so the cost of
-every byte in every context is worked out once, and scoring a text is two
-table look-ups a byte for all languages together.
+every byte in every context is worked out once, and scoring a text is a few
+table look-ups a byte and language.  A tree holds only contexts and bytes that its language has.
 """
 
 from __future__ import annotations
@@ -32,19 +32,35 @@ SCORED_BYTES = 1_000_000
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Frozen code lengths.
+class ContextTree:
+    """Frozen code lengths of one language.
 
     symbol: class of each byte; class 0 holds all bytes that training never met.
-    context: row of ``bits`` for each three symbol classes, most recent last.
-    bits: code length by context and next symbol, for every language.
+    pair: context row of the last two symbols (the last one counts most).
+    context: context row for each row of ``pair`` and the symbol before.
+    bits: code length by context row and next symbol.
     """
 
-    languages: list[str]
     symbol: np.ndarray
+    pair: np.ndarray
     context: np.ndarray
     bits: np.ndarray
 
+    def costs(self, data: np.ndarray) -> np.ndarray:
+        """Bits of every byte but the first three, given the three before it."""
+        codes = self.symbol[data]
+        width = self.bits.shape[1]
+        rows = self.context[self.pair[codes[2:-1] * width + codes[1:-2]] * width + codes[:-3]]
+        return self.bits.ravel()[rows * width + codes[3:]]
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """One context tree per language, in the order of their names."""
+
+    languages: list[str]
+    trees: list[ContextTree]
+
     def code_lengths(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits of each text under each language, and its length in bytes."""
         data = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
@@ -53,31 +69,28 @@ class LanguageModel:
         some = np.flatnonzero(sizes)
         if not len(some):
             return total, sizes
-        codes = self.symbol[np.frombuffer(b"".join(PAD + data[i] for i in some), np.uint8)]
-        width = self.symbol.max() + 1
-        rows = self.context[(codes[:-3] * width + codes[1:-2]) * width + codes[2:-1]]
-        costs = self.bits[rows * width + codes[3:]]
+        joined = np.frombuffer(b"".join(PAD + data[i] for i in some), np.uint8)
         ends = np.cumsum(sizes[some] + ORDER) - ORDER
-        edges = np.stack([ends - sizes[some], ends], 1).ravel()
-        edges = edges[:-1] if edges[-1] >= len(costs) else edges
-        total[some] = np.add.reduceat(costs, edges, axis=0, dtype=np.float64)[::2]
+        edges = np.stack([ends - sizes[some], ends], 1).ravel()[:-1]  # the last text ends with the costs
+        for i, tree in enumerate(self.trees):
+            total[some, i] = np.add.reduceat(tree.costs(joined), edges, dtype=np.float64)[::2]
         return total, sizes
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of every byte with the three before it, by label."""
     for batch in batches:
-        for start, texts in blocks(batch.column(1)):
+        for start, texts in blocks(batch.column(1), SCORED_BYTES):
             labels = batch.column(0).slice(start, len(texts)).to_pylist()
             for label in sorted(set(labels)):
                 data = b"".join(PAD + t.lower().encode("utf-8", "surrogatepass")
                                 for t, x in zip(texts, labels, strict=True) if x == label)
-                codes = np.frombuffer(data, np.uint8).astype(np.int64)
+                codes = np.frombuffer(data, np.uint8).astype(np.uint32)
                 grams, counts = np.unique(
                     ((codes[:-3] << 24) | (codes[1:-2] << 16) | (codes[2:-1] << 8) | codes[3:])[codes[3:] > 0],
                     return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([label] * len(grams), pa.string()), pa.array(grams), pa.array(counts)],
+                    [pa.array([label] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(counts)],
                     names=["label", "gram", "n"])
 
 
@@ -108,40 +121,42 @@ def train(labelled: DataFrame, label: str = "lang", text: str = "text",
 
 def freeze(languages: list[str], labels: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> LanguageModel:
     """Code lengths from the counts of each byte (lowest 8 bits) after the three before it."""
-    language = np.searchsorted(np.array(languages, object), labels.astype(object)) if len(labels) else labels
-    language = np.asarray(language, np.int64)
-    met = np.unique(np.concatenate([(grams >> s) & 255 for s in (0, 8, 16, 24)])) if len(grams) else np.zeros(0, int)
-    symbol = np.zeros(256, np.int64)
+    return LanguageModel(languages, [context_tree(grams[labels == name], counts[labels == name]) for name in languages])
+
+
+def context_tree(grams: np.ndarray, counts: np.ndarray) -> ContextTree:
+    """The tree of one language; without counts every byte costs eight bits."""
+    met = np.unique(np.concatenate([(grams >> s) & 255 for s in (0, 8, 16, 24)]))
+    symbol = np.zeros(256, np.int32)
     symbol[met] = np.arange(1, len(met) + 1)
-    width, many = len(met) + 1, len(languages)
-    past = [symbol[(grams >> s) & 255] for s in (24, 16, 8)]
+    width = len(met) + 1
+    past = [symbol[(grams >> s) & 255] for s in (8, 16, 24)]  # most recent first
     following = symbol[grams & 255]
 
-    bits = np.full((1, width, many), 8.0, np.float32)  # below the empty context: one of 256 bytes
-    context = np.zeros(1, np.int64)                    # row of each context of the order before
+    bits = np.full((1, width), 8.0, np.float32)  # below the empty context: one of 256 bytes
+    at, newest = np.zeros(len(grams), np.int64), 0  # row of each gram's context, and the first of the last order
+    longer = []                                     # row of each context and one more symbol before it
     for order in range(ORDER + 1):
-        code = np.zeros(len(grams), np.int64)
-        for x in past[ORDER - order:]:
-            code = code * width + x
+        open_ = at >= newest  # only known contexts have longer ones
+        code = at[open_] * width + (past[order - 1][open_] if order else 0)
         codes, place = np.unique(code, return_inverse=True)
-        size = np.bincount(place, counts, len(codes))
-        kept = size >= (MIN_CONTEXT_COUNT if order else 0)
-        rows = np.where(kept, np.cumsum(kept) - 1, -1)
-        shorter = context[codes[kept] % (width ** (order - 1))] if order else np.zeros(kept.sum(), np.int64)
+        kept = np.bincount(place, counts[open_], len(codes)) >= (MIN_CONTEXT_COUNT if order else 0)
+        rows = np.where(kept, len(bits) + np.cumsum(kept) - 1, codes // width)
+        seen = np.zeros((int(kept.sum()), width))
         use = kept[place]
-        seen = np.zeros((int(kept.sum()), width, many), np.float32)
-        np.add.at(seen, (rows[place][use], following[use], language[use]), counts[use])
+        np.add.at(seen, (rows[place][use] - len(bits), following[open_][use]), counts[open_][use])
         total, distinct = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            escape = np.where(total > 0, np.log2((total + distinct) / distinct), 0)
-            new = np.where(seen > 0, np.log2((total + distinct) / seen), escape + bits[shorter])
-        if order:  # contexts left out keep the row of the next shorter one
-            longer = np.tile(context, width)
-            longer[codes[kept]] = len(bits) + np.arange(len(new))
-            context, bits = longer, np.concatenate([bits, new.astype(np.float32)])
-        else:
-            bits = new.astype(np.float32) if len(new) else bits
-    return LanguageModel(languages, symbol, context.astype(np.int32), bits.reshape(len(bits) * width, many))
+        with np.errstate(divide="ignore"):
+            new = np.where(seen > 0, np.log2((total + distinct) / seen),
+                           np.log2((total + distinct) / distinct) + bits[codes[kept] // width])
+        table = np.repeat(np.arange(len(bits), dtype=np.int32), width)
+        table[codes] = rows
+        longer.append(table)
+        at[open_] = rows[place]
+        newest, bits = len(bits), np.concatenate([bits, new.astype(np.float32)])
+    last = longer[1][longer[0][0] * width + np.arange(width)]
+    pair = longer[2][last[:, None] * width + np.arange(width)].ravel()
+    return ContextTree(symbol, pair, longer[3], bits)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
