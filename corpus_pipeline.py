@@ -43,8 +43,8 @@ def remove_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of the documents, with their token ids, in sequences of 4096 tokens."""
-    # Workers stay alive between stages, so they keep fewer words than packing alone would.
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), cached_words=300_000)
+    # Workers stay alive for other stages, which need the memory too.
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), cache_bytes=60_000_000, keep_tokenizer=False)
 
 
 STAGES = [

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from seqforge.context import ship_package
 from seqforge.llm.trie_bpe import byte_letters
-from seqforge.llm.words import WordIds, blocks, words
+from seqforge.llm.words import WordIds, blocks, release_memory, words
 
 SMALLEST = 32
 OUTPUT_BYTES = 8_000_000
@@ -46,7 +46,7 @@ class WordTokenizer:
     a time; words that hold an added token or the mark of a word's end go through the tokenizer itself.
     """
 
-    def __init__(self, definition: str, cached_words: int = 700_000):
+    def __init__(self, definition: str, cache_bytes: int):
         import tiktoken
         from tokenizers import Tokenizer
 
@@ -65,7 +65,7 @@ class WordTokenizer:
         self.border = ranks[b" "]
         self.merger = tiktoken.Encoding("words", pat_str=rf"[^{WORD_END} ]+{WORD_END}| ", mergeable_ranks=ranks,
                                         special_tokens={})
-        self.ids = WordIds(self._encode_new, most=cached_words)
+        self.ids = WordIds(self._encode_new, cache_bytes)
 
     def _encode_new(self, new: set[bytes]) -> dict[bytes, bytes]:
         marks = [m for m in (WORD_END.encode(), *self.added) if m in b" ".join(new)]
@@ -92,9 +92,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str, cached_words: int) -> WordTokenizer:
+def _tokenizer(definition: str, cache_bytes: int) -> WordTokenizer:
     """Kept from task to task of a Python worker."""
-    return WordTokenizer(definition, cached_words)
+    return WordTokenizer(definition, cache_bytes)
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -145,9 +145,9 @@ class Bins:
         return rows
 
 
-def _pack(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int, cached_words: int,
-          schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    tokenizer = _tokenizer(definition, cached_words)
+def _pack(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int, cache_bytes: int,
+          keep: bool, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    tokenizer = _tokenizer(definition, cache_bytes)
     bins = Bins(capacity, TaskContext.get().partitionId() << 36)
     end = np.array([end_id], "<u4").tobytes()
     rows: list[tuple] = []
@@ -176,10 +176,15 @@ def _pack(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capac
     rows += bins.rest()
     if rows:
         yield batch_of(rows)
+    if not keep:
+        del tokenizer, rows, bins
+        _tokenizer.cache_clear()
+        release_memory()
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 4096,
-                   doc_id: str = "doc_id", text: str = "text", cached_words: int = 700_000) -> DataFrame:
+                   doc_id: str = "doc_id", text: str = "text", cache_bytes: int = 130_000_000,
+                   keep_tokenizer: bool = True) -> DataFrame:
     """Pieces of all documents with their place in sequences of at most ``capacity`` tokens.
 
     ``capacity`` is a power of two.  Columns: ``doc_id``, ``start`` (tokens of the document before the piece), ``length``,
@@ -189,8 +194,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capaci
     null ids are separate documents; other columns are not read.  The tokenizer is a
     lower-case BPE with word ends that drops white space.  There is no shuffle, and ids of sequences depend
     only on the partition, so a task that runs again gives the same rows.
-    Each Python worker keeps the ids of about ``cached_words`` words, some 15 MB per 100,000; fewer cost
-    time, never results.
+    Each Python worker keeps the ids of words it has met, up to ``cache_bytes``, and the tokenizer for its
+    next task.  ``keep_tokenizer=False`` frees both when a task ends, for sessions that go on with other work.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -202,4 +207,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capaci
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     schema = T.StructType([rows.schema["doc_id"], *(T.StructField(n, t) for n, t in PIECE_COLUMNS)])
     return rows.mapInArrow(partial(_pack, definition=definition, end_id=end_id, capacity=capacity,
-                                   cached_words=cached_words, schema=to_arrow_schema(schema)), schema)
+                                   cache_bytes=cache_bytes, keep=keep_tokenizer, schema=to_arrow_schema(schema)), schema)

@@ -29,7 +29,11 @@ from seqforge.llm.words import WordIds, blocks
 
 # The split pattern of byte-level BPE vocabularies of this format.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Places before a space where splitting a text changes no word: not amid white space.
+BORDER = regex.compile(r"(?V1)(?<=\S)(?= )|(?= \S)")
+AMID_SPACE = regex.compile(r"\s (?:\s|\Z)")
 MAX_CACHED_PAIRS = 1_000_000
+CACHE_BYTES = 80_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -69,7 +73,7 @@ class TrieEncoder:
             self.merge[pair] = order
             self.rank[made], self.parts[made] = order, pair
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.chunk_ids = WordIds(self._encode_new)
+        self.chunk_ids = WordIds(self._encode_new, CACHE_BYTES)
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart when their bytes are encoded together."""
@@ -137,9 +141,9 @@ class TrieEncoder:
 
     @staticmethod
     def _chunks(text: str) -> list[str]:
-        """Parts that are split into words independently: each begins with the only space at its border."""
-        if "  " in text or text[:1] == " " or text[-1:] == " ":
-            return [text]
+        """Parts that are split into words independently; all but the first begin with a space."""
+        if AMID_SPACE.search(text):
+            return BORDER.split(text)
         first, *others = text.split(" ")
         return [first, *(" " + x for x in others)]
 

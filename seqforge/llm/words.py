@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
 BLOCK_BYTES = 4_000_000
+LONGEST_KEPT = 100
+ENTRY_BYTES = 170  # what Python needs for an entry besides its word and ids
 
 
 def words(text: bytes) -> list[bytes]:
@@ -44,17 +48,19 @@ class WordIds:
     """Token ids by word, kept from block to block so that each distinct word is encoded once.
 
     ``encode_new`` takes a set of words and gives the ids of each as
-    little-endian 32-bit integers.  Beyond ``most`` words it starts afresh, which
-    bounds memory and changes no result.
+    little-endian 32-bit integers.  Memory is bounded, which changes no result: words longer than
+    ``LONGEST_KEPT`` are forgotten at once, and beyond ``most_bytes`` everything is.
     """
 
-    def __init__(self, encode_new: Callable[[set], dict], most: int = 400_000):
-        self.encode_new, self.most, self.known = encode_new, most, {}
+    def __init__(self, encode_new: Callable[[set], dict], most_bytes: int):
+        self.encode_new, self.most_bytes = encode_new, most_bytes
+        self.known: dict = {}
+        self.held = 0
 
     def join(self, texts: list[list]) -> list[bytes]:
         """Ids of each text, given as its words."""
-        if len(self.known) > self.most:
-            self.known.clear()
+        if self.held > self.most_bytes:
+            self.known, self.held = {}, 0
         found = [list(map(self.known.get, text)) for text in texts]
         joined, new, waiting = [], set(), []
         for i, ids in enumerate(found):
@@ -68,4 +74,18 @@ class WordIds:
             self.known.update(self.encode_new(new))
         for i in waiting:
             joined[i] = b"".join(map(self.known.__getitem__, texts[i]))
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del self.known[word]
+            else:
+                self.held += len(word) + len(self.known[word]) + ENTRY_BYTES
         return joined
+
+
+def release_memory() -> None:
+    """Gives memory that is no longer used back to the system, where the C library can."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

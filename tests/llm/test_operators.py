@@ -10,6 +10,7 @@ import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,12 +96,22 @@ def test_texts_that_only_share_a_digest_all_stay(odd, odd_rows):
     assert len(rows) == len(odd_rows) and all(r["kept"] and r["group_size"] == 1 for r in rows)
 
 
-def test_retained_state_meets_later_documents(spark, odd, scratch):
-    first = spark.createDataFrame([(1, "p", "a")], "doc_id long, place string, digest string")
-    for doc, size in ((1, 1), (7, 2)):
-        first.withColumn("doc_id", F.lit(doc).cast("long")).write.mode("append").parquet(f"{scratch}/prints")
-        state = exact_dedup.retain(spark, f"{scratch}/prints", f"{scratch}/state").collect()
-        assert [(r["keeper"]["doc_id"], r["group_size"]) for r in state] == [(doc, size)]
+@pytest.mark.parametrize("digest", [exact_dedup.sha256_hex, lambda text: F.substring(text, 1, 1)])
+def test_batches_decide_like_one_table(spark, odd, odd_rows, scratch, digest):
+    """Also where different texts of several batches share a digest (here their first letter)."""
+    columns = ["doc_id", "keep_id", "group_size", "kept"]
+    once = exact_dedup.deduplicate(odd, digest=digest).select(columns)
+    parts = [spark.createDataFrame(part, odd.schema) for part in (odd_rows[:7], odd_rows[7:9], odd_rows[9:])]
+    for i, part in enumerate(parts):
+        if i == 1:
+            part.write.parquet(f"{scratch}/files of 1")  # texts are also found in files of the caller's own
+            part = spark.read.parquet(f"{scratch}/files of 1")
+        new = exact_dedup.deduplicate(part, digest=digest, state_dir=f"{scratch}/state", batch=str(i))
+        assert new.count() == part.count()
+    again = exact_dedup.deduplicate(parts[2], digest=digest, state_dir=f"{scratch}/state", batch="2")
+    assert again.count() == parts[2].count()
+    rows = exact_dedup.decisions(spark, f"{scratch}/state").select(columns)
+    assert sorted(map(repr, rows.collect())) == sorted(map(repr, once.collect()))
 
 
 def test_packing_places_every_token_once(odd, empty, odd_rows):
@@ -133,8 +144,11 @@ def test_full_bins_have_no_padding():
         assert all(4096 % size == 0 for _, size in pieces if size)
 
 
-@pytest.mark.parametrize("name, encoder", [("word_bpe_49k.json", packing.WordTokenizer),
-                                           ("byte_bpe_50k.json", trie_bpe.TrieEncoder)])
+def words_kept(definition: str) -> packing.WordTokenizer:
+    return packing.WordTokenizer(definition, 100_000)
+
+
+@pytest.mark.parametrize("name, encoder", [("word_bpe_49k.json", words_kept), ("byte_bpe_50k.json", trie_bpe.TrieEncoder)])
 def test_tokens_equal_the_library(name, encoder):
     rng = random.Random(3)
     letters = [*"ab  \n\t'sT1é.,!́\xa0\x1c\x01İßΣ", "<|endoftext|>"]
@@ -145,6 +159,21 @@ def test_tokens_equal_the_library(name, encoder):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [x.ids for x in want]
 
 
+@pytest.mark.parametrize("encoder", [words_kept, trie_bpe.TrieEncoder])
+def test_word_cache_is_bounded_by_bytes(encoder):
+    """Made-up code with indented lines, and text without spaces: neither is kept whole."""
+    name = "word_bpe_49k.json" if encoder is words_kept else "byte_bpe_50k.json"
+    with open(tokenizer(name), encoding="utf-8") as file:
+        made = encoder(file.read())
+    ids = made.ids if encoder is words_kept else made.chunk_ids
+    ids.most_bytes = 100_000
+    for i in range(30):
+        made.encode([f"def f{i}{j}():\n    return  {j}\n\n  " * 50 + "\u4e2d\u6587" * 500 for j in range(40)])
+        assert sum(len(w) + len(x) for w, x in ids.known.items()) < 200_000
+        assert max(map(len, ids.known)) <= 100
+    assert ids.known
+
+
 def test_encoded_documents_decode_to_their_text(odd, empty, odd_rows):
     file = tokenizer("byte_bpe_50k.json")
     rows = trie_bpe.decode_documents(trie_bpe.encode_documents(odd, file), file).collect()
@@ -195,6 +224,37 @@ def test_code_lengths_follow_the_counts():
     assert bits[0, 0] == pytest.approx(-np.log2(6 / 10)) and bits[1, 0] == 0
 
 
+def test_code_lengths_equal_brute_force():
+    rng = random.Random(6)
+    make = lambda letters: "".join(rng.choices(letters, k=400))
+    learned = {"one": [make("abcd é") for _ in range(4)], "two": [make("abxyz\u4e2d. ") for _ in range(4)]}
+    table = pa.RecordBatch.from_pylist([{"label": k, "text": t} for k, texts in learned.items() for t in texts])
+    found = pa.Table.from_batches(language_id._count([table]))
+    model = language_id.freeze(["none", "one", "two"], found["label"].to_numpy(), found["gram"].to_numpy(), found["n"].to_numpy())
+
+    def bits(texts: list[str], text: str) -> float:
+        after = defaultdict(Counter)
+        for data in (language_id.PAD + t.encode() for t in texts):
+            for i in range(3, len(data)):
+                for order in range(4):
+                    after[order, data[i - order:i]][data[i]] += 1
+
+        def cost(data: bytes, i: int, order: int) -> float:
+            if order < 0:
+                return 8.0
+            seen = after.get((order, data[i - order:i]), Counter())
+            if not seen or (order and seen.total() < language_id.MIN_CONTEXT_COUNT):
+                return cost(data, i, order - 1)
+            whole = seen.total() + len(seen)
+            return np.log2(whole / seen[data[i]]) if data[i] in seen else np.log2(whole / len(seen)) + cost(data, i, order - 1)
+        data = language_id.PAD + text.encode()
+        return sum(cost(data, i, 3) for i in range(3, len(data)))
+
+    texts = [make("abcd éxyzq\u4e2d") for _ in range(5)] + ["", "q"]
+    want = [[bits(learned.get(name, []), t) for name in model.languages] for t in texts]
+    assert model.code_lengths(texts)[0] == pytest.approx(np.array(want), rel=1e-5)
+
+
 def components(rows, rule):
     sets = {}
     for i, row in enumerate(rows):
