@@ -16,8 +16,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ ORDER = 3
 PAD = b"\0" * ORDER
 UNKNOWN = "und"
 MIN_CONTEXT_COUNT = 4
-SCORED_BYTES = 1_000_000
+SCORED_BYTES = 300_000
 
 
 @dataclass(frozen=True)
@@ -168,19 +168,20 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     code lengths go to the first language in order.
     """
 
-    @F.pandas_udf("language string, score double, bits_per_byte double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
-        parts = []
-        for _, part in blocks(pa.array(texts, pa.string()), SCORED_BYTES):
+    @F.arrow_udf("language string, score double, bits_per_byte double")
+    def identify(texts: pa.Array) -> pa.Array:
+        found, scores, lengths = [], [], []
+        for _, part in blocks(texts, SCORED_BYTES):
             bits, sizes = model.code_lengths(part)
             least = bits.min(1, keepdims=True)
-            parts.append(pd.DataFrame({
-                "language": np.array(model.languages, object)[bits.argmin(1)],
-                "score": 1 / np.exp2(np.maximum(least - bits, -1000)).sum(1),
-                "bits_per_byte": least[:, 0] / np.maximum(sizes, 1)}))
-        found = pd.concat(parts, ignore_index=True)
-        found.loc[texts.isna().to_numpy()] = (UNKNOWN, 0.0, 0.0)
-        return found
+            found.append(bits.argmin(1))
+            scores.append(1 / np.exp2(np.maximum(least - bits, -1000)).sum(1))
+            lengths.append(least[:, 0] / np.maximum(sizes, 1))
+        missing = pc.is_null(texts)
+        best = pa.array(model.languages).take(pa.array(np.concatenate(found))) if found else pa.array([], pa.string())
+        columns = [pc.if_else(missing, other, values) for other, values in (
+            (UNKNOWN, best), *((0.0, pa.array(np.concatenate(x) if x else [], pa.float64())) for x in (scores, lengths)))]
+        return pa.StructArray.from_arrays(columns, ["language", "score", "bits_per_byte"])
 
     unknown = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"),
                        F.lit(0.0).alias("bits_per_byte"))
