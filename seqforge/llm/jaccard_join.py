@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seqforge.context import join_dimension, materialize, ship_package
+from seqforge.llm.places import Intermediate
 from seqforge.llm.words import blocks, words
 from seqforge.operators.spatial import connected_components
 
 COUNTED_CHARACTERS = 16_000_000
 SKETCH_BITS = 2048
+SMALL_GROUP = 16
 
 
 @dataclass(frozen=True)
@@ -153,16 +155,24 @@ def _similar(shared: Column, size: Column, other: Column, rule: Similarity) -> C
     return shared * 100 >= (size + other - shared) * rule.percent
 
 
+def _sketches(signed: DataFrame, nodes: DataFrame) -> DataFrame:
+    return (join_dimension(signed.select("node", "sketch"), nodes, "node", "left_semi")
+            .groupBy("node").agg(F.first("sketch").alias("sketch")))
+
+
+def _sketches_allow(left: Column, right: Column, sizes: Column, rule: Similarity) -> Column:
+    """Whether two sketches differ no more than those of similar sets with so many n-grams together can."""
+    differing = F.aggregate(F.zip_with(left, right, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0),
+                            lambda total, bits: total + bits)
+    return differing * (100 + rule.percent) <= sizes * (100 - rule.percent)
+
+
 def _plausible(pairs: DataFrame, signed: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs without those whose sketches differ more than similar sets can."""
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    sketches = (join_dimension(signed.select("node", "sketch"), wanted, "node", "left_semi")
-                .groupBy("node").agg(F.first("sketch").alias("sketch")))
+    sketches = _sketches(signed, pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
     both = (pairs.join(sketches.select(F.col("node").alias("src"), F.col("sketch").alias("left")), "src")
             .join(sketches.select(F.col("node").alias("dst"), F.col("sketch").alias("right")), "dst"))
-    differing = F.aggregate(F.zip_with("left", "right", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0),
-                            lambda total, bits: total + bits)
-    return both.where(differing * (100 + rule.percent) <= (F.col("n") + F.col("m")) * (100 - rule.percent)).select(
+    return both.where(_sketches_allow(F.col("left"), F.col("right"), F.col("n") + F.col("m"), rule)).select(
         "src", "dst", "n", "m")
 
 
@@ -190,6 +200,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), doc_id: st
     from pyspark.sql.pandas.types import to_arrow_schema
 
     ship_package(docs.sparkSession)
+    tables = Intermediate(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(doc_id), F.col(text)).alias("row"),
                         F.col(text).alias("text"))
     frequent, documents = frequent_ngrams(texts.select("text"), rule)
@@ -197,7 +208,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), doc_id: st
         texts.schema["doc_id"], T.StructField("row", T.LongType()), T.StructField("node", T.LongType()),
         T.StructField("n", T.IntegerType()), T.StructField("rare", T.IntegerType()),
         T.StructField("prefix", T.ArrayType(T.LongType())), T.StructField("sketch", T.ArrayType(T.LongType()))])
-    signed = materialize(texts.mapInArrow(
+    signed = tables.keep(texts.mapInArrow(
         partial(_sign, rule=rule, frequent=frequent, documents=documents, schema=to_arrow_schema(schema)),
         schema), "ngram-signatures")
 
@@ -208,7 +219,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), doc_id: st
     keys = nodes.select("node", "row", "n", "rare", F.posexplode("prefix").alias("pos", "gram"))
     group = Window.partitionBy("gram")
     left_over = F.col("n") - F.col("pos")  # this n-gram and those after it in the order
-    shared = materialize(
+    shared = tables.keep(
         keys.withColumn("members", F.count("*").over(group))
         .withColumn("hub", F.min(F.struct("rare", "node", "n", (left_over).alias("rest"))).over(group))
         .where("members > 1").select("gram", "node", "row", "n", left_over.alias("rest"), "rare", "hub"),
@@ -219,17 +230,17 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), doc_id: st
                           & could(F.col("rest"), F.col("n"), F.col("hub.rest"), F.col("hub.n")))
              .groupBy("node", "n").agg(F.min("hub").alias("hub"))
              .select(F.col("node").alias("src"), F.col("hub.node").alias("dst"), "n", F.col("hub.n").alias("m")))
-    stars = materialize(stars, "ngram-stars")
+    stars = tables.keep(stars, "ngram-stars")
     rows_of = shared.select("node", "row").distinct()
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         """N-grams by fragment of every node in the pairs."""
         wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct().join(rows_of, "node")
-        return materialize(join_dimension(texts.select("row", "text"), wanted, "row").select("node", "text").mapInArrow(
+        return tables.keep(join_dimension(texts.select("row", "text"), wanted, "row").select("node", "text").mapInArrow(
             partial(_cut, rule=rule), "node long, fragment int, grams binary"), "ngram-sets")
 
-    close = materialize(_plausible(stars, signed, rule), "ngram-close-stars")
-    links = materialize(_links(close, sets_of(close), rule), "ngram-links")
+    close = tables.keep(_plausible(stars, signed, rule), "ngram-close-stars")
+    links = tables.keep(_links(close, sets_of(close), rule), "ngram-links")
     members = shared.select(F.col("node").alias("id")).distinct()
     labels = connected_components(members, links)
 
@@ -240,17 +251,26 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), doc_id: st
                    .where(_similar(F.least("rest", "least"), F.col("n"), F.col("least"), rule))
                    .withColumn("low", F.min("label").over(group)).withColumn("high", F.max("label").over(group))
                    .where("low != high").select("gram", "node", "n", "rest", "label"))
-    open_groups = materialize(open_groups, "ngram-open-groups")
-    a, b = open_groups.alias("a"), open_groups.alias("b")
-    crossing = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.node") < F.col("b.node"))
-                       & (F.col("a.label") != F.col("b.label"))
-                       & could(F.col("a.rest"), F.col("a.n"), F.col("b.rest"), F.col("b.n")))
+    members_open = F.count("*").over(group)
+    open_groups = tables.keep(open_groups.withColumn("members", members_open), "ngram-open-groups")
+    large = open_groups.where(F.col("members") > SMALL_GROUP)
+    sketched = large.join(_sketches(signed, large.select("node").distinct()), "node")
+
+    def crossing_pairs(groups: DataFrame, condition: Column) -> DataFrame:
+        return (groups.alias("a").join(groups.alias("b"), (F.col("a.gram") == F.col("b.gram")) & condition)
                 .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"), F.col("a.n").alias("n"),
-                        F.col("b.n").alias("m")).distinct())
+                        F.col("b.n").alias("m")))
+
+    possible = ((F.col("a.node") < F.col("b.node")) & (F.col("a.label") != F.col("b.label"))
+                & could(F.col("a.rest"), F.col("a.n"), F.col("b.rest"), F.col("b.n")))
+    # Large groups would make many pairs, so there the sketches are compared before a pair is made.
+    alike = _sketches_allow(F.col("a.sketch"), F.col("b.sketch"), F.col("a.n") + F.col("b.n"), rule)
+    crossing = crossing_pairs(open_groups.where(F.col("members") <= SMALL_GROUP), possible).unionByName(
+        crossing_pairs(sketched, possible & alike)).distinct()
     compared = stars.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    crossing = materialize(crossing.join(compared, ["src", "dst"], "left_anti"), "ngram-crossing")
-    crossing = materialize(_plausible(crossing, signed, rule), "ngram-close-crossing")
-    more = materialize(_links(crossing, sets_of(crossing), rule), "ngram-more-links")
+    crossing = tables.keep(crossing.join(compared, ["src", "dst"], "left_anti"), "ngram-crossing")
+    crossing = tables.keep(_plausible(crossing, signed, rule), "ngram-close-crossing")
+    more = tables.keep(_links(crossing, sets_of(crossing), rule), "ngram-more-links")
     if more.limit(1).count():
         labels = connected_components(members, links.unionByName(more))
 
@@ -259,10 +279,13 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), doc_id: st
               .withColumn("label", F.coalesce("label", "node")))
     firsts = owners.groupBy("label").agg(F.min("own").alias("lead"))
     leads = owners.select("node", "label").join(firsts, "label").select("node", "lead")
-    return signed.select("doc_id", "row", "node", "n").join(leads, "node", "left").select(
+    found = signed.select("doc_id", "row", "node", "n").join(leads, "node", "left").select(
         "doc_id", "row", F.col("n").cast("long").alias("n_ngrams"),
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("lead.doc_id")).alias("component_id"),
         (F.col("node").isNull() | (F.col("row") == F.col("lead.row"))).alias("first"))
+    found = materialize(found, "near-duplicates")
+    tables.remove()
+    return found
 
 
 def drop_near_copies(docs: DataFrame, rule: Similarity = Similarity(), doc_id: str = "doc_id",
