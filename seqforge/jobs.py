@@ -162,8 +162,10 @@ def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
     from seqforge.plans import publish
     merged = materialize(cleaning.merge_sources(tables.readings(spark, folder)), "merged")
     root = workspace(spark, "curated")
-    publish.merge_corrections(spark, root, merged, tables.corrections(spark, folder))
-    return publish.read_curated(spark, root)
+    corrections = tables.corrections(spark, folder)
+    publish.merge_corrections(spark, root, merged, corrections)
+    schema = cleaning.upsert_corrections(merged, corrections).withColumn("year", F.year("date")).schema
+    return publish.read_curated(spark, root, schema)
 
 
 def correction_audit(spark: SparkSession, folder: str) -> DataFrame:

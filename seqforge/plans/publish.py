@@ -135,6 +135,9 @@ def merge_corrections(spark: SparkSession, root: str, merged: DataFrame,
     return publish_by_year(spark, with_year(correct_again(curated, corrections)), root, only=years)
 
 
-def read_curated(spark: SparkSession, root: str) -> DataFrame:
-    """The curated table under ``root`` without withdrawn readings."""
-    return read_published(spark, root).where(~F.col("withdrawn")).drop("withdrawn", "year")
+def read_curated(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    """The curated table under ``root`` without withdrawn readings.
+
+    With its ``schema`` a table that holds no year yet reads as empty.
+    """
+    return read_published(spark, root, schema).where(~F.col("withdrawn")).drop("withdrawn", "year")

@@ -106,3 +106,12 @@ def test_batches_of_corrections_add_up(spark, scratch):
     got = publish.read_curated(spark, scratch)
     assert got.columns == once.columns
     assert sorted(map(str, got.collect())) == sorted(map(str, once.collect()))
+
+
+def test_no_readings_and_no_corrections_give_an_empty_table(spark, sf001, scratch):
+    from seqforge import jobs
+    from seqforge.sources import tables
+    for name in (tables.READINGS, tables.CORRECTIONS):
+        tables.read_table(spark, sf001, name).where("false").write.parquet(tables.table_path(scratch, name))
+    found = jobs.apply_corrections(spark, scratch)
+    assert found.collect() == [] and found.columns == jobs.apply_corrections(spark, sf001).columns
