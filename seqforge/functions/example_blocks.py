@@ -122,7 +122,7 @@ def read_blocks(stream, source: str, size: int = BLOCK_BYTES) -> Iterator[Block]
         if starts:
             data = np.frombuffer(held, np.uint8)
             block = Block(data, np.array(starts, np.int64), np.array(ends, np.int64))
-            stored = data[block.ends[:, None] + np.arange(4)].astype(np.uint32) @ np.array([1, 1 << 8, 1 << 16, 1 << 24], np.uint32)
+            stored = np.ascontiguousarray(data[block.ends[:, None] + np.arange(4)]).view("<u4")[:, 0]
             if np.any(mask(crc32c_spans(data, block.starts, block.ends - block.starts)) != stored):
                 raise RecordError(f"{source}: wrong data checksum between bytes {done} and {done + at}")
             yield block
