@@ -9,6 +9,8 @@ cluster's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ SEED = 42
 EPOCHS = 2
 BATCH_SIZE = 128
 SHARDS = 16
+OLDER_RUN = datetime.datetime(2018, 9, 1, tzinfo=datetime.timezone.utc)
+NEWER_RUN = datetime.datetime(2021, 5, 1, tzinfo=datetime.timezone.utc)
 
 
 def _setup(spark: SparkSession) -> None:
@@ -323,6 +327,26 @@ def preprocess_run(spark: SparkSession, folder: str) -> DataFrame:
     return batch_plan.read_run(spark, run)
 
 
+def compare_runs(spark: SparkSession, folder: str, older: datetime.datetime = OLDER_RUN,
+                 newer: datetime.datetime = NEWER_RUN) -> DataFrame:
+    """What changed, example by example, between runs written at two moments from what was known then.
+
+    The scaling statistics of both runs are written side by side to a table of their own.
+    """
+    from seqforge.context import materialize
+    from seqforge.plans import run_comparison
+    _setup(spark)
+    feeds = [tables.select_years(rows, ex.DEFAULT_RECIPE.first_year, ex.DEFAULT_RECIPE.last_year)
+             .where(F.col("element") == ex.DEFAULT_RECIPE.element)
+             for rows in (tables.readings(spark, folder), tables.corrections(spark, folder))]
+    history = materialize(cleaning.reading_history(*feeds), "history")
+    config = prep.RunConfig(output_root=workspace(spark, "runs"), shards=SHARDS, seed=SEED)
+    old, new = (prep.preprocess_run(spark, ex.build_examples(cleaning.known_at(history, moment), tables.stations(spark, folder)),
+                                    config, clock=lambda moment=moment: moment) for moment in (older, newer))
+    run_comparison.compare_statistics(spark, old, new).coalesce(1).write.parquet(workspace(spark, "run-statistics"))
+    return run_comparison.compare_runs(spark, old, new)
+
+
 def fit_transforms(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, save the statistics with the schema beside them, and read them back."""
     config = prep.RunConfig(output_root=workspace(spark, "transforms"))

@@ -10,6 +10,9 @@ shuffle instead of piling up in one task.
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,12 +85,12 @@ def good_readings(readings: DataFrame, elements: list[str] | None = None) -> Dat
 
 
 def validate_readings(readings: DataFrame, stations: DataFrame,
-                      element_codes: DataFrame) -> DataFrame:
+                      element_codes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every reading with ``problem``: the first failing check, or null.
 
     Checks in order: ``bad_id`` (malformed id), ``unknown_element`` (not a
     catalogue code), ``missing_value`` (null or -9999), ``unknown_station``
-    (id not in the station list).  Comparisons are exact.
+    (id not in the station list).  Comparisons are exact.  Columns in ``keep`` stay.
     """
     known_elements = element_codes.select(F.col("element").alias("_code"),
                                           F.lit(True).alias("_known_element"))
@@ -102,7 +105,13 @@ def validate_readings(readings: DataFrame, stations: DataFrame,
                .when(F.col("_known_element").isNull(), F.lit("unknown_element"))
                .when(~usable(), F.lit("missing_value"))
                .when(F.col("_known_station").isNull(), F.lit("unknown_station")))
-    return joined.select(*READING_COLUMNS, problem.alias("problem"))
+    return joined.select(*READING_COLUMNS, *keep, problem.alias("problem"))
+
+
+def tidy_code(code: Column) -> Column:
+    """A mistyped id or element code without white space around it and in capitals."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    return F.translate(F.btrim(code, F.lit(" \t\r\n")), letters, letters.upper())
 
 
 def orphan_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -247,3 +256,10 @@ def reading_history(readings: DataFrame, corrections: DataFrame) -> DataFrame:
     changes = moments.withColumn("_before", F.lag(state).over(in_time)).where(~state.eqNullSafe(F.col("_before")))
     return (changes.withColumn("valid_to", F.lead("at").over(in_time)).where("present")
             .select(*KEY, "value", "qflag", F.col("at").alias("valid_from"), "valid_to"))
+
+
+def known_at(history: DataFrame, moment: datetime.datetime) -> DataFrame:
+    """The readings of a ``reading_history`` as they were known at one moment."""
+    at = F.lit(moment)
+    return (history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
+            .drop("valid_from", "valid_to"))

@@ -81,6 +81,11 @@ def zscore(x: Column, mean: float, variance: float) -> Column:
     return centred / F.lit(float(variance) ** 0.5)
 
 
+def undo_zscore(z: Column, mean: float, variance: float) -> Column:
+    """The value that ``zscore`` turned into ``z``."""
+    return z * F.lit(float(variance) ** 0.5 if variance else 1.0) + F.lit(float(mean))
+
+
 def _scaler(mean: float, variance: float):
     def scale(v: Column) -> Column:
         return zscore(v, mean, variance)

@@ -12,6 +12,7 @@ own output instead of adding to it: nothing is lost or counted twice.
   change log reduced per key (``read_curated``), and ``compact`` folds the log
   into a new base.  The reduction (latest delivery wins, copies add up) is associative, so the
   result depends neither on batch boundaries nor on when the log was folded.
+  ``replay_quarantine`` takes back rows whose codes were only mistyped.
 * ``load_counts``: per-batch partial counts per delivery day, element and
   station; the totals are their sums.  Nothing is dropped for lateness.
 * ``season_examples``: a stateful operator keyed by station-year collects a
@@ -23,6 +24,8 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +34,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
+from seqforge.context import materialize
 from seqforge.operators import cleaning
 from seqforge.operators.climate import delay_days, season_close, utc_day
 from seqforge.functions.sequences import gaps_from_sorted
@@ -38,6 +42,7 @@ from seqforge.operators.examples import DEFAULT_RECIPE, ExampleRecipe, label_spl
 from seqforge.sources import storage
 
 LOG, BASES, STATE = "changes", "bases", "_state"
+REPAIRS, REPLAYS, LEFT = "repairs", "_replays", "_left"
 
 
 def read_feed(spark: SparkSession, source: str, schema: StructType,
@@ -87,10 +92,15 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, stations: DataFrame,
         compact(spark, curated)
 
 
+def _finished(folder: str) -> list[int]:
+    """Batches in a folder whose write has finished."""
+    found = [int(name.removeprefix("batch=")) for name in storage.list_dirs(folder) if name.startswith("batch=")]
+    return [b for b in found if storage.exists(f"{folder}/batch={b:010d}/_SUCCESS")]
+
+
 def _batches(curated: str) -> list[int]:
-    """Batches in the change log whose write has finished."""
-    found = [int(name.removeprefix("batch=")) for name in storage.list_dirs(f"{curated}/{LOG}")]
-    return [b for b in found if storage.exists(f"{curated}/{LOG}/batch={b:010d}/_SUCCESS")]
+    """Finished batches in the change log."""
+    return _finished(f"{curated}/{LOG}")
 
 
 def _state(curated: str) -> tuple[int, dict]:
@@ -116,13 +126,24 @@ def read_base(spark: SparkSession, curated: str) -> DataFrame:
     return spark.read.parquet(f"{curated}/{BASES}/{base}")
 
 
-def read_curated(spark: SparkSession, curated: str) -> DataFrame:
-    """Current row per key: the base snapshot and later changes reduced together."""
-    based, log = _state(curated)[1]["base"] is not None, _unfolded(curated)
-    if not log:
-        return read_base(spark, curated)
-    changes = _read_log(spark, curated, log)
-    return merge_changes(read_base(spark, curated).unionByName(changes) if based else changes)
+def read_curated(spark: SparkSession, curated: str, count_repaired: bool = False) -> DataFrame:
+    """Current row per key: base snapshot, later changes and repaired rows reduced together.
+
+    ``copies`` counts the rows of a key; ``count_repaired`` adds ``repaired``, how
+    many of them were taken back from the quarantine.
+    """
+    log, repairs = _unfolded(curated), _replays(curated)[1]["repairs"]
+    accepted = [_read_log(spark, curated, log)] if log else []
+    if _state(curated)[1]["base"] is not None or not log:
+        accepted.append(read_base(spark, curated))
+    parts = [rows.withColumn("repaired", F.lit(0).cast("bigint")) for rows in accepted]
+    if repairs:
+        parts.append(spark.read.parquet(*(f"{curated}/{REPAIRS}/{name}" for name in repairs))
+                     .withColumn("repaired", F.col("copies")))
+    rows = reduce(DataFrame.unionByName, parts)
+    if log or repairs:
+        rows = merge_changes(rows, ("copies", "repaired"))
+    return rows if count_repaired else rows.drop("repaired")
 
 
 def compact(spark: SparkSession, curated: str) -> None:
@@ -154,13 +175,64 @@ def superseded(curated: str) -> list[str]:
     return [f"{curated}/{BASES}/{b}" for b in old] + [f"{curated}/{LOG}/batch={b:010d}" for b in folded]
 
 
-def merge_changes(log: DataFrame) -> DataFrame:
-    """Reduce per-key partial results: latest delivery wins, copies add up."""
+def merge_changes(log: DataFrame, counts: Sequence[str] = ("copies",)) -> DataFrame:
+    """Reduce per-key partial results: latest delivery wins, counts add up."""
     reduced = (log.groupBy(*cleaning.KEY)
                .agg(F.min(cleaning.latest_delivery_order()).alias("_pick"),
-                    F.sum("copies").alias("copies")))
+                    *(F.sum(name).alias(name) for name in counts)))
     return reduced.select(*cleaning.KEY, "_pick.value", "_pick.mflag", "_pick.qflag",
-                          "_pick.sflag", "_pick.obs_time", "_pick.loaded_at", "copies")
+                          "_pick.sflag", "_pick.obs_time", "_pick.loaded_at", *counts)
+
+
+# ---------------------------------------------------------------- quarantine
+
+def _replays(curated: str) -> tuple[int, dict]:
+    """Number and content of the record that names repaired rows and what is left of the quarantine."""
+    number, record = storage.latest_record(f"{curated}/{REPLAYS}")
+    return number, record or {"repairs": [], "left": None, "through_batch": -1}
+
+
+def _quarantined(curated: str, quarantine: str) -> list[str]:
+    """Folders that hold the rows in quarantine now."""
+    _, state = _replays(curated)
+    left = [f"{quarantine}/{LEFT}/{state['left']}"] if state["left"] else []
+    return left + [f"{quarantine}/batch={b:010d}" for b in _finished(quarantine) if b > state["through_batch"]]
+
+
+def read_quarantine(spark: SparkSession, curated: str, quarantine: str) -> DataFrame:
+    """The quarantined rows as delivered, each with its ``problem``, without those repaired since."""
+    return spark.read.parquet(*_quarantined(curated, quarantine))
+
+
+def replay_quarantine(spark: SparkSession, curated: str, quarantine: str, stations: DataFrame,
+                      element_codes: DataFrame) -> None:
+    """Repair quarantined rows with a mistyped id or element and merge them into the curated table.
+
+    Repaired are white space around both codes and small letters in them.  Rows that then pass all
+    checks become part of the curated table; the others stay in quarantine as
+    delivered.  Both tables are written beside those in force, then one record
+    switches both at the same moment, so a replay that stops changes neither
+    and one that is overtaken by another fails.  Without a row to repair nothing changes.
+    """
+    number, state = _replays(curated)
+    folders = _quarantined(curated, quarantine)
+    if not folders:
+        return
+    delivered = ["id", "element", "problem"]
+    tidied = (spark.read.parquet(*folders).withColumn("delivered", F.struct(*delivered)).drop("problem")
+              .withColumns({name: cleaning.tidy_code(F.col(name)) for name in ("id", "element")}))
+    # Written once, so that both tables see the same outcome of the checks.
+    checked = materialize(cleaning.validate_readings(tidied, stations, element_codes, keep=["delivered"]), "replayed")
+    repaired = checked.where(F.col("problem").isNull()).drop("problem", "delivered")
+    if repaired.isEmpty():
+        return
+    name = f"replay-{number + 1:010d}-{uuid.uuid4().hex[:8]}"
+    cleaning.current_readings(repaired).write.parquet(f"{curated}/{REPAIRS}/{name}")
+    (checked.where(F.col("problem").isNotNull()).withColumns({c: F.col("delivered")[c] for c in delivered})
+     .select(*cleaning.READING_COLUMNS, "problem").write.parquet(f"{quarantine}/{LEFT}/{name}"))
+    storage.publish_record(f"{curated}/{REPLAYS}", number + 1, {
+        "repairs": [*state["repairs"], name], "left": name,
+        "through_batch": max([state["through_batch"], *(int(p.rpartition("=")[2]) for p in folders if "/batch=" in p)])})
 
 
 # ---------------------------------------------------------------- load counts
