@@ -173,9 +173,14 @@ def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """What the corrections did to every corrected key."""
-    merged = cleaning.merge_sources(tables.readings(spark, folder))
-    return cleaning.correction_audit(merged, tables.corrections(spark, folder))
+    """What the corrections did to every corrected key.
+
+    Only readings of corrected keys are merged, so the rest of the feed is not shuffled.
+    """
+    corrections = tables.corrections(spark, folder)
+    corrected = join_dimension(tables.readings(spark, folder), corrections.select(*cleaning.KEY).distinct(),
+                               cleaning.KEY, "left_semi")
+    return cleaning.correction_audit(cleaning.merge_sources(corrected), corrections)
 
 
 def reading_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,6 +352,13 @@ def compare_runs(spark: SparkSession, folder: str, older: datetime.datetime = OL
     return run_comparison.compare_runs(spark, old, new)
 
 
+def cross_validation_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Five runs, each holding out whole groups of neighbouring stations, read back."""
+    from seqforge.plans import cross_validation
+    config = prep.RunConfig(output_root=workspace(spark, "folds"), shards=SHARDS, seed=SEED)
+    return cross_validation.cross_validation_runs(spark, _examples(spark, folder), tables.stations(spark, folder), config)
+
+
 def fit_transforms(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, save the statistics with the schema beside them, and read them back."""
     config = prep.RunConfig(output_root=workspace(spark, "transforms"))

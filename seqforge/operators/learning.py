@@ -51,17 +51,16 @@ def monthly_profiles(good_tmax: DataFrame) -> DataFrame:
         "id", F.transform("_s", lambda s: s["_m"]).alias("vector"))
 
 
-def _distances(vector: Column, centres: list[list[float]]) -> Column:
-    """Array of Euclidean distances from ``vector`` to every centre."""
-    return F.array(*[F.sqrt(F.aggregate(F.zip_with(vector, F.array(*[F.lit(float(v)) for v in c]),
-                                                   lambda a, b: (a - b) * (a - b)),
-                                        F.lit(0.0), lambda acc, x: acc + x)) for c in centres])
+def _distance(vector: Column, centre: list[float]) -> Column:
+    """Euclidean distance from ``vector`` to a centre."""
+    squares = F.zip_with(vector, F.array(*[F.lit(float(v)) for v in centre]), lambda a, b: (a - b) * (a - b))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
 
 
 def _nearest(vector: Column, centres: list[list[float]]) -> Column:
-    """Index of the nearest centre; ties go to the lower index (first minimum)."""
-    dists = _distances(vector, centres)
-    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
+    """Index of the nearest centre; ties go to the lower index."""
+    return F.array_min(F.array(*[F.struct(_distance(vector, c).alias("distance"), F.lit(i).alias("cluster"))
+                                 for i, c in enumerate(centres)]))["cluster"]
 
 
 def kmeans(vectors: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
@@ -69,7 +68,8 @@ def kmeans(vectors: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
 
     Centres are kept as literals in the plan (``k`` rows, bounded by the
     parameter), so assigning points is a projection, not a join.  Each round
-    is one aggregation that also counts points whose assignment changed.
+    is one aggregation that also takes a fingerprint of the whole assignment;
+    when it stays the same, no point has moved.
     """
     points = materialize(vectors, "kmeans-points")
     seeds = points.orderBy("id").limit(k).collect()
@@ -77,27 +77,21 @@ def kmeans(vectors: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
     if not centres:
         return points.select("id", F.lit(None).cast("int").alias("cluster"),
                              F.lit(None).cast("double").alias("distance"))
-    dim = len(centres[0])
-    previous = None
+    before = None
     for _ in range(max_rounds):
-        cluster = _nearest(F.col("vector"), centres)
-        changed = (cluster != _nearest(F.col("vector"), previous)) if previous else F.lit(True)
-        stats = (points.select(cluster.alias("c"), "vector", changed.alias("_chg"))
-                 .groupBy("c")
-                 .agg(*[F.avg(F.col("vector")[j]).alias(f"m{j}") for j in range(dim)],
-                      F.sum(F.col("_chg").cast("int")).alias("_changed"))
-                 .collect())
-        moved = sum(r["_changed"] for r in stats)
-        new_centres = [list(c) for c in centres]
-        for r in stats:
-            new_centres[r["c"]] = [r[f"m{j}"] for j in range(dim)]
-        previous, centres = centres, new_centres
-        if moved == 0:
+        assigned = points.select("id", "vector", _nearest(F.col("vector"), centres).alias("cluster"))
+        found = (assigned.groupBy("cluster")
+                 .agg(*[F.avg(F.col("vector")[j]).alias(f"m{j}") for j in range(len(centres[0]))],
+                      F.bit_xor(F.xxhash64("id", "cluster")).alias("members")).collect())
+        members = {r["cluster"]: r["members"] for r in found}
+        if members == before:
             break
-    # The final assignment, and the distance to its centre recomputed from it.
-    final = points.select("id", _nearest(F.col("vector"), previous).alias("cluster"), "vector")
-    chosen = F.element_at(_distances(F.col("vector"), centres), F.col("cluster") + 1)
-    return final.select("id", "cluster", chosen.alias("distance"))
+        before = members
+        for r in found:
+            centres[r["cluster"]] = [r[f"m{j}"] for j in range(len(centres[0]))]
+    # The last assignment, with distances to the centres that came of it.
+    distances = F.array(*[_distance(F.col("vector"), c) for c in centres])
+    return assigned.select("id", "cluster", F.element_at(distances, F.col("cluster") + 1).alias("distance"))
 
 
 # ---------------------------------------------------------------- next reading model

@@ -171,12 +171,15 @@ def scale_mode(rows: DataFrame, config: RunConfig, transform: str,
 
 
 def preprocess_run(spark: SparkSession, examples: DataFrame, config: RunConfig,
-                   clock: Callable[[], datetime.datetime] | None = None) -> str:
-    """Fit, transform and write one new run; returns the committed run path."""
+                   clock: Callable[[], datetime.datetime] | None = None, stored: bool = False) -> str:
+    """Fit, transform and write one new run; returns the committed run path.
+
+    ``stored`` says that the examples are read from a table, so they are not written once more.
+    """
     config.validate()
     run = runs.run_path(f"{config.output_root.rstrip('/')}/{config.run_name}", clock)
     runs.refuse_existing(run)
-    source = materialize(examples, "run-source")
+    source = examples if stored else materialize(examples, "run-source")
 
     fitted_table = fit_transforms(source, config).collect()
     scalars, sequences = _z_fields(config.schema)
