@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +29,7 @@ from pyspark.sql import types as T
 
 from seqforge.context import join_dimension, materialize, ship_package
 from seqforge.llm.places import Intermediate
-from seqforge.llm.words import blocks, words
+from seqforge.llm.words import blocks, releasing, words
 from seqforge.operators.spatial import connected_components
 
 COUNTED_CHARACTERS = 16_000_000
@@ -81,13 +80,27 @@ def parity_sketch(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def repeated(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted values that three or more of the sets hold, and how many do."""
+    values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+    values.sort()
+    common = np.unique(values[2:][values[2:] == values[:-2]])
+    return common, np.searchsorted(values, common, "right") - np.searchsorted(values, common)
+
+
+@releasing
 def _frequent(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    sets, size = [], 0
     for batch in batches:
-        for _, texts in blocks(batch.column(0), COUNTED_CHARACTERS):
-            grams, counts = np.unique(np.concatenate([ngram_set(t, n) for t in texts]), return_counts=True)
-            common = counts >= 3
-            yield pa.RecordBatch.from_arrays([pa.array(grams[common].view(np.int64)), pa.array(counts[common])],
-                                             names=["gram", "documents"])
+        for _, texts in blocks(batch.column(0)):
+            sets += [ngram_set(t, n) for t in texts]
+            size += sum(map(len, texts))
+            if size >= COUNTED_CHARACTERS:
+                grams, counts = repeated(sets)
+                sets, size = [], 0
+                yield pa.RecordBatch.from_arrays([grams.view(np.int64), counts], names=["gram", "documents"])
+    grams, counts = repeated(sets)
+    yield pa.RecordBatch.from_arrays([grams.view(np.int64), counts], names=["gram", "documents"])
 
 
 def frequent_ngrams(texts: DataFrame, rule: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +113,7 @@ def frequent_ngrams(texts: DataFrame, rule: Similarity) -> tuple[np.ndarray, np.
     return grams[order], top["documents"].to_numpy(np.int64)[order]
 
 
+@releasing
 def _sign(batches: Iterator[pa.RecordBatch], rule: Similarity, frequent: np.ndarray, documents: np.ndarray,
           schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -126,6 +140,7 @@ def _sign(batches: Iterator[pa.RecordBatch], rule: Similarity, frequent: np.ndar
                  pa.array(sketches, pa.list_(pa.int64()))], schema=schema)
 
 
+@releasing
 def _cut(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
     """The n-grams of each node by fragment of the global order."""
     edges = (np.arange(1, rule.fragments) * (2 ** 64 // rule.fragments)).astype(np.uint64)
@@ -144,11 +159,11 @@ def _cut(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.Rec
                 names=["node", "fragment", "grams"])
 
 
-@F.pandas_udf(T.LongType())
-def shared_count(left: pd.Series, right: pd.Series) -> pd.Series:
+@F.arrow_udf(T.LongType())
+def shared_count(left: pa.Array, right: pa.Array) -> pa.Array:
     """How many 64-bit values two binary columns of distinct values share."""
-    return pd.Series([len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64),
-                                         assume_unique=True)) for a, b in zip(left, right, strict=True)], dtype="int64")
+    return pa.array([len(np.intersect1d(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64),
+                                        assume_unique=True)) for a, b in zip(left, right, strict=True)], pa.int64())
 
 
 def _similar(shared: Column, size: Column, other: Column, rule: Similarity) -> Column:

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seqforge.context import ship_package
+from seqforge.llm.words import releasing
 
 BOUNDARY = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
 WORD = re.compile(r"\S+\s*")
@@ -80,6 +80,7 @@ def runs(text: str, parts: list[tuple[int, int, int]], rules: RunRules) -> Itera
         held -= parts[first][2]
 
 
+@releasing
 def _hash_runs(batches: Iterator[pa.RecordBatch], rules: RunRules,
                schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -117,11 +118,14 @@ def clean_text(text: str, later: set[bytes], rules: RunRules) -> tuple[str, int,
 
 
 def _cleaner(rules: RunRules):
-    @F.pandas_udf("text string, removed_sentences long, removed_chars long")
-    def clean(texts: pd.Series, later: pd.Series) -> pd.DataFrame:
-        rows = [(None, 0, 0) if spans is None else clean_text(text, {bytes(s) for s in spans}, rules)
+    @F.arrow_udf("text string, removed_sentences long, removed_chars long")
+    def clean(texts: pa.Array, later: pa.Array) -> pa.Array:
+        rows = [clean_text(text.as_py(), set(spans.as_py()), rules) if spans.is_valid else (None, 0, 0)
                 for text, spans in zip(texts, later, strict=True)]
-        return pd.DataFrame(rows, columns=["text", "removed_sentences", "removed_chars"])
+        cleaned, sentences_gone, chars_gone = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.StructArray.from_arrays(
+            [pa.array(cleaned, pa.string()), pa.array(sentences_gone, pa.int64()), pa.array(chars_gone, pa.int64())],
+            ["text", "removed_sentences", "removed_chars"])
 
     return clean
 

@@ -6,6 +6,7 @@ import ctypes
 import gc
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 
@@ -82,6 +83,17 @@ class WordIds:
         return joined
 
 
+def releasing(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """The same generator, after whose end the worker, which lives on, keeps no unused memory."""
+    @wraps(task)
+    def run(*args, **kwargs) -> Iterator:
+        try:
+            yield from task(*args, **kwargs)
+        finally:
+            release_memory()
+    return run
+
+
 def release_memory() -> None:
     """Gives memory that is no longer used back to the system, where the C library can."""
     gc.collect()
