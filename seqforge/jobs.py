@@ -537,6 +537,16 @@ def predict_next_tmax(spark: SparkSession, folder: str) -> DataFrame:
     return learning.predict_next_tmax(_examples(spark, folder))
 
 
+def backtest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly forecasts of past summers from what was known then; logs their errors by days ahead."""
+    from seqforge.context import materialize
+    from seqforge.plans import backtest
+    forecasts = materialize(backtest.backtest_forecasts(tables.readings(spark, folder), tables.stations(spark, folder)),
+                            "backtest")
+    backtest.report_errors(forecasts)
+    return forecasts
+
+
 def qflag_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that quality control flags each recent TMAX or TMIN reading."""
     from seqforge.operators import learning
