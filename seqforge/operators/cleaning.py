@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from seqforge.context import join_dimension
 
 KEY = ["id", "date", "element"]
+# The key in the order to group by: Spark sorts the rows for these reductions, and dates compare faster than ids.
+SORTED_KEY = ["date", "id", "element"]
 READING_COLUMNS = ["id", "date", "element", "value", "mflag", "qflag", "sflag",
                    "obs_time", "loaded_at"]
 MISSING_VALUE = -9999
@@ -55,7 +57,7 @@ def latest_delivery_order() -> Column:
 
 def current_readings(rows: DataFrame, count_name: str = "copies") -> DataFrame:
     """One current row per exact key among the given (already usable) rows."""
-    chosen = (rows.groupBy(*KEY)
+    chosen = (rows.groupBy(*SORTED_KEY)
               .agg(F.min(latest_delivery_order()).alias("_pick"),
                    F.count(F.lit(1)).alias(count_name)))
     return chosen.select(*KEY, "_pick.value", "_pick.mflag", "_pick.qflag", "_pick.sflag",

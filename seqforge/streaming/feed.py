@@ -7,10 +7,9 @@ the batch id, overwriting it, so a batch replayed after a failure replaces its
 own output instead of adding to it: nothing is lost or counted twice.
 
 * ``ingest_feed``: validation splits each batch into quarantined rows and
-  accepted rows; accepted rows are reduced per key inside the batch and
-  appended to a change log.  The curated table is a base snapshot and the
-  change log reduced per key (``read_curated``), and ``compact`` folds the log
-  into a new base.  The reduction (latest delivery wins, copies add up) is associative, so the
+  accepted rows, which are appended to a change log without a shuffle.  The
+  curated table is a base snapshot and the change log reduced per key
+  (``read_curated``), and ``compact`` folds the log into a new base.  The reduction (latest delivery wins, copies add up) is associative, so the
   result depends neither on batch boundaries nor on when the log was folded.
   ``replay_quarantine`` takes back rows whose codes were only mistyped.
 * ``load_counts``: per-batch partial counts per delivery day, element and
@@ -47,7 +46,10 @@ REPAIRS, REPLAYS, LEFT = "repairs", "_replays", "_left"
 
 def read_feed(spark: SparkSession, source: str, schema: StructType,
               files_per_batch: int = 1) -> DataFrame:
-    """The feed folder as a stream of Parquet files, a few files per micro-batch."""
+    """The feed folder as a stream of Parquet files, a few files per micro-batch.
+
+    The files of a micro-batch are read side by side, so a large feed wants as many as there are cores.
+    """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))
 
@@ -79,13 +81,12 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, stations: DataFrame,
     checked = cleaning.validate_readings(feed, stations, element_codes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        rows.where(F.col("problem").isNotNull()).write.mode("overwrite") \
+        # Checking a row again costs less than keeping the whole batch in memory.
+        batch.where(F.col("problem").isNotNull()).write.mode("overwrite") \
             .parquet(f"{quarantine}/batch={batch_id:010d}")
-        accepted = rows.where(F.col("problem").isNull()).drop("problem")
-        cleaning.current_readings(accepted).write.mode("overwrite") \
+        accepted = batch.where(F.col("problem").isNull()).drop("problem")
+        accepted.withColumn("copies", F.lit(1).cast("bigint")).write.mode("overwrite") \
             .parquet(f"{curated}/{LOG}/batch={batch_id:010d}")
-        rows.unpersist()
 
     _run(checked.writeStream.foreachBatch(write), checkpoint)
     if len(_unfolded(curated)) > compact_after:
@@ -177,7 +178,7 @@ def superseded(curated: str) -> list[str]:
 
 def merge_changes(log: DataFrame, counts: Sequence[str] = ("copies",)) -> DataFrame:
     """Reduce per-key partial results: latest delivery wins, counts add up."""
-    reduced = (log.groupBy(*cleaning.KEY)
+    reduced = (log.groupBy(*cleaning.SORTED_KEY)
                .agg(F.min(cleaning.latest_delivery_order()).alias("_pick"),
                     *(F.sum(name).alias(name) for name in counts)))
     return reduced.select(*cleaning.KEY, "_pick.value", "_pick.mflag", "_pick.qflag",

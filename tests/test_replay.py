@@ -84,3 +84,13 @@ def test_stopped_replay_changes_neither_table(spark, store, monkeypatch):
     streams.replay_quarantine(spark, curated, quarantine, *known)
     assert _curated(spark, curated) == {("USC00000001", "TMAX"): (210, 2, 1)}
     assert _left(spark, curated, quarantine) == []
+
+
+def test_batches_are_appended_as_delivered_and_reduced_by_readers(spark, store):
+    curated, _, _, deliver = store
+    deliver([_reading("USC00000001", "TMAX", 200, 1), _reading("USC00000001", "TMAX", 210, 2)])
+    log = spark.read.parquet(f"{curated}/{streams.LOG}")
+    assert sorted((r["value"], r["copies"]) for r in log.collect()) == [(200, 1), (210, 1)]
+    assert _curated(spark, curated) == {("USC00000001", "TMAX"): (210, 2, 0)}
+    streams.compact(spark, curated)
+    assert [(r["value"], r["copies"]) for r in streams.read_base(spark, curated).collect()] == [(210, 2)]
