@@ -5,14 +5,15 @@ Layout under the table root::
     data/<version>/_year=YYYY/part-*.parquet   one folder per published year version
     _manifest/version-NNNNNNNNNN.json          which version each year currently uses
 
-A publish computes a per-year checksum of the new content in one aggregation,
-compares it with the current manifest and writes only changed years, all in
-one partitioned write into a fresh version folder.  The new manifest is then
+A publish writes the new content once, partitioned by year, into a fresh version
+folder, computes a checksum per year from there and compares it with the current
+manifest.  Changed years stay where they were written; the others keep their old
+files and their new copies are removed.  The new manifest is then
 written under a temporary name and renamed into place, which makes every
 changed year visible at once.  A run stopped before that rename leaves an
 unreferenced version folder behind and the old manifest in force, so rerunning
 gives the same table with no year lost or doubled; rerunning with the same
-input writes nothing.
+input leaves everything as it was.
 """
 
 from __future__ import annotations
@@ -22,11 +23,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqforge.context import materialize
+from seqforge.context import join_dimension
 from seqforge.sources import storage
 
 MANIFEST_DIR = "_manifest"
 
+# Most corrected keys that are sent to every task; they travel as 8-byte hashes.
+BROADCAST_MAX_KEYS = 6_000_000
+
 
 def current_manifest(root: str) -> dict:
     """The manifest in force: ``{"sequence": n, "years": {year: {...}}}``."""
@@ -52,22 +56,21 @@ def publish_by_year(spark: SparkSession, df: DataFrame, root: str, year_col: str
 
     ``only`` names the years that ``df`` covers; the others stay as published.
     """
-    content = materialize(df, "publish-content")
-    sums = year_checksums(content, year_col)
     manifest = current_manifest(root)
+    version = f"v-{manifest['sequence'] + 1:010d}-{uuid.uuid4().hex[:8]}"
+    target = f"{root}/data/{version}"
+    (df.withColumn("_year", F.col(year_col))
+     .hint("rebalance", "_year")  # few files a year, and several tasks for a large one
+     .write.partitionBy("_year").parquet(target))
+    sums = year_checksums(spark.read.schema(df.schema).parquet(target).select(df.columns), year_col)
     old = {int(y): v for y, v in manifest["years"].items()}
     changed = sorted(y for y, v in sums.items() if old.get(y, {}).get("checksum") != v["checksum"])
     kept = set() if only is None else set(old) - set(only)
     dropped = sorted(set(old) - set(sums) - kept)
+    for unused in [f"{target}/_year={y}" for y in sums if y not in changed] if changed else [target]:
+        storage.remove(unused)
     if not changed and not dropped:
         return manifest
-    version = f"v-{manifest['sequence'] + 1:010d}-{uuid.uuid4().hex[:8]}"
-    target = f"{root}/data/{version}"
-    if changed:
-        (content.where(F.col(year_col).isin(changed))
-         .withColumn("_year", F.col(year_col))
-         .hint("rebalance", "_year")  # few files a year, and several tasks for a large one
-         .write.partitionBy("_year").parquet(target))
     years = {y: v for y, v in old.items() if (y in sums or y in kept) and y not in changed}
     for y in changed:
         years[y] = {**sums[y], "path": f"{target}/_year={y}"}
@@ -118,11 +121,12 @@ def merge_corrections(spark: SparkSession, root: str, merged: DataFrame,
     When the table does not exist yet it is first published from the merged
     readings as they are (nothing corrected); later calls do not read them.
     The years that the corrections touch are read from the table, corrected and
-    published again; every other year keeps its files.  Corrections of earlier
+    published again; every other year keeps its files.  Within those years only readings
+    that may have a correction are joined to them, the rest is copied.  Corrections of earlier
     calls stay in force unless a new one wins over them.  Returns the manifest
     in force afterwards; ``read_curated`` reads the table.
     """
-    from seqforge.operators.cleaning import correct_again, upsert_corrections
+    from seqforge.operators.cleaning import KEY, correct_again, upsert_corrections
 
     with_year = lambda df: df.withColumn("year", F.year("date"))
     untouched = with_year(upsert_corrections(merged, corrections.where(F.lit(False))))
@@ -131,8 +135,12 @@ def merge_corrections(spark: SparkSession, root: str, merged: DataFrame,
     years = [r[0] for r in corrections.select(F.year("date")).distinct().collect()]
     if not years:
         return current_manifest(root)
-    curated = read_published(spark, root, untouched.schema, years)
-    return publish_by_year(spark, with_year(correct_again(curated, corrections)), root, only=years)
+    # Readings that only share a hash with a corrected key pass through the correction unchanged.
+    key = F.xxhash64(*KEY).alias("_key")
+    curated = read_published(spark, root, untouched.schema, years).drop("year").select("*", key)
+    part = lambda how: join_dimension(curated, corrections.select(key).distinct(), "_key", how, BROADCAST_MAX_KEYS).drop("_key")
+    content = correct_again(part("left_semi"), corrections).unionByName(part("left_anti"))
+    return publish_by_year(spark, with_year(content), root, only=years)
 
 
 def read_curated(spark: SparkSession, root: str, schema=None) -> DataFrame:

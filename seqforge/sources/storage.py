@@ -62,6 +62,12 @@ def move(source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
+def remove(path: str) -> None:
+    """Delete a file or folder that the caller made itself."""
+    fs, target = _at(path)
+    fs.delete(target, True)
+
+
 def write_bytes(path: str, data: bytes) -> None:
     fs, target = _at(path)
     stream = fs.create(target, True)

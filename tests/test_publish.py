@@ -115,3 +115,22 @@ def test_no_readings_and_no_corrections_give_an_empty_table(spark, sf001, scratc
         tables.read_table(spark, sf001, name).where("false").write.parquet(tables.table_path(scratch, name))
     found = jobs.apply_corrections(spark, scratch)
     assert found.collect() == [] and found.columns == jobs.apply_corrections(spark, sf001).columns
+
+
+def test_unchanged_years_leave_no_second_copy(spark, scratch):
+    # Made-up rows over two years, of which one changes.
+    rows = [("A", D(2010, 1, 1), 1), ("A", D(2011, 1, 1), 2)]
+    publish.publish_by_year(spark, _table(spark, rows), scratch)
+    publish.publish_by_year(spark, _table(spark, rows), scratch)
+    publish.publish_by_year(spark, _table(spark, [rows[0], ("A", D(2011, 1, 1), 3)]), scratch)
+    versions = sorted(os.listdir(os.path.join(scratch, "data")))
+    years = [[n for n in sorted(os.listdir(os.path.join(scratch, "data", v))) if n.startswith("_year=")] for v in versions]
+    assert years == [["_year=2010", "_year=2011"], ["_year=2011"]]
+
+
+def test_publishing_writes_its_content_once(spark, scratch, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: (written.append(path), write(self, path, *a, **b))[1])
+    publish.publish_by_year(spark, _table(spark, [("A", D(2010, 1, 1), 1)]), scratch)
+    assert len(written) == 1
