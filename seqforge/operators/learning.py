@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqforge.context import materialize
+from seqforge.context import join_dimension, materialize
 
 
 def persistence_baseline(examples: DataFrame) -> DataFrame:
@@ -146,14 +146,15 @@ def qflag_classifier(merged: DataFrame, split_year: int = 2019) -> DataFrame:
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
-    rows = merged.where(F.col("element").isin("TMAX", "TMIN")).select(
+    # Written once: norms, training and scoring all read it.
+    rows = materialize(merged.where(F.col("element").isin("TMAX", "TMIN")).select(
         "id", "date", "element", "value", F.col("qflag").isNotNull().alias("label"),
-        F.month("date").alias("month"))
+        F.month("date").alias("month")), "flagged-temperatures")
     train_rows = rows.where(F.year("date") < split_year)
     norms = (train_rows.where(~F.col("label"))
              .groupBy("id", "month", "element")
              .agg(F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_std")))
-    feats = rows.join(norms, ["id", "month", "element"], "left")
+    feats = join_dimension(rows, materialize(norms, "station-norms"), ["id", "month", "element"], "left")
     z = F.when(F.col("_std") > 0, F.abs(F.col("value") - F.col("_mean")) / F.col("_std"))
     feats = feats.select(
         "id", "date", "element", "label",

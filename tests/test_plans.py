@@ -55,3 +55,12 @@ def test_no_window_without_partition_key(spark, sf01, name):
     # per-partition count table of global positions: one row per partition.
     offenders = [w for w in _unpartitioned_windows(spark, df) if '"_cnt"' not in w]
     assert not offenders, [w[:300] for w in offenders]
+
+
+def test_flag_model_merges_the_readings_once(spark, sf001, monkeypatch):
+    from seqforge.operators import cleaning, learning
+    from seqforge.sources import tables
+    purposes, keep = [], learning.materialize
+    monkeypatch.setattr(learning, "materialize", lambda df, purpose: (purposes.append(purpose), keep(df, purpose))[1])
+    scored = learning.qflag_classifier(cleaning.merge_sources(tables.readings(spark, sf001)))
+    assert purposes and not any("readings.parquet" in path for path in scored.inputFiles())
