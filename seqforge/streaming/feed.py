@@ -177,8 +177,13 @@ def superseded(curated: str) -> list[str]:
 
 
 def merge_changes(log: DataFrame, counts: Sequence[str] = ("copies",)) -> DataFrame:
-    """Reduce per-key partial results: latest delivery wins, counts add up."""
-    reduced = (log.groupBy(*cleaning.SORTED_KEY)
+    """Reduce per-key partial results: latest delivery wins, counts add up.
+
+    Most keys have a single row, so reducing before the shuffle would sort every row in vain.  Rows are shuffled
+    first and sorted once, by one number that follows the date and nearly always tells two keys apart.
+    """
+    order = F.shiftleft(F.unix_date("date").cast("bigint"), 32) + F.hash("id", "element")
+    reduced = (log.withColumn("_order", order).repartition("_order").groupBy("_order", *cleaning.SORTED_KEY)
                .agg(F.min(cleaning.latest_delivery_order()).alias("_pick"),
                     *(F.sum(name).alias(name) for name in counts)))
     return reduced.select(*cleaning.KEY, "_pick.value", "_pick.mflag", "_pick.qflag",
