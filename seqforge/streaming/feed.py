@@ -33,7 +33,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
-from seqforge.context import materialize
+from seqforge.context import join_dimension, materialize
 from seqforge.operators import cleaning
 from seqforge.operators.climate import delay_days, season_close, utc_day
 from seqforge.functions.sequences import gaps_from_sorted
@@ -256,10 +256,19 @@ def load_counts(spark: SparkSession, feed: DataFrame, partials: str, checkpoint:
 
 
 def read_load_counts(spark: SparkSession, partials: str) -> DataFrame:
-    """Totals per delivery day and element from the per-batch partial counts."""
-    per_station = (spark.read.parquet(partials).groupBy("load_day", "element", "id")
+    """Totals per delivery day and element from the per-batch partial counts.
+
+    Only a day delivered in several batches can hold a station twice, so only such days are first reduced per station.
+    """
+    counts = spark.read.parquet(partials)
+    shared = (counts.groupBy("load_day").agg(F.min("batch").alias("first"), F.max("batch").alias("last"))
+              .where(F.col("first") < F.col("last")).select(F.col("load_day").alias("_day")))
+    same_day = F.col("load_day").eqNullSafe(F.col("_day"))
+    per_station = (join_dimension(counts, shared, same_day, "left_semi").groupBy("load_day", "element", "id")
                    .agg(F.sum("rows").alias("rows"), F.sum("late").alias("late")))
-    return (per_station.groupBy("load_day", "element")
+    fields = ["load_day", "element", "rows", "late"]
+    once = join_dimension(counts, shared, same_day, "left_anti")
+    return (once.select(*fields).unionByName(per_station.select(*fields)).groupBy("load_day", "element")
             .agg(F.sum("rows").alias("readings"), F.count(F.lit(1)).alias("stations"),
                  F.sum("late").alias("late")))
 

@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from seqforge.context import workspace
 from seqforge.streaming import feed as streams
 
 SCHEMA = ("id string, date date, element string, value bigint, mflag string, qflag string, sflag string, "
@@ -28,3 +29,16 @@ def test_changes_are_sorted_once(spark):
     assert _plan(merged).count("Sort [") == 1 and _plan(merged).count("Exchange ") == 1
     assert sorted((r["id"], r["value"], r["copies"]) for r in merged.collect()) == [
         ("USC00000001", 210, 2), ("USC00000002", 90, 1)]
+
+
+def test_only_days_of_several_batches_are_reduced_per_station(spark):
+    out = workspace(spark, "counts-test")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for rows in ([_reading("A", 1, 2, 1), _reading("B", 1, 2, 1), _reading("A", 1, 3, 1)],
+                 [_reading("A", 1, 3, 5), _reading("C", 1, 3, 5), _reading("A", 1, 4, 1), _reading("A", 2, 4, 1)]):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/feed")
+        streams.load_counts(spark, streams.read_feed(spark, f"{out}/feed", schema, 100), f"{out}/partials", f"{out}/checkpoint")
+    counts = streams.read_load_counts(spark, f"{out}/partials")
+    assert sorted((r["load_day"].day, r["readings"], r["stations"]) for r in counts.collect()) == [(2, 2, 2), (3, 3, 2), (4, 2, 1)]
+    # Stations of the other days are not even read.
+    assert "ReadSchema: struct<load_day:date,element:string,rows:bigint,late:bigint>" in _plan(counts)
