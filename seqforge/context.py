@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 # under a hundred megabytes.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Setting of a session that writes many timestamps: plain microseconds are faster to write and to read
+# than the 12-byte values that Spark stores by default.
+PLAIN_TIMESTAMPS = "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
+
 _SHIPPED: set[str] = set()
 
 

@@ -55,6 +55,12 @@ def latest_delivery_order() -> Column:
     )
 
 
+def latest_delivery_first() -> list[Column]:
+    """The order of ``latest_delivery_order`` as columns to sort by, the current delivery of a key first."""
+    return [F.col("loaded_at").desc_nulls_first(), F.col("sflag").asc_nulls_last(),
+            *(F.col(name).asc_nulls_first() for name in ("value", "qflag", "mflag", "obs_time"))]
+
+
 def current_readings(rows: DataFrame, count_name: str = "copies") -> DataFrame:
     """One current row per exact key among the given (already usable) rows."""
     chosen = (rows.groupBy(*SORTED_KEY)

@@ -27,13 +27,13 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
-from seqforge.context import join_dimension, materialize
+from seqforge.context import PLAIN_TIMESTAMPS, join_dimension, materialize
 from seqforge.operators import cleaning
 from seqforge.operators.climate import delay_days, season_close, utc_day
 from seqforge.functions.sequences import gaps_from_sorted
@@ -81,6 +81,8 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, stations: DataFrame,
     checked = cleaning.validate_readings(feed, stations, element_codes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # The session belongs to the stream alone.
+        batch.sparkSession.conf.set(*PLAIN_TIMESTAMPS)
         # Checking a row again costs less than keeping the whole batch in memory.
         batch.where(F.col("problem").isNotNull()).write.mode("overwrite") \
             .parquet(f"{quarantine}/batch={batch_id:010d}")
@@ -180,14 +182,15 @@ def merge_changes(log: DataFrame, counts: Sequence[str] = ("copies",)) -> DataFr
     """Reduce per-key partial results: latest delivery wins, counts add up.
 
     Most keys have a single row, so reducing before the shuffle would sort every row in vain.  Rows are shuffled
-    first and sorted once, by one number that follows the date and nearly always tells two keys apart.
+    first and sorted once, by one number that follows the date and nearly always tells two keys apart.  A window then
+    passes each current row on, where an aggregate would build it anew, twice.
     """
     order = F.shiftleft(F.unix_date("date").cast("bigint"), 32) + F.hash("id", "element")
-    reduced = (log.withColumn("_order", order).repartition("_order").groupBy("_order", *cleaning.SORTED_KEY)
-               .agg(F.min(cleaning.latest_delivery_order()).alias("_pick"),
-                    *(F.sum(name).alias(name) for name in counts)))
-    return reduced.select(*cleaning.KEY, "_pick.value", "_pick.mflag", "_pick.qflag",
-                          "_pick.sflag", "_pick.obs_time", "_pick.loaded_at", *counts)
+    latest_first = Window.partitionBy("_order", *cleaning.SORTED_KEY).orderBy(*cleaning.latest_delivery_first())
+    whole_key = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = log.withColumn("_order", order).repartition("_order").withColumns(
+        {"_rank": F.row_number().over(latest_first)} | {name: F.sum(name).over(whole_key) for name in counts})
+    return ranked.where(F.col("_rank") == 1).select(*cleaning.READING_COLUMNS, *counts)
 
 
 # ---------------------------------------------------------------- quarantine
